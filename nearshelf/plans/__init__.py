@@ -5,3 +5,35 @@ standard parameters. Whatever it stores on the way goes to a scratch folder; cal
 job with a folder of your own to keep it. Where SQL can state a result, the constant after the
 query does so in DuckDB's dialect, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    "recommender",
+    "steps",
+    "quality",
+    "upkeep",
+    "serving",
+    "variants",
+    "evaluation",
+    "streams",
+    "graph",
+    "learning",
+)
+
+
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the topic modules, by name."""
+    modules = (importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
