@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearshelf.operators.joins import lookup, lookup_both
-from nearshelf.operators.similarity import symmetrize_pairs
 from nearshelf.sources.scratch import materialize, materialize_table
 
 
@@ -14,31 +17,44 @@ def connected_groups(pairs: DataFrame) -> DataFrame:
     """Per linked item, ``group_id`` (the smallest id it is connected to) and ``group_size``.
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020). In each pass every item
-    merges into the one with the lowest hash among itself and its partners. The graph shrinks by
+    merges into the one with the lowest hash among those within its reach. The graph shrinks by
     a constant factor whatever its shape, so long chains take logarithmically many passes.
     """
-    links = materialize(pairs.select("item_a", "item_b"))
+    links = materialize(pairs.select(*(F.col(end).cast("bigint") for end in ("item_a", "item_b"))))
     merges: list[DataFrame] = []
     while not merges or not links.isEmpty():
-        merges.append(materialize_table(_lowest_partner(links, seed=len(merges))))
+        merges.append(materialize_table(_lowest_in_reach(links, seed=len(merges))))
         merged = lookup_both(links, merges[-1], "item_id").select(
             F.least("label_a", "label_b").alias("item_a"),
             F.greatest("label_a", "label_b").alias("item_b"),
         )
         links = materialize(merged.where(F.col("item_a") != F.col("item_b")).distinct())
-    return name_by_smallest(materialize(follow_labels(merges)), "group")
+    return name_by_smallest(materialize(_follow_labels(merges)), "group")
 
 
-def _lowest_partner(links: DataFrame, seed: int) -> DataFrame:
-    """Per item, as ``label``, the one with the lowest hash among itself and its partners."""
-    around = symmetrize_pairs(links).select(
-        "item_id", F.explode(F.array("item_id", "similar_item_id")).alias("label")
-    )
+def _lowest_in_reach(links: DataFrame, seed: int) -> DataFrame:
+    """Per item, as ``label``, the one with the lowest hash that it reaches within a batch of links.
+
+    That covers at least the item's partners, and whole chains where their links lie together.
+    """
+
+    def roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            items, places = np.unique([batch["item_a"], batch["item_b"]], return_inverse=True)
+            ends, root = places.reshape(2, -1), np.arange(len(items))
+            while (ends[0] != ends[1]).any():
+                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+                ends = root[ends]
+            yield pa.record_batch({"item_id": items, "label": items[root]})
+
+    reached = links.mapInArrow(roots, "item_id bigint, label bigint")
     draw = F.xxhash64(F.lit(seed), "label")
-    return around.groupBy("item_id").agg(F.min_by("label", draw).alias("label"))
+    return reached.groupBy("item_id").agg(F.min_by("label", draw).alias("label"))
 
 
-def follow_labels(steps: list[DataFrame]) -> DataFrame:
+def _follow_labels(steps: list[DataFrame]) -> DataFrame:
     """Chain tables of (item_id, label), each of which relabels some labels of the one before."""
     *earlier, labels = steps
     for step in reversed(earlier):

@@ -12,7 +12,7 @@ from nearshelf.operators.joins import lookup, spread
 from nearshelf.operators.ranking import top_k_per_key
 from nearshelf.sources.scratch import materialize, materialize_table
 
-_STEPS_PER_CHECK = 10
+_STEPS_PER_CHECK = 5
 
 
 def transitions(neighbours: DataFrame) -> DataFrame:

@@ -9,10 +9,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearshelf.evaluation import liked_pairs, split_at
 from nearshelf.functions.time import microseconds
 from nearshelf.model import fit
-from nearshelf.operators.filters import positive_interactions
+from nearshelf.operators.filters import liked_pairs, positive_interactions, split_at
 from nearshelf.operators.joins import lookup
 from nearshelf.operators.ranking import top_k_per_key
 from nearshelf.params import DEFAULT_PARAMS, ModelParams

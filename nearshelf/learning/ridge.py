@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from nearshelf.functions.numeric import round9
 from nearshelf.operators.joins import lookup, spread
-from nearshelf.operators.ranking import in_rank_order
 from nearshelf.operators.variants import like_counts, shared_like_counts
 
 
-def learned_weights(ratings: DataFrame, neighbours: DataFrame, penalty: float) -> DataFrame:
+def learned_weights(ratings: DataFrame, item_lists: DataFrame, penalty: float) -> DataFrame:
     """Per item and neighbour, the ``weight`` with which the neighbours best predict the item.
 
     The target is whether a user likes the item, and the inputs are whether they like each
@@ -30,8 +29,8 @@ def learned_weights(ratings: DataFrame, neighbours: DataFrame, penalty: float) -
             solutions.append(np.linalg.solve(gram[1:, 1:], gram[0, 1:]))
         return pd.Series(solutions, dtype=object)
 
-    members = F.array_prepend(in_rank_order("similar_item_id"), F.col("item_id"))
-    lists = spread(neighbours, "item_id").groupBy("item_id").agg(members.alias("members"))
+    members = F.array_prepend("entries.item_id", F.col("item_id"))
+    lists = spread(item_lists.select("item_id", members.alias("members")), "item_id")
     size = F.size("members")
     needed = (
         lists.select("*", F.posexplode("members").alias("row", "row_item"))
@@ -54,7 +53,7 @@ def learned_weights(ratings: DataFrame, neighbours: DataFrame, penalty: float) -
     solved = lists.join(systems, "item_id").select(
         "item_id", "members", solve(size, "gram.cell", "gram.users").alias("weights")
     )
-    return solved.select("*", F.posexplode("weights").alias("place", "weight")).select(
+    return solved.select("*", F.posexplode_outer("weights").alias("place", "weight")).select(
         "item_id",
         F.col("members")[F.col("place") + 1].alias("similar_item_id"),
         round9("weight").alias("weight"),

@@ -9,45 +9,55 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearshelf.operators.filters import active_ratings, without_rare_items
 from nearshelf.operators.ranking import from_nested, to_nested
-from nearshelf.operators.recommend import best_items, candidate_scores
-from nearshelf.operators.similarity import neighbour_lists, similar_pairs
+from nearshelf.operators.recommend import candidate_scores, recommend
+from nearshelf.operators.similarity import (
+    neighbour_lists,
+    pack_neighbours,
+    similar_pairs,
+    unpack_neighbours,
+)
 from nearshelf.params import DEFAULT_PARAMS, ModelParams
-from nearshelf.sources.scratch import materialize
+from nearshelf.sources.scratch import materialize, materialize_table
 from nearshelf.sources.snapshots import Snapshots
 
-# The owner, item and weight columns of the two result tables.
-_NEIGHBOUR_COLUMNS = ("item_id", "similar_item_id", "similarity")
+# The owner, item and weight columns of the recommendation table.
 _RECOMMENDATION_COLUMNS = ("user_id", "item_id", "score")
 
 
 @dataclass(frozen=True)
 class Model:
-    """The outcome of ``fit``. Ratings and neighbours are computed; the rest is lazy.
+    """The outcome of ``fit``. Ratings and item lists are computed; the rest is lazy.
 
     Attributes:
         params: the parameters of the fit.
         ratings: the active users' rows, as given by ``active_ratings``.
-        neighbours: ``item_id``, ``rank``, ``similar_item_id`` and ``similarity``.
+        item_lists: the neighbours as one row of sorted ``entries`` per ``item_id``.
     """
 
     params: ModelParams
     ratings: DataFrame
-    neighbours: DataFrame
+    item_lists: DataFrame
+
+    @classmethod
+    def from_pairs(cls, params: ModelParams, ratings: DataFrame, pairs: DataFrame) -> Model:
+        """Finish a fit from the ``similar_pairs`` of ``ratings``."""
+        neighbours = neighbour_lists(pairs, params.max_neighbours)
+        return cls(params, ratings, materialize(pack_neighbours(neighbours)))
+
+    @property
+    def neighbours(self) -> DataFrame:
+        """Each item's neighbours: ``item_id``, ``rank``, ``similar_item_id``, ``similarity``."""
+        return unpack_neighbours(self.item_lists)
 
     @cached_property
     def candidates(self) -> DataFrame:
         """All candidates before the cut: ``user_id``, ``item_id``, ``source_count``, ``score``."""
-        return candidate_scores(self.ratings, self.neighbours, self.params)
+        return candidate_scores(self.ratings, self.item_lists, self.params)
 
-    @property
+    @cached_property
     def recommendations(self) -> DataFrame:
         """Each user's best candidates: ``user_id``, ``rank``, ``item_id`` and ``score``."""
-        return best_items(self.candidates, self.params.num_recommendations)
-
-    @property
-    def item_lists(self) -> DataFrame:
-        """The neighbours as one row of sorted ``entries`` per ``item_id``."""
-        return to_nested(self.neighbours, *_NEIGHBOUR_COLUMNS)
+        return recommend(self.ratings, self.item_lists, self.params)
 
     @property
     def user_lists(self) -> DataFrame:
@@ -59,7 +69,7 @@ class Model:
 
         Until all of it is written, ``load_model`` keeps giving the version before.
         """
-        snapshots = Snapshots(self.neighbours.sparkSession, folder)
+        snapshots = Snapshots(self.ratings.sparkSession, folder)
         with snapshots.new_version(params=asdict(self.params)) as draft:
             draft.write("item_lists", self.item_lists)
             draft.write("user_lists", self.user_lists)
@@ -77,7 +87,7 @@ class SavedModel:
     @property
     def neighbours(self) -> DataFrame:
         """One row per item and neighbour."""
-        return from_nested(self.item_lists, *_NEIGHBOUR_COLUMNS)
+        return unpack_neighbours(self.item_lists)
 
     @property
     def recommendations(self) -> DataFrame:
@@ -91,10 +101,9 @@ def fit(interactions: DataFrame, params: ModelParams = DEFAULT_PARAMS) -> Model:
     The columns and their types are checked before any work starts. Profiles are decided ahead
     of the item filter, so rare items can use up places in them.
     """
-    ratings = active_ratings(interactions, params)
+    ratings = materialize_table(active_ratings(interactions, params))
     eligible = without_rare_items(ratings, interactions, params.min_item_rows)
-    pairs = similar_pairs(eligible, params.min_cosine)
-    return Model(params, ratings, materialize(neighbour_lists(pairs, params.max_neighbours)))
+    return Model.from_pairs(params, ratings, similar_pairs(eligible, params.min_cosine))
 
 
 def load_model(spark: SparkSession, folder: str, version: int | None = None) -> SavedModel:

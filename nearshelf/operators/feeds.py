@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearshelf.functions.numeric import round9
 from nearshelf.operators.filters import is_usable
+from nearshelf.operators.frames import union_all
 from nearshelf.operators.ranking import normalize_by_max, to_nested, top_k_per_key
 from nearshelf.operators.recommend import best_items
 
@@ -28,25 +29,21 @@ def merge_top_lists(feeds: DataFrame, count: int) -> DataFrame:
 
 
 def blend(recommendations: DataFrame, feeds: DataFrame, count: int) -> DataFrame:
-    """One list per user from the model's list and the feeds' lists.
+    """One list per user from the model's list, whose length is bounded, and the feeds' lists.
 
     Each list is scaled to a best weight of 1, so that no feed wins by its range. An item's
     ``score`` sums its scaled positive weights over the ``list_count`` lists that hold it.
     """
-    from_model = recommendations.select(
-        "user_id", F.lit("model").alias("list"), "item_id", F.col("score").alias("weight")
-    )
-    from_feeds = feeds.select(
-        "user_id", F.concat(F.lit("feed:"), "feed").alias("list"), "item_id", "weight"
-    )
-    entries = (
-        usable_suggestions(from_model.unionByName(from_feeds))
+    scaled_score = F.col("score") / F.max("score").over(Window.partitionBy("user_id"))
+    from_model = recommendations.where(F.col("score") > 0).withColumn("scaled_weight", scaled_score)
+    suggested = (
+        usable_suggestions(feeds)
         .where(F.col("weight") > 0)
-        .groupBy("user_id", "list", "item_id")
+        .groupBy("user_id", "feed", "item_id")
         .agg(F.max("weight").alias("weight"))
     )
     scores = (
-        normalize_by_max(entries, ["user_id", "list"])
+        union_all([from_model, normalize_by_max(suggested, ["user_id", "feed"])])
         .groupBy("user_id", "item_id")
         .agg(round9(F.sum("scaled_weight")).alias("score"), F.count("*").alias("list_count"))
     )

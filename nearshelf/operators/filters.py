@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,6 @@ from pyspark.sql.types import IntegralType, NumericType
 from nearshelf.functions.numeric import is_finite
 from nearshelf.operators.joins import lookup
 from nearshelf.params import DEFAULT_PARAMS, ModelParams
-from nearshelf.sources.scratch import materialize
 
 TOO_NEW, ACTIVE, TOO_ACTIVE = "too_new", "active", "too_active"
 
@@ -60,6 +60,18 @@ def positive_interactions(interactions: DataFrame) -> DataFrame:
     return usable_interactions(interactions).where(F.col("score") > 0)
 
 
+def liked_pairs(interactions: DataFrame) -> DataFrame:
+    """The distinct users and items with a positive row."""
+    return positive_interactions(interactions).select("user_id", "item_id").distinct()
+
+
+def split_at(
+    interactions: DataFrame, cutoff: datetime, time: str = "occurred_at"
+) -> tuple[DataFrame, DataFrame]:
+    """The rows before ``cutoff`` and those from it on. Rows without a time are in neither."""
+    return interactions.where(F.col(time) < cutoff), interactions.where(F.col(time) >= cutoff)
+
+
 def best_scores(rows: DataFrame) -> DataFrame:
     """One row per user and item, with the highest score."""
     return rows.groupBy("user_id", "item_id").agg(F.max("score").alias("score"))
@@ -110,7 +122,7 @@ def without_rare_items(
     """Those ``rows``, taken from ``interactions``, whose item has ``min_rows`` rows there."""
     if min_rows == 1:
         return rows
-    return lookup(rows, popular_items(interactions, min_rows, by), [*by, "item_id"], "semi")
+    return lookup(rows, popular_items(interactions, min_rows, by), ["item_id", *by], "semi")
 
 
 def eligible_interactions(
@@ -132,12 +144,17 @@ def active_ratings(
 
     These *ratings* have one row per distinct ``user_id``, ``item_id`` and ``score``.
     ``copies`` says how often the row occurred, and ``usable_rows`` is the size of its user,
-    by which later steps split large users. The result is materialized.
+    by which later steps split large users.
     """
-    users = active_users(interactions, params, by)
     rows = usable_interactions(interactions).withColumn("score", F.col("score").cast("double"))
-    return materialize(
-        lookup(rows, users, [*by, "user_id"])
-        .groupBy(*by, "user_id", "item_id", "score", "usable_rows")
+    return (
+        lookup(rows, active_users(interactions, params, by), ["user_id", *by])
+        .groupBy("user_id", "item_id", "score", "usable_rows", *by)
         .agg(F.count("*").alias("copies"))
     )
+
+
+def active_likes(interactions: DataFrame, params: ModelParams = DEFAULT_PARAMS) -> DataFrame:
+    """The ``liked_pairs`` of active users."""
+    users = active_users(interactions, params)
+    return liked_pairs(lookup(interactions, users, ["user_id"], "semi"))

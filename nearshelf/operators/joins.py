@@ -7,6 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A task aggregates this many rows in a hash table that is still quick to probe.
+ROWS_PER_TASK = 300_000
+# To go wider than this is left to the session's own setting.
+MAX_TASKS_BY_SIZE = 2_000
+
+MAX_BROADCAST_BYTES = 64 * 2**20
+# What one number and what one row as such take up in a broadcast hash table.
+_VALUE_BYTES, _ROW_BYTES = 8, 64
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join ``rows``, whose keys may be skewed, with a ``table`` of few rows per key.
@@ -37,10 +46,26 @@ def lookup_both(pairs: DataFrame, table: DataFrame, key: str, how: str = "inner"
     return pairs
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Partition by ``keys`` at the session's full width, ahead of a step that multiplies rows.
+def broadcast_if_small(table: DataFrame, values_per_row: Column | None = None) -> DataFrame:
+    """Measure a stored table of numbers, and mark it for broadcast if it is within the limit.
+
+    Adaptive execution decides the same only after the other side of the join has been shuffled.
+    A larger table is returned unmarked, and so is any if the session has turned broadcasts off.
+    ``values_per_row`` is needed for a table with arrays.
+    """
+    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return table
+    values = F.lit(len(table.columns)) if values_per_row is None else values_per_row
+    size = table.agg(F.sum(values * _VALUE_BYTES + _ROW_BYTES)).first()[0] or 0
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+
+
+def spread(rows: DataFrame, *keys: Column | str, grows_to: float = 0) -> DataFrame:
+    """Partition by ``keys`` ahead of a step that multiplies rows, to about ``grows_to`` in all.
 
-    The explicit count keeps adaptive execution from merging partitions by their size before
-    the expansion.
+    Adaptive execution would size the partitions by their bytes before that step. They get at
+    least the session's full width instead, and more if the step's output calls for it.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_size = min(int(grows_to / ROWS_PER_TASK), MAX_TASKS_BY_SIZE)
+    return rows.repartition(max(width, by_size - by_size % width), *keys)

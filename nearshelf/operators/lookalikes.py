@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nearshelf.operators.filters import positive_interactions
 from nearshelf.operators.joins import lookup, spread
-from nearshelf.operators.pairs import partner_lists, to_pairs
+from nearshelf.operators.pairs import pack_tiles, partner_lists, to_pairs
 from nearshelf.sources.scratch import materialize
 
 
@@ -34,7 +34,7 @@ def lookalike_users(
         near = lookup(spread(near, *near.columns), owners, [f"set_{side}"])
 
     copied = members.where(F.col("owners") > 1)
-    equal = to_pairs(partner_lists(copied, ["set_id", "size"], "user_id", "owners"))
+    equal = to_pairs(partner_lists(pack_tiles(copied, ["set_id", "size"], ["user_id"], "owners")))
     return near.select(
         F.least("user_a", "user_b").alias("user_a"),
         F.greatest("user_a", "user_b").alias("user_b"),
@@ -68,7 +68,7 @@ def _colliding_sets(sets: DataFrame, bands: int, band_rows: int) -> DataFrame:
     )
     shared = signatures.groupBy("bucket").count().where(F.col("count") > 1)
     colliding = lookup(signatures, shared, ["bucket"])
-    pairs = to_pairs(partner_lists(colliding, ["bucket"], "set_id", "count", {"size": F.max("size")}))
+    pairs = to_pairs(partner_lists(pack_tiles(colliding, ["bucket"], ["set_id", "size"], "count")))
     ends = pairs.select("a.set_id", "a.size", "b.set_id", "b.size")
     return ends.toDF("set_a", "size_a", "set_b", "size_b").distinct()
 

@@ -19,55 +19,65 @@ from nearshelf.operators.joins import spread
 BLOCK_SIZE = 500
 
 
-def partner_lists(
+def pack_tiles(
     rows: DataFrame,
     group: Sequence[str],
-    member: str,
+    member: Sequence[str],
     size: str,
     fields: Mapping[str, Column] | None = None,
-    order: Sequence[str] = (),
+    first_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Give each member ``a`` of a group, tile by tile, the ``partners`` that sort after it.
+    """One row per tile, with its ``group`` and the sorted array of its ``members``.
 
     Args:
         rows: one or more rows per group and member.
         group: the columns that identify a group.
-        member: the column that identifies a member.
+        member: the column that identifies a member, then others that are constant for it.
         size: a column with the group's number of members, or an upper bound of it.
-        fields: aggregates of a member's rows; they become fields of ``a`` and ``partners``.
-        order: those of ``fields`` by which members sort, ahead of their id.
+        fields: aggregates of a member's rows, to be kept with the member.
+        first_by: those of ``member`` or ``fields`` by which members sort ahead of their id.
     """
-    fields = {**(fields or {}), "block": F.max("block")}
+    fields = fields or {}
     blocks = share_count(size, BLOCK_SIZE)
-    tile = [*group, "low_block", "high_block"]
-    tiled = (
-        rows.withColumn("block", share_of(blocks, member))
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns(
-            {
-                "low_block": F.least("block", "other_block"),
-                "high_block": F.greatest("block", "other_block"),
-            }
-        )
-    )
-    entry = F.struct(*order, member, *(name for name in fields if name not in order))
-    tiles = (
-        spread(tiled, *tile)
-        .groupBy(*tile, member)
-        .agg(*(value.alias(name) for name, value in fields.items()))
-        .groupBy(*tile)
-        .agg(F.sort_array(F.collect_list(entry)).alias("members"))
+    own, other = share_of(blocks, member[0]), F.col("other_block")
+    tiled = rows.withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1))).withColumns(
+        {
+            "tile": F.least(own, other).cast("bigint") * blocks + F.greatest(own, other),
+            "side": F.when(own != other, own < other),
+        }
     )
+    tile, constants = [*group, "tile"], [*member, "side"]
+    tiled = spread(tiled, *tile)
+    if fields:
+        members = tiled.groupBy(*tile, *constants).agg(*(c.alias(n) for n, c in fields.items()))
+    else:
+        members = tiled.select(*tile, *constants).distinct()
+    entry = F.struct(*dict.fromkeys([*first_by, *constants, *fields]))
+    packed = members.groupBy(*tile).agg(F.sort_array(F.collect_list(entry)).alias("members"))
+    return packed.drop("tile")
+
+
+def meet_here(a: Column, b: Column) -> Column:
+    """Whether two members are paired in this tile; those of one block have a tile of their own."""
+    return F.coalesce(a["side"] != b["side"], F.lit(True))
+
+
+def after(values: Column | str, place: Column) -> Column:
+    """The part of an array that follows ``place``, which counts from 0."""
+    return F.slice(values, place + 2, F.size(values))
+
 
-    later = F.slice("members", F.col("place") + 2, F.size("members"))
-    partners = F.when(F.col("low_block") == F.col("high_block"), later).otherwise(
-        F.filter(later, lambda b: b["block"] != F.col("a.block"))
+def partner_lists(tiles: DataFrame) -> DataFrame:
+    """Give each member ``a`` of a tile the ``partners`` that it meets there and that follow it."""
+    a, later = F.col("a"), after("members", F.col("place"))
+    partners = F.when(a["side"].isNull(), later).otherwise(
+        F.filter(later, lambda b: meet_here(a, b))
     )
     anchors = tiles.select("*", F.posexplode("members").alias("place", "a"))
-    return anchors.select(*group, "a", partners.alias("partners"))
+    return anchors.withColumn("partners", partners).drop("members", "place")
 
 
 def to_pairs(lists: DataFrame) -> DataFrame:
-    """Expand ``partner_lists`` into one row per pair of members ``a`` and ``b``."""
-    pairs = lists.withColumn("b", F.explode_outer("partners")).drop("partners")
-    return pairs.where(F.col("b").isNotNull())
+    """One row per member ``a`` of ``partner_lists`` and partner ``b``, with its ``place``."""
+    pairs = lists.select("*", F.posexplode_outer("partners").alias("place", "b"))
+    return pairs.drop("partners").where(F.col("place").isNotNull())

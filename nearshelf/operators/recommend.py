@@ -2,6 +2,9 @@
 
 Every rated item that is not abandoned is a *source*, even with a zero or negative score.
 Its neighbours are *candidates* unless they are kept, so other known items can come back.
+
+The functions take ``active_ratings`` and ``item_lists``, the neighbours as one row of
+``entries`` per item. Both are measured before they are joined and should be stored tables.
 """
 
 from __future__ import annotations
@@ -11,42 +14,108 @@ from pyspark.sql import functions as F
 
 from nearshelf.functions.numeric import round9
 from nearshelf.operators.filters import active_ratings, usable_interactions
-from nearshelf.operators.joins import lookup, spread
+from nearshelf.operators.frames import union_all
+from nearshelf.operators.joins import broadcast_if_small, lookup, spread
 from nearshelf.operators.profiles import profile_items
 from nearshelf.operators.ranking import top_k_per_key
 from nearshelf.params import DEFAULT_PARAMS, ModelParams
-from nearshelf.sources.scratch import materialize
+from nearshelf.sources.scratch import materialize_table
 
 # The most rows of one user whose candidates a single task may score.
 MAX_ROWS_SCORED_TOGETHER = 20_000
 
 
-def packed_neighbours(neighbours: DataFrame) -> DataFrame:
-    """One row per item, with parallel arrays ``neighbour_ids`` and ``similarities``."""
-    entries = F.collect_list(F.struct("similar_item_id", "similarity"))
-    return neighbours.groupBy("item_id").agg(
-        entries["similar_item_id"].alias("neighbour_ids"),
-        entries["similarity"].alias("similarities"),
+def neighbour_arrays(item_lists: DataFrame) -> DataFrame:
+    """The lists as parallel ``neighbour_ids`` and ``similarities``, ready to be looked up."""
+    arrays = item_lists.select(
+        "item_id",
+        F.col("entries.item_id").alias("neighbour_ids"),
+        F.col("entries.weight").alias("similarities"),
     )
+    return broadcast_if_small(arrays, values_per_row=2 * F.size("neighbour_ids"))
+
+
+def source_contributions(
+    ratings: DataFrame, item_lists: DataFrame, params: ModelParams = DEFAULT_PARAMS
+) -> DataFrame:
+    """What each ``source_item_id`` of a user adds to each ``item_id`` among its neighbours.
+
+    A ``contribution`` is the similarity times the sum of the source's distinct scores, or the
+    similarity alone in boolean mode. Neighbours that the user has kept are still included.
+    """
+    reached = union_all(_reached_by_user_size(ratings, item_lists, params))
+    return reached.where(~F.col("blocked")).drop("blocked")
+
+
+def candidate_scores(
+    ratings: DataFrame, item_lists: DataFrame, params: ModelParams = DEFAULT_PARAMS
+) -> DataFrame:
+    """Every user's candidates, with ``source_count`` and the summed contributions as ``score``."""
+    return union_all(map(_summed, _reached_by_user_size(ratings, item_lists, params)))
+
+
+def recommend(
+    ratings: DataFrame, item_lists: DataFrame, params: ModelParams = DEFAULT_PARAMS
+) -> DataFrame:
+    """Each user's best candidates: ``user_id``, ``rank``, ``item_id`` and ``score``."""
+    return union_all(
+        best_items(_summed(reached), params.num_recommendations)
+        for reached in _reached_by_user_size(ratings, item_lists, params)
+    )
+
+
+def recommend_for_recent_users(
+    interactions: DataFrame,
+    recent: DataFrame,
+    item_lists: DataFrame,
+    params: ModelParams = DEFAULT_PARAMS,
+) -> DataFrame:
+    """Without refitting, recommend to the users of ``recent`` from all their ``interactions``."""
+    users = usable_interactions(recent).select("user_id").distinct()
+    ratings = active_ratings(lookup(interactions, users, ["user_id"], "semi"), params)
+    return recommend(materialize_table(ratings), item_lists, params)
+
+
+def best_items(candidates: DataFrame, count: int, *extra: str, owner: str = "user_id") -> DataFrame:
+    """Each owner's ``count`` highest-scoring items, with a ``rank``; ties go to the smaller id."""
+    ranked = top_k_per_key(candidates, [owner], [F.desc("score"), "item_id"], count)
+    return ranked.select(owner, "rank", "item_id", "score", *extra)
 
 
-def _reached_items(ratings: DataFrame, neighbours: DataFrame, params: ModelParams) -> DataFrame:
-    """One row per user, source and neighbour, plus a ``blocked`` row for each kept item.
+def _reached_by_user_size(
+    ratings: DataFrame, item_lists: DataFrame, params: ModelParams
+) -> list[DataFrame]:
+    """``_reached_items`` of the ordinary users and then, if there are any, of the large ones.
 
-    If all users are small, the lists are brought to their user while still packed, and the
-    sums and the ranking need no further shuffle. Otherwise the rows are left where they are,
-    to be pre-aggregated and shuffled by user and candidate, which spreads any user evenly.
+    An ordinary user's lists are brought together while still packed, so the sums and the
+    ranking need no further shuffle. A large user's rows are left where they are, to be
+    pre-aggregated and shuffled by user and candidate, which spreads them evenly.
     """
-    items = profile_items(ratings, params.profile_size).where(F.col("kept") | ~F.col("abandoned"))
-    sources = lookup(items, packed_neighbours(neighbours), ["item_id"], "left")
-    if (ratings.agg(F.max("usable_rows")).first()[0] or 0) <= MAX_ROWS_SCORED_TOGETHER:
-        sources = spread(sources, "user_id")
+    lists = neighbour_arrays(item_lists)
 
+    def sources_of(rows: DataFrame) -> DataFrame:
+        items = profile_items(rows, params.profile_size).where(F.col("kept") | ~F.col("abandoned"))
+        return lookup(items, lists, ["item_id"], "left")
+
+    def by_user(rows: DataFrame) -> DataFrame:
+        return spread(rows, "user_id", grows_to=row_count * params.max_neighbours)
+
+    is_large = F.col("usable_rows") > MAX_ROWS_SCORED_TOGETHER
+    row_count, any_large = ratings.agg(F.count("*"), F.bool_or(is_large)).first()
+    # If the lists are broadcast the rows stay in place, and Spark drops the second shuffle.
+    parts = [by_user(sources_of(by_user(ratings.where(~is_large))))]
+    if any_large:
+        parts.append(sources_of(ratings.where(is_large)))
+    return [_reached_items(sources, params.boolean_data) for sources in parts]
+
+
+def _reached_items(sources: DataFrame, boolean_data: bool) -> DataFrame:
+    """One row per user, source and neighbour, plus a ``blocked`` row for each kept item."""
     itself = F.array("item_id")
     reached = F.coalesce(F.when(~F.col("abandoned"), F.concat(itself, "neighbour_ids")), itself)
     place = F.col("place")
     similarity = F.get("similarities", place - 1)
-    contribution = similarity if params.boolean_data else similarity * F.col("total")
+    contribution = similarity if boolean_data else similarity * F.col("total")
     return (
         sources.select("*", F.posexplode(reached).alias("place", "reached_id"))
         .where((place > 0) | F.col("kept"))
@@ -60,24 +129,9 @@ def _reached_items(ratings: DataFrame, neighbours: DataFrame, params: ModelParam
     )
 
 
-def source_contributions(
-    ratings: DataFrame, neighbours: DataFrame, params: ModelParams = DEFAULT_PARAMS
-) -> DataFrame:
-    """What each of a user's sources contributes to each of its neighbours.
-
-    A contribution is the similarity times the sum of the source's distinct scores, or the
-    similarity alone in boolean mode.
-    """
-    return _reached_items(ratings, neighbours, params).where(~F.col("blocked")).drop("blocked")
-
-
-def candidate_scores(
-    ratings: DataFrame, neighbours: DataFrame, params: ModelParams = DEFAULT_PARAMS
-) -> DataFrame:
-    """Every user's candidates, with ``source_count`` and the summed contributions as ``score``."""
+def _summed(reached: DataFrame) -> DataFrame:
     return (
-        _reached_items(ratings, neighbours, params)
-        .groupBy("user_id", "item_id")
+        reached.groupBy("user_id", "item_id")
         .agg(
             F.count("*").alias("source_count"),
             round9(F.sum("contribution")).alias("score"),
@@ -86,28 +140,3 @@ def candidate_scores(
         .where(~F.col("blocked"))
         .drop("blocked")
     )
-
-
-def best_items(candidates: DataFrame, count: int, *extra: str, owner: str = "user_id") -> DataFrame:
-    """Each owner's ``count`` highest-scoring items, with a ``rank``; ties go to the smaller id."""
-    ranked = top_k_per_key(candidates, [owner], [F.desc("score"), "item_id"], count)
-    return ranked.select(owner, "rank", "item_id", "score", *extra)
-
-
-def recommend(
-    ratings: DataFrame, neighbours: DataFrame, params: ModelParams = DEFAULT_PARAMS
-) -> DataFrame:
-    """Each user's best candidates: ``user_id``, ``rank``, ``item_id`` and ``score``."""
-    return best_items(candidate_scores(ratings, neighbours, params), params.num_recommendations)
-
-
-def recommend_for_recent_users(
-    interactions: DataFrame,
-    recent: DataFrame,
-    neighbours: DataFrame,
-    params: ModelParams = DEFAULT_PARAMS,
-) -> DataFrame:
-    """Without refitting, recommend to the users of ``recent`` from all their ``interactions``."""
-    users = usable_interactions(recent).select("user_id").distinct()
-    ratings = lookup(active_ratings(interactions, params), users, ["user_id"], "semi")
-    return recommend(materialize(ratings), neighbours, params)

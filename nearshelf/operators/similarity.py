@@ -19,21 +19,47 @@ from nearshelf.functions.numeric import (
     share_of,
 )
 from nearshelf.operators.filters import active_ratings, without_rare_items
-from nearshelf.operators.joins import lookup, lookup_both, spread
-from nearshelf.operators.pairs import partner_lists, to_pairs
-from nearshelf.operators.ranking import top_k_per_key
+from nearshelf.operators.joins import broadcast_if_small, lookup, lookup_both, spread
+from nearshelf.operators.pairs import after, meet_here, pack_tiles, partner_lists, to_pairs
+from nearshelf.operators.ranking import from_nested, to_nested, top_k_per_key
 from nearshelf.params import DEFAULT_PARAMS, ModelParams
+from nearshelf.sources.scratch import materialize, materialize_table
 
 # An item with more rows than this has its products summed by several tasks.
 ROWS_PER_SALT = 5_000
 
 
-def item_norms(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per item, its ``row_count`` and ``norm_sq``, the sum of its squared scores."""
+def item_norms(ratings: DataFrame, by: Sequence[str] = (), *extra: Column) -> DataFrame:
+    """Per item, ``row_count``, ``norm_sq`` (the sum of its squared scores) and ``extra`` sums."""
     score = F.col("score")
-    return ratings.groupBy(*by, "item_id").agg(
+    return ratings.groupBy("item_id", *by).agg(
         F.sum("copies").alias("row_count"),
         F.sum(score * score * F.col("copies")).alias("norm_sq"),
+        *extra,
+    )
+
+
+def score_summary(score: Column) -> dict[str, Column]:
+    """Aggregates of a user's distinct scores for an item, ignoring nulls.
+
+    They are the ``total`` and, only if there are several, the ``scores`` themselves.
+    """
+    return {"total": F.sum(score), "scores": F.when(F.count(score) > 1, F.collect_list(score))}
+
+
+def score_products(a: Column, b: Column) -> Column:
+    """The distinct products of the scores of two structs with a ``score_summary``.
+
+    Non-zero products can only coincide if both have several scores. Otherwise their sum is the
+    product of the totals, which callers use in place of this far slower expression.
+    """
+    return distinct_products(*(F.coalesce(x["scores"], F.array(x["total"])) for x in (a, b)))
+
+
+def product_sum(a: Column, b: Column) -> Column:
+    """The sum of ``score_products``."""
+    return F.when(a["scores"].isNull() | b["scores"].isNull(), a["total"] * b["total"]).otherwise(
+        array_sum(distinct_products(a["scores"], b["scores"]))
     )
 
 
@@ -42,17 +68,22 @@ def cooccurrence_pairs(ratings: DataFrame) -> DataFrame:
 
     ``product_count`` is their number and ``product_sum`` their sum.
     """
-    fields = {"scores": F.collect_list("score")}
-    pairs = to_pairs(partner_lists(ratings, ["user_id"], "item_id", "usable_rows", fields))
-    left, right = F.col("a.scores"), F.col("b.scores")
-    scored_once = (F.size(left) == 1) & (F.size(right) == 1)
-    products = distinct_products(left, right)
+    a, b, place = F.col("a"), F.col("b"), F.col("place")
+    summary = score_summary(F.col("score"))
+    lists = partner_lists(pack_tiles(ratings, ["user_id"], ["item_id"], "usable_rows", summary))
+    spelled_out = {
+        "counts": F.transform("partners", lambda other: F.size(score_products(a, other))),
+        "sums": F.transform("partners", lambda other: product_sum(a, other)),
+    }
+    rescored = a["scores"].isNotNull()
+    pairs = to_pairs(lists.withColumns({n: F.when(rescored, c) for n, c in spelled_out.items()}))
+    partner_scores = F.when((a["total"] != 0) & b["scores"].isNotNull(), F.size(b["scores"]))
     return pairs.select(
         "user_id",
-        F.col("a.item_id").alias("item_a"),
-        F.col("b.item_id").alias("item_b"),
-        F.when(scored_once, 1).otherwise(F.size(products)).alias("product_count"),
-        F.when(scored_once, left[0] * right[0]).otherwise(array_sum(products)).alias("product_sum"),
+        a["item_id"].alias("item_a"),
+        b["item_id"].alias("item_b"),
+        F.coalesce(F.col("counts")[place], partner_scores, F.lit(1)).alias("product_count"),
+        F.coalesce(F.col("sums")[place], a["total"] * b["total"]).alias("product_sum"),
     )
 
 
@@ -91,74 +122,83 @@ def similar_pairs(
     on the spot. Popular items, which receive few stripes to begin with, are salted, and only
     their partial sums and the finished survivors are shuffled again.
 
-    Items whose squared norm is zero or below ``min_norm`` are left out.
+    ``ratings`` is read twice and should be a stored table. Items whose squared norm is zero or
+    below ``min_norm`` are left out.
     """
-    norms = item_norms(ratings, by).where((F.col("norm_sq") > 0) & (F.col("norm_sq") >= min_norm))
     if min_cosine > 0:
-        # A zero score adds nothing to a dot, and a dot of zero misses the threshold.
+        # A zero score adds nothing to a norm or a dot, and a dot of zero misses the threshold.
         ratings = ratings.where(F.col("score") != 0)
-    stripes = _stripes(lookup(ratings, norms, [*by, "item_id"]), by)
+    norms = item_norms(ratings, by, F.sum(F.col("usable_rows") / 2).alias("products"))
+    norms = materialize(norms.where((F.col("norm_sq") > 0) & (F.col("norm_sq") >= min_norm)))
+    products, any_salted = norms.agg(F.sum("products"), F.max("row_count") > ROWS_PER_SALT).first()
+    stripes = _stripes(lookup(ratings, broadcast_if_small(norms), ["item_id", *by]), by)
 
-    place = F.col("place")
+    sums = _sum_stripes(spread(stripes, "item_id", "salt", *by, grows_to=products or 0), by)
     cosine = _cosine(F.col("norm_product"))
-    partial_sums = (
-        spread(stripes, *by, "item_id", "salt")
-        .select("*", F.posexplode_outer("partner_ids").alias("place", "partner_id"))
-        .where(place.isNotNull())
-        .groupBy(*by, "item_id", "salt", "partner_id")
-        .agg(
-            F.sum(F.col("factor") * F.col("partner_values")[place]).alias("dot"),
-            F.max(F.col("norm_sq") * F.col("partner_norms")[place]).alias("norm_product"),
+    if any_salted:
+        sums = (
+            sums.where((F.col("salt") > 0) | (round9(cosine) >= min_cosine))
+            .groupBy("item_a", "item_b", *by)
+            .agg(F.sum("dot").alias("dot"), F.max("norm_product").alias("norm_product"))
         )
-        .where((F.col("salt") > 0) | (round9(cosine) >= min_cosine))
-    )
-    pairs = partial_sums.groupBy(
-        *by,
-        F.least("item_id", "partner_id").alias("item_a"),
-        F.greatest("item_id", "partner_id").alias("item_b"),
-    ).agg(F.sum("dot").alias("dot"), F.max("norm_product").alias("norm_product"))
-    return threshold_pairs(pairs.withColumn("cosine", cosine), min_cosine).drop("norm_product")
+    pairs = sums.select(*by, "item_a", "item_b", "dot", cosine.alias("cosine"))
+    return threshold_pairs(pairs, min_cosine)
 
 
 def _stripes(ratings: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per user and item, the user's more popular items as parallel arrays.
 
-    The user's share of a pair's dot is ``factor`` times the entry of ``partner_values``.
+    The user's share of a pair's dot is ``factor`` times the entry of ``partner_values``, which
+    is null if the two meet in another tile. Most stripes are plain slices of their tile; only
+    those of an item with several scores or of a split user are worked out entry by entry.
     ``salt`` is 0 for an item that one task sums alone and counts from 1 for the others.
     """
-    fields = {
-        "row_count": F.max("row_count"),
-        "norm_sq": F.max("norm_sq"),
-        "total": F.sum("score"),
-        "scores": F.when(F.count("*") > 1, F.collect_list("score")),
+
+    def worked_out(a: Column, place: Column) -> Column:
+        later = after("members", place)
+        shares = F.transform(later, lambda b: F.when(meet_here(a, b), product_sum(a, b)))
+        return F.when(a["scores"].isNotNull() | a["side"].isNotNull(), shares)
+
+    member, summary = ["item_id", "row_count", "norm_sq"], score_summary(F.col("score"))
+    tiles = pack_tiles(ratings, ["user_id", *by], member, "usable_rows", summary, ["row_count"])
+    columns = {
+        "ids": F.col("members.item_id"),
+        "norms": F.col("members.norm_sq"),
+        "totals": F.col("members.total"),
+        "shares": F.transform("members", worked_out),
     }
-    lists = partner_lists(
-        ratings, [*by, "user_id"], "item_id", "usable_rows", fields, order=["row_count"]
-    )
-    scored_once = F.col("a.scores").isNull()
-    salts = share_count("a.row_count", ROWS_PER_SALT)
-    return lists.select(
-        *by,
-        "a.item_id",
-        "a.norm_sq",
-        F.when(salts > 1, share_of(salts, "user_id") + 1).otherwise(0).alias("salt"),
-        F.when(scored_once, F.col("a.total")).otherwise(1.0).alias("factor"),
-        F.col("partners.item_id").alias("partner_ids"),
-        F.col("partners.norm_sq").alias("partner_norms"),
-        F.when(scored_once, F.col("partners.total"))
-        .otherwise(F.transform("partners", lambda b: product_sum(F.col("a"), b)))
-        .alias("partner_values"),
+    place = F.col("place")
+    shares, salts = F.col("shares")[place], share_count("a.row_count", ROWS_PER_SALT)
+    return (
+        tiles.withColumns(columns)
+        .select("*", F.posexplode("members").alias("place", "a"))
+        .where(place < F.size("ids") - 1)
+        .select(
+            *by,
+            "a.item_id",
+            "a.norm_sq",
+            F.when(salts > 1, share_of(salts, "user_id") + 1).otherwise(0).alias("salt"),
+            F.when(shares.isNull(), F.col("a.total")).otherwise(1.0).alias("factor"),
+            after("ids", place).alias("partner_ids"),
+            after("norms", place).alias("partner_norms"),
+            F.coalesce(shares, after("totals", place)).alias("partner_values"),
+        )
     )
 
 
-def product_sum(a: Column, b: Column) -> Column:
-    """The sum of the distinct products of one user's scores for two items.
-
-    Each side has the ``total`` of its distinct scores and, if there are several, the ``scores``.
-    Products can only coincide when both sides have several.
-    """
-    return F.when(a["scores"].isNull() | b["scores"].isNull(), a["total"] * b["total"]).otherwise(
-        array_sum(distinct_products(a["scores"], b["scores"]))
+def _sum_stripes(stripes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per pair and ``salt``, the ``dot`` and the ``norm_product`` of both squared norms."""
+    place = F.col("place")
+    ends = ("item_id", "partner_id")
+    return (
+        stripes.select("*", F.posexplode_outer("partner_values").alias("place", "value"))
+        .where(F.col("value").isNotNull())
+        .groupBy("item_id", "salt", F.col("partner_ids")[place].alias("partner_id"), *by)
+        .agg(
+            F.sum(F.col("factor") * F.col("value")).alias("dot"),
+            F.max(F.col("norm_sq") * F.col("partner_norms")[place]).alias("norm_product"),
+        )
+        .withColumns({"item_a": F.least(*ends), "item_b": F.greatest(*ends)})
     )
 
 
@@ -178,7 +218,7 @@ def symmetrize_pairs(pairs: DataFrame, other: str = "similar_item_id") -> DataFr
 def top_cosines(pairs: DataFrame, max_neighbours: int, by: Sequence[str] = ()) -> DataFrame:
     """Each item's best pairs as ``similar_item_id`` with a ``rank``; ties go to the smaller id."""
     order = [round9("cosine").desc(), "similar_item_id"]
-    return top_k_per_key(symmetrize_pairs(pairs), [*by, "item_id"], order, max_neighbours)
+    return top_k_per_key(symmetrize_pairs(pairs), ["item_id", *by], order, max_neighbours)
 
 
 def neighbour_lists(pairs: DataFrame, max_neighbours: int, by: Sequence[str] = ()) -> DataFrame:
@@ -187,17 +227,27 @@ def neighbour_lists(pairs: DataFrame, max_neighbours: int, by: Sequence[str] = (
     A list whose best cosine is 0, possible only without a positive threshold, gets nulls.
     """
     best = F.max(F.when(F.col("rank") == 1, F.col("cosine")))
-    similarity = F.try_divide("cosine", best.over(Window.partitionBy(*by, "item_id")))
+    similarity = F.try_divide("cosine", best.over(Window.partitionBy("item_id", *by)))
     return top_cosines(pairs, max_neighbours, by).select(
         *by, "item_id", "rank", "similar_item_id", similarity.alias("similarity")
     )
 
 
+def pack_neighbours(neighbours: DataFrame) -> DataFrame:
+    """A neighbour table as *item lists*: per ``item_id``, sorted (item_id, weight) ``entries``."""
+    return to_nested(neighbours, "item_id", "similar_item_id", "similarity")
+
+
+def unpack_neighbours(item_lists: DataFrame) -> DataFrame:
+    """The inverse of ``pack_neighbours``."""
+    return from_nested(item_lists, "item_id", "similar_item_id", "similarity")
+
+
 def item_cosines(
     interactions: DataFrame, params: ModelParams = DEFAULT_PARAMS, by: Sequence[str] = ()
 ) -> DataFrame:
     """``similar_pairs`` of the eligible rows of ``interactions``."""
-    ratings = active_ratings(interactions, params, by)
+    ratings = materialize_table(active_ratings(interactions, params, by))
     eligible = without_rare_items(ratings, interactions, params.min_item_rows, by)
     return similar_pairs(eligible, params.min_cosine, by)
 

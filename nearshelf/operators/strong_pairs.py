@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from nearshelf.functions.numeric import round9
 from nearshelf.operators.filters import best_scores, positive_interactions
 from nearshelf.operators.joins import lookup
-from nearshelf.operators.pairs import partner_lists, to_pairs
+from nearshelf.operators.pairs import pack_tiles, partner_lists, to_pairs
 from nearshelf.sources.scratch import materialize
 
 
@@ -90,12 +90,13 @@ def _proposed_pairs(entries: DataFrame, min_cosine: float, sure_cosine: float) -
     """
     listed = entries.where(round9("tail") >= sure_cosine)
     listed = lookup(listed, listed.groupBy("user_id").count(), ["user_id"])
-    fields = {name: F.max(name) for name in ("heavy_users", "score", "tail", "norm_sq", "heavy_sq")}
-    lists = partner_lists(listed, ["user_id", "tier"], "item_id", "count", fields, ["heavy_users"])
-    product = {name: F.col(f"a.{name}") * F.col(f"b.{name}") for name in fields}
+    factors = ["score", "tail", "norm_sq", "heavy_sq"]
+    member = ["item_id", "heavy_users", *factors]
+    tiles = pack_tiles(listed, ["user_id", "tier"], member, "count", first_by=["heavy_users"])
+    product = {name: F.col(f"a.{name}") * F.col(f"b.{name}") for name in factors}
     best_case = (F.col("light_dot") + F.col("heavy_bound")) / F.col("norms")
     return (
-        to_pairs(lists)
+        to_pairs(partner_lists(tiles))
         .where(round9(product["tail"]) >= sure_cosine)
         .groupBy(F.col("a.item_id").alias("first"), F.col("b.item_id").alias("second"))
         .agg(

@@ -12,13 +12,13 @@ from nearshelf.functions.text import clean_label
 from nearshelf.functions.time import microseconds
 from nearshelf.operators.filters import as_interactions, best_scores, positive_interactions
 from nearshelf.operators.joins import lookup, lookup_both, spread
-from nearshelf.operators.pairs import partner_lists, to_pairs
+from nearshelf.operators.pairs import pack_tiles, partner_lists, to_pairs
 from nearshelf.operators.preferences import latest_scores
 from nearshelf.operators.ranking import top_k_per_key
 from nearshelf.operators.recommend import best_items
 from nearshelf.operators.similarity import item_similarities, similar_pairs, top_cosines
 from nearshelf.params import DEFAULT_PARAMS, ModelParams
-from nearshelf.sources.scratch import materialize
+from nearshelf.sources.scratch import materialize, materialize_table
 
 UNKNOWN_MARKET = "unknown"
 
@@ -49,10 +49,14 @@ def user_based_recommendations(
     return best_items(scores, count)
 
 
-def with_market(interactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add the user's cleaned ``market``, which is 'unknown' if the accounts name none."""
+def market_neighbours(
+    interactions: DataFrame, accounts: DataFrame, params: ModelParams = DEFAULT_PARAMS
+) -> DataFrame:
+    """One neighbour table per cleaned ``market``; users without one form the market 'unknown'."""
     markets = accounts.select("user_id", clean_label("market").alias("market"))
-    return lookup(interactions, markets, ["user_id"], "left").fillna({"market": UNKNOWN_MARKET})
+    placed = lookup(interactions, markets, ["user_id"], "left").fillna({"market": UNKNOWN_MARKET})
+    rows = materialize_table(placed.select("user_id", "item_id", "score", "market"))
+    return item_similarities(rows, params, by=["market"])
 
 
 def decayed_scores(interactions: DataFrame, now: datetime, half_life: timedelta) -> DataFrame:
@@ -95,7 +99,7 @@ def shared_like_counts(ratings: DataFrame) -> DataFrame:
     """Per pair ``item_a < item_b``, ``shared_users``: the number of users who like both."""
     likes = ratings.where(F.col("score") > 0)
     return (
-        to_pairs(partner_lists(likes, ["user_id"], "item_id", "usable_rows"))
+        to_pairs(partner_lists(pack_tiles(likes, ["user_id"], ["item_id"], "usable_rows")))
         .groupBy(F.col("a.item_id").alias("item_a"), F.col("b.item_id").alias("item_b"))
         .agg(F.count("*").alias("shared_users"))
     )

@@ -14,7 +14,7 @@ from nearshelf.operators.strong_pairs import strong_item_pairs
 from nearshelf.params import DEFAULT_PARAMS
 from nearshelf.plans import definitions as sql
 from nearshelf.plans.shop import ESTABLISHED_ITEMS, MAY, PAGE_SIZE, feedback
-from nearshelf.sources.scratch import materialize
+from nearshelf.sources.scratch import materialize_table
 from nearshelf.sources.tables import read_table
 
 
@@ -47,8 +47,7 @@ USER_BASED_RECOMMENDATIONS_SQL = sql.best_items(_NEIGHBOURS_LIKES, 100)
 def similarities_per_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """One neighbour table per market, all fitted in the same pass."""
     accounts = read_table(spark, data_dir, "user_accounts")
-    log = feedback(spark, data_dir).select("user_id", "item_id", "score")
-    return item_similarities(materialize(variants.with_market(log, accounts)), by=["market"])
+    return variants.market_neighbours(feedback(spark, data_dir), accounts)
 
 
 _ROWS_BY_MARKET = f"""
@@ -104,7 +103,8 @@ CENTRED_COSINE_SIMILARITIES_SQL = f"""
 
 def item_association_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item pairs that at least three active users like together, and more often than by chance."""
-    return variants.association_measures(active_ratings(feedback(spark, data_dir)), 3)
+    ratings = materialize_table(active_ratings(feedback(spark, data_dir)))
+    return variants.association_measures(ratings, min_shared_users=3)
 
 
 ITEM_ASSOCIATION_MEASURES_SQL = f"""

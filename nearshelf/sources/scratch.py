@@ -61,7 +61,8 @@ def write_table(frame: DataFrame, folder: str) -> DataFrame:
 def materialize_table(frame: DataFrame) -> DataFrame:
     """Like ``materialize``, but as a Parquet table, whose true size Spark knows.
 
-    A checkpoint inherits the size estimate of its plan. Loops that join a result with itself
-    use this function, because that estimate would otherwise be squared in every pass.
+    This suits large results, which are stored compactly and read by column. It also suits loops
+    that join a result with itself: a checkpoint inherits the size estimate of its plan, which
+    would be squared in every pass.
     """
     return write_table(frame, scratch_folder(frame.sparkSession, "table"))

@@ -41,7 +41,8 @@ def test_a_fit_is_unchanged_when_everything_counts_as_hot(spark, odd_dir, monkey
 def test_a_large_group_is_paired_once_and_in_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(pairs, "BLOCK_SIZE", 10)
     rows = frame(spark, [(1, n, 120) for n in range(120)], "owner int, member int, size int")
-    found = pairs.to_pairs(pairs.partner_lists(rows, ["owner"], "member", "size"))
+    tiles = pairs.pack_tiles(rows, ["owner"], ["member"], "size")
+    found = pairs.to_pairs(pairs.partner_lists(tiles))
     found = as_tuples(found.select(F.array("a.member", "b.member"), F.spark_partition_id()))
     assert sorted(pair for pair, _ in found) == list(combinations(range(120), 2))
     assert max(Counter(task for _, task in found).values()) < len(found) / 3
