@@ -8,18 +8,30 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from nearshelf.functions.time import utc_midnight
 from nearshelf.jobs.backfill import backfill_months
 from nearshelf.jobs.erasure import ErasableStore, erased_users
 from nearshelf.jobs.incremental import SimilarityState
+from nearshelf.jobs.preferences import PreferenceTable
 from nearshelf.jobs.publish import ServedLists
 from nearshelf.jobs.text import export_listings, load_text, recommend_from_text
 from nearshelf.model import fit, load_model
 from nearshelf.params import DEFAULT_PARAMS, ModelParams
 from nearshelf.plans import ready_made_queries
 from nearshelf.session import build_session
-from nearshelf.sources.text import BadLineError
+from nearshelf.sources.scratch import write_table
+from nearshelf.sources.text import BadLineError, check_files
+from nearshelf.streaming.ingest import PreferenceUpserts, TextIngest
+from nearshelf.streaming.job import StreamJob
+from nearshelf.streaming.model import ItemCosines, UserProfiles
+from nearshelf.streaming.serving import DailyHits, RequestAnswers
+from nearshelf.streaming.trending import TrendingItems
+
+# A command does its work, or returns the streaming job that will.
+Command = Callable[[SparkSession, argparse.Namespace], StreamJob | None]
 
 _PARAMETER_HELP = {
     "num_recommendations": "length of each user's list",
@@ -38,6 +50,14 @@ def _recommend(spark: SparkSession, args: argparse.Namespace) -> None:
     recommend_from_text(spark, args.input, args.output, args.params, args.strict)
 
 
+def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a report on feedback text files, and fail if a strict load of them would."""
+    report = write_table(check_files(spark, args.input), f"{args.output}/file_report")
+    failing = report.where(~F.col("passes")).orderBy("file_name").first()
+    if failing is not None:
+        raise BadLineError(f"{failing.file_name}: line {failing.first_bad_line_id} is bad")
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Parse feedback text files into a typed table and a quarantine."""
     load_text(spark, args.input, args.output, args.strict)
@@ -60,7 +80,8 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply a numbered Parquet batch of interactions to saved similarities."""
-    SimilarityState(spark, args.output, args.params).apply(args.batch, spark.read.parquet(args.input))
+    state = SimilarityState(spark, args.output, args.params)
+    state.apply(args.batch, spark.read.parquet(args.input))
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -68,6 +89,16 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     backfill_months(spark.read.parquet(args.input), args.output, args.params, args.redo)
 
 
+def _seed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Enter the latest scores of a Parquet table of interactions into a preference table."""
+    PreferenceTable(spark, args.output).seed(spark.read.parquet(args.input))
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a Parquet table of upserts and deletes into a preference table."""
+    PreferenceTable(spark, args.output).merge(spark.read.parquet(args.input))
+
+
 def _store(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store a Parquet table of interactions with its model, so that users can be erased."""
     ErasableStore(spark, args.output, args.params).create(spark.read.parquet(args.input))
@@ -75,7 +106,8 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
     """Carry out the erasure requests of a Parquet table of accounts in a store."""
-    ErasableStore(spark, args.output, args.params).erase(erased_users(spark.read.parquet(args.input)))
+    store = ErasableStore(spark, args.output, args.params)
+    store.erase(erased_users(spark.read.parquet(args.input)))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -83,46 +115,112 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     ready_made_queries()[args.name](spark, args.input).write.parquet(args.output)
 
 
+def _stream_lines(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
+    """Parse arriving feedback lines into a typed table and a quarantine."""
+    return TextIngest(spark, args.output)
+
+
+def _stream_preferences(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
+    """Merge arriving upserts and deletes into a preference table."""
+    return PreferenceUpserts(spark, args.output)
+
+
+def _stream_profiles(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
+    """Keep user profiles current from arriving interactions."""
+    return UserProfiles(spark, args.output, args.params)
+
+
+def _stream_cosines(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
+    """Keep the similar item pairs current from arriving interactions."""
+    return ItemCosines(spark, args.output, args.params)
+
+
+def _stream_trending(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
+    """Keep each sliding week's most liked items current from arriving interactions."""
+    return TrendingItems(spark, args.output)
+
+
+def _stream_answers(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
+    """Answer arriving requests from a saved model."""
+    return RequestAnswers(spark, args.output, _saved_lists(spark, args))
+
+
+def _stream_hits(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
+    """Count per day the arriving likes that a saved model foresaw."""
+    since = utc_midnight(args.since.year, args.since.month, args.since.day)
+    return DailyHits(spark, args.output, _saved_lists(spark, args), since)
+
+
+def _saved_lists(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return load_model(spark, args.model).user_lists
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="nearshelf", description="Item-to-item recommender jobs.")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def add(name: str, run: Callable[..., None], fits: bool = False) -> argparse.ArgumentParser:
+    def add(name: str, run: Command, *option_sets: Callable[..., None]) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run, fits=fits)
+        command.set_defaults(run=run, fits=_model_options in option_sets)
         command.add_argument("--input", required=True, help="file or folder to read")
         command.add_argument("--output", required=True, help="folder to write to")
-        if fits:
-            _add_model_parameters(command)
+        for add_options in option_sets:
+            add_options(command)
         return command
 
-    for command in (add("recommend", _recommend, fits=True), add("load", _load)):
-        command.add_argument("--strict", action="store_true", help="fail on any bad line")
-    add("fit", _fit, fits=True)
+    add("recommend", _recommend, _text_options, _model_options)
+    add("validate", _validate)
+    add("load", _load, _text_options)
+    add("fit", _fit, _model_options)
     add("export", _export)
     add("publish", _publish)
-    add("refresh", _refresh, fits=True).add_argument(
+    add("refresh", _refresh, _model_options).add_argument(
         "--batch", type=int, required=True, help="number of the batch, from 1"
     )
-    add("backfill", _backfill, fits=True).add_argument(
-        "--redo", type=date.fromisoformat, nargs="+", default=[], help="first days of months to redo"
+    add("backfill", _backfill, _model_options).add_argument(
+        "--redo", type=date.fromisoformat, nargs="+", default=[], help="months, by their first day"
     )
-    add("store", _store, fits=True)
-    add("erase", _erase, fits=True)
+    add("seed", _seed)
+    add("merge", _merge)
+    add("store", _store, _model_options)
+    add("erase", _erase, _model_options)
     add("query", _query).add_argument(
         "name", choices=sorted(ready_made_queries()), metavar="NAME", help="one of: %(choices)s"
     )
+    add("stream-lines", _stream_lines, _stream_options)
+    add("stream-preferences", _stream_preferences, _stream_options)
+    add("stream-profiles", _stream_profiles, _stream_options, _model_options)
+    add("stream-cosines", _stream_cosines, _stream_options, _model_options)
+    add("stream-trending", _stream_trending, _stream_options)
+    add("stream-answers", _stream_answers, _stream_options, _serving_options)
+    add("stream-hits", _stream_hits, _stream_options, _serving_options).add_argument(
+        "--since", type=date.fromisoformat, required=True, help="first UTC day of service"
+    )
     return parser
 
 
-def _add_model_parameters(command: argparse.ArgumentParser) -> None:
+def _text_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--strict", action="store_true", help="fail on any bad line")
+
+
+def _model_options(command: argparse.ArgumentParser) -> None:
     for name, text in _PARAMETER_HELP.items():
-        flag, default = f"--{name.replace('_', '-')}", getattr(DEFAULT_PARAMS, name)
-        if isinstance(default, bool):
+        flag, value = f"--{name.replace('_', '-')}", getattr(DEFAULT_PARAMS, name)
+        if isinstance(value, bool):
             command.add_argument(flag, action="store_true", help=text)
         else:
-            command.add_argument(flag, type=type(default), default=default, help=f"{text} ({default})")
+            command.add_argument(flag, type=type(value), default=value, help=f"{text} ({value})")
+
+
+def _stream_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument(
+        "--every", help="keep running at this interval, such as '5 minutes'; else catch up and stop"
+    )
+
+
+def _serving_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--model", required=True, help="folder of a saved model")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -130,14 +228,18 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = build_parser()
     args = parser.parse_args(argv)
     if args.fits:
+        values = {field.name: getattr(args, field.name) for field in fields(ModelParams)}
         try:
-            args.params = ModelParams(**{f.name: getattr(args, f.name) for f in fields(ModelParams)})
+            args.params = ModelParams(**values)
         except ValueError as error:
             parser.error(str(error))
     spark = SparkSession.getActiveSession() or build_session(f"nearshelf {args.command}")
     try:
-        args.run(spark, args)
+        job = args.run(spark, args)
     except BadLineError as error:
         print(f"nearshelf: {error}", file=sys.stderr)
         return 1
+    if job is not None:
+        trigger = {"processingTime": args.every} if args.every else {}
+        job.watch(args.input, **trigger).awaitTermination()
     return 0

@@ -34,6 +34,11 @@ def utc_month(instant: Column | str) -> Column:
     return F.trunc(utc_date(instant), "month")
 
 
+def age_in(unit: timedelta, now: datetime) -> Column:
+    """How many fractional ``unit``s before ``now`` a row's ``occurred_at`` lies."""
+    return (F.unix_micros(F.lit(now)) - F.unix_micros("occurred_at")) / microseconds(unit)
+
+
 def arrived_late(allowance: timedelta) -> Column:
     """True if ``arrived_at`` is more than ``allowance`` after ``occurred_at``."""
     return F.unix_micros("arrived_at") - F.unix_micros("occurred_at") > microseconds(allowance)

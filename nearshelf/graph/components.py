@@ -24,7 +24,7 @@ def connected_groups(pairs: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     while not merges or not links.isEmpty():
         merges.append(materialize_table(_lowest_in_reach(links, seed=len(merges))))
-        merged = lookup_both(links, merges[-1], "item_id").select(
+        merged = lookup_both(links, merges[-1]).select(
             F.least("label_a", "label_b").alias("item_a"),
             F.greatest("label_a", "label_b").alias("item_b"),
         )

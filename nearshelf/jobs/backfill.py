@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,7 @@ def backfill_months(
     months = interactions.agg(F.collect_set(utc_month("occurred_at"))).first()[0]
     unfinished = {month for month in months if not files.is_complete(spark, path(month))}
     pending = sorted(unfinished.union(redo))
-    run_together(spark, build, pending)
+    run_together(spark, *(partial(build, month) for month in pending))
     return pending
 
 

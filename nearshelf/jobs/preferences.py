@@ -46,7 +46,8 @@ class PreferenceTable:
     def read(self) -> DataFrame:
         """The current ``user_id``, ``item_id`` and ``score``, with the ``change_id`` behind it."""
         winners = winning_changes(self.snapshots.read("preferences"))
-        return winners.where(F.col("op") == "upsert").select("user_id", "item_id", "score", "change_id")
+        present = winners.where(F.col("op") == "upsert")
+        return present.select("user_id", "item_id", "score", "change_id")
 
     def quarantine(self) -> DataFrame:
         """The distinct invalid changes seen so far."""

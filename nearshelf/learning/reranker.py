@@ -6,14 +6,13 @@ from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearshelf.functions.time import microseconds
+from nearshelf.functions.time import age_in
 from nearshelf.model import fit
 from nearshelf.operators.filters import liked_pairs, positive_interactions, split_at
 from nearshelf.operators.joins import lookup
-from nearshelf.operators.ranking import top_k_per_key
 from nearshelf.params import DEFAULT_PARAMS, ModelParams
 from nearshelf.sources.scratch import materialize
 
@@ -46,47 +45,43 @@ def train_reranker(
     known, _ = split_at(interactions, now)
     _, since = split_at(known, now - horizon)
     outcomes = liked_pairs(since).withColumn("label", F.lit(1.0))
-    examples = _described_recommendations(known, now - horizon, params).join(
+    examples = described_recommendations(known, now - horizon, params).join(
         outcomes, ["user_id", "item_id"], "left"
     )
     prior = interactions.sparkSession.range(0, 2, 1, 1).select(F.lit([0.0] * len(FEATURES)), "id")
-    rows = materialize(examples.select("features", F.zeroifnull("label").alias("label")).union(prior))
+    labelled = examples.select("features", F.zeroifnull("label").alias("label"))
+    rows = materialize(labelled.union(prior))
     regression = LogisticRegression(maxIter=30, regParam=1e-4, tol=1e-4)
     return regression.fit(rows.withColumn("features", array_to_vector("features")))
 
 
-def rerank(
-    interactions: DataFrame,
-    now: datetime,
-    reranker: LogisticRegressionModel,
-    params: ModelParams = DEFAULT_PARAMS,
-) -> DataFrame:
-    """The recommendations as of ``now`` with ``original_rank``, ``probability`` and new ``rank``."""
-    described = _described_recommendations(interactions, now, params)
+def rerank(described: DataFrame, reranker: LogisticRegressionModel) -> DataFrame:
+    """Give ``described_recommendations`` a ``probability`` and a new ``rank`` by it."""
     scored = reranker.transform(described.withColumn("features", array_to_vector("features")))
-    chances = scored.select(
-        "user_id", "item_id", "original_rank", vector_to_array("probability")[1].alias("probability")
+    probability = vector_to_array("probability")[1].alias("probability")
+    likeliest_first = Window.partitionBy("user_id").orderBy(F.desc("probability"), "item_id")
+    return scored.select("user_id", "item_id", "original_rank", probability).withColumn(
+        "rank", F.row_number().over(likeliest_first)
     )
-    order = [F.desc("probability"), "item_id"]
-    return top_k_per_key(chances, ["user_id"], order, params.num_recommendations)
 
 
-def _described_recommendations(
-    interactions: DataFrame, now: datetime, params: ModelParams
+def described_recommendations(
+    interactions: DataFrame, now: datetime, params: ModelParams = DEFAULT_PARAMS
 ) -> DataFrame:
-    """Recommendations with an array of ``features``, both made from the rows before ``now``."""
+    """Recommendations with ``original_rank`` and ``features``, from the rows before ``now``."""
     known, _ = split_at(interactions, now)
     rows = fit(known, params).recommendations.withColumns(
         {"original_rank": F.col("rank"), "positive_score": F.greatest("score", F.lit(0.0))}
     )
-    age = (F.unix_micros(F.lit(now)) - F.unix_micros("occurred_at")) / microseconds(timedelta(days=1))
+    age = age_in(timedelta(days=1), now)
+    recency = F.pow(F.lit(0.5), age / _RECENCY_HALF_LIFE_DAYS)
     for side in ("item", "user"):
         activity = (
             positive_interactions(known)
             .groupBy(f"{side}_id")
             .agg(
                 F.count("*").alias(f"{side}_likes"),
-                F.sum(F.pow(F.lit(0.5), age / _RECENCY_HALF_LIFE_DAYS)).alias(f"{side}_recent_likes"),
+                F.sum(recency).alias(f"{side}_recent_likes"),
                 F.min(age).alias(f"{side}_idle_days"),
             )
         )

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearshelf.functions.numeric import round9
-from nearshelf.operators.joins import lookup, spread
+from nearshelf.learning.least_squares import gram_cells, ridge_weights
+from nearshelf.operators.joins import broadcast_if_small, lookup, spread
 from nearshelf.operators.variants import like_counts, shared_like_counts
+from nearshelf.sources.scratch import materialize
+
+_PAIR = ["item_a", "item_b"]
 
 
 def learned_weights(ratings: DataFrame, item_lists: DataFrame, penalty: float) -> DataFrame:
@@ -19,42 +21,26 @@ def learned_weights(ratings: DataFrame, item_lists: DataFrame, penalty: float) -
     neighbour. The normal equations need only the numbers of users who like two of these items,
     so each system is as small as the item's list, however many users the item has.
     """
-
-    @F.pandas_udf("array<double>")
-    def solve(sizes: pd.Series, cells: pd.Series, counts: pd.Series) -> pd.Series:
-        solutions = []
-        for size, cell, count in zip(sizes, cells, counts):
-            upper = np.bincount(cell, count, size * size).reshape(size, size)
-            gram = upper + np.triu(upper, 1).T + penalty * np.eye(size)
-            solutions.append(np.linalg.solve(gram[1:, 1:], gram[0, 1:]))
-        return pd.Series(solutions, dtype=object)
-
-    members = F.array_prepend("entries.item_id", F.col("item_id"))
-    lists = spread(item_lists.select("item_id", members.alias("members")), "item_id")
-    size = F.size("members")
-    needed = (
-        lists.select("*", F.posexplode("members").alias("row", "row_item"))
-        .select("*", F.posexplode("members").alias("column", "column_item"))
-        .where(F.col("row") <= F.col("column"))
-        .select(
-            "item_id",
-            (F.col("row") * size + F.col("column")).alias("cell"),
-            F.least("row_item", "column_item").alias("item_a"),
-            F.greatest("row_item", "column_item").alias("item_b"),
-        )
+    lists = spread(item_lists.select("item_id", F.col("entries.item_id").alias("ids")), "item_id")
+    members = lists.select("item_id", F.array_prepend("ids", F.col("item_id")).alias("members"))
+    cells = gram_cells(members, "members").withColumns(
+        {"item_a": F.least("left", "right"), "item_b": F.greatest("left", "right")}
     )
-    shared = shared_like_counts(ratings).union(like_counts(ratings).select("item_id", "item_id", "fans"))
-    entry = F.struct("cell", F.zeroifnull("shared_users").alias("users"))
+    needed = broadcast_if_small(materialize(cells.select(*_PAIR).distinct()))
+    diagonal = like_counts(ratings).select("item_id", "item_id", "fans")
+    counts = broadcast_if_small(materialize(shared_like_counts(ratings, needed).union(diagonal)))
+
+    entry = F.struct("cell", F.zeroifnull("shared_users").alias("value"))
     systems = (
-        lookup(needed, shared, ["item_a", "item_b"], "left")
+        lookup(cells, counts, _PAIR, "left")
         .groupBy("item_id")
         .agg(F.collect_list(entry).alias("gram"))
+        .join(lists, "item_id")
+        .withColumn("weights", ridge_weights(F.col("gram"), F.size("ids"), F.lit(penalty)))
     )
-    solved = lists.join(systems, "item_id").select(
-        "item_id", "members", solve(size, "gram.cell", "gram.users").alias("weights")
-    )
-    return solved.select("*", F.posexplode_outer("weights").alias("place", "weight")).select(
+    # An inner explode would test the array for emptiness first, and so solve everything twice.
+    return systems.select("*", F.posexplode_outer("weights").alias("place", "weight")).select(
         "item_id",
-        F.col("members")[F.col("place") + 1].alias("similar_item_id"),
+        F.col("ids")[F.col("place")].alias("similar_item_id"),
         round9("weight").alias("weight"),
     )

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from nearshelf.functions.numeric import round9
 from nearshelf.operators.frames import with_every_key
+from nearshelf.operators.joins import broadcast_if_small, lookup
 from nearshelf.operators.ranking import in_rank_order
-from nearshelf.operators.similarity import similar_pairs, symmetrize_pairs
+from nearshelf.operators.similarity import cooccurrence_pairs, similar_pairs, symmetrize_pairs
+from nearshelf.sources.scratch import materialize
 
 
-def threshold_profile(ratings: DataFrame, percents: Sequence[int], max_neighbours: int) -> DataFrame:
+def threshold_profile(
+    ratings: DataFrame, percents: Sequence[int], max_neighbours: int
+) -> DataFrame:
     """What each minimum cosine, given in percent, would leave of the model, from a single fit."""
     pairs = similar_pairs(ratings, min(percents) / 100).withColumn("cosine", round9("cosine"))
     passing = F.array(*(F.count_if(F.col("cosine") >= percent / 100) for percent in percents))
@@ -85,3 +89,25 @@ def neighbour_drift(old: DataFrame, new: DataFrame) -> DataFrame:
         (shared / F.size(F.array_union(before, after))).alias("jaccard"),
         F.get(before, 0).eqNullSafe(F.get(after, 0)).alias("same_best"),
     )
+
+
+def link_evidence(ratings: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Add to a stored neighbour table how broadly each link is supported.
+
+    ``supporting_users`` counts those who add a positive amount to the pair's dot, and
+    ``top_user_share`` is the largest one's part of these amounts. A share near 1 marks a link
+    that one account made alone, by a stray score or on purpose.
+    """
+    pair, ends = ["item_a", "item_b"], ("item_id", "similar_item_id")
+    links = neighbours.withColumns({"item_a": F.least(*ends), "item_b": F.greatest(*ends)})
+    linked = broadcast_if_small(materialize(links.select(*pair).distinct()))
+    amount = F.col("product_sum")
+    support = cooccurrence_pairs(ratings.where(F.col("score") != 0)).where(amount > 0)
+    evidence = (
+        lookup(support, linked, pair, "semi")
+        .groupBy(*pair)
+        .agg(F.count("*").alias("users"), (F.max(amount) / F.sum(amount)).alias("top_user_share"))
+    )
+    return links.join(evidence, pair, "left").select(
+        *neighbours.columns, F.zeroifnull("users").alias("supporting_users"), "top_user_share"
+    )

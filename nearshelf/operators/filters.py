@@ -65,6 +65,16 @@ def liked_pairs(interactions: DataFrame) -> DataFrame:
     return positive_interactions(interactions).select("user_id", "item_id").distinct()
 
 
+def first_likes(interactions: DataFrame) -> DataFrame:
+    """Per user and item with a timed positive row, when it was first ``liked_at``."""
+    return (
+        positive_interactions(interactions)
+        .where(F.col("occurred_at").isNotNull())
+        .groupBy("user_id", "item_id")
+        .agg(F.min("occurred_at").alias("liked_at"))
+    )
+
+
 def split_at(
     interactions: DataFrame, cutoff: datetime, time: str = "occurred_at"
 ) -> tuple[DataFrame, DataFrame]:

@@ -24,8 +24,9 @@ def item_user_lists(ratings: DataFrame, block_size: int = 1000) -> DataFrame:
     entry = F.struct("user_id", F.col("score").cast("float").alias("score"))
     runs = F.sort_array(F.collect_list(F.struct(entry.alias("entry"), length.alias("length"))))
     entries = F.transform(runs, lambda run: F.array_repeat(run["entry"], run["length"].cast("int")))
+    rows = ratings.select("item_id", "user_id", "score", "copies")
     return (
-        with_offsets(ratings.drop("usable_rows"), ["item_id"], ["user_id", "score"], F.col("copies"))
+        with_offsets(rows, ["item_id"], ["user_id", "score"], size=F.col("copies"))
         .withColumn("block", F.explode(F.sequence(block_of(start), block_of(end - 1))))
         .groupBy("item_id", (F.col("block") + 1).cast("int").alias("block_no"))
         .agg(F.flatten(entries).alias("entries"))

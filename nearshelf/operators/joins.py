@@ -34,15 +34,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table, condition, how).drop(*renamed.values())
 
 
-def lookup_both(pairs: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Look up both ends of each pair, suffixing the table's columns with ``_a`` and ``_b``.
+def lookup_both(
+    pairs: DataFrame, items: DataFrame, how: str = "inner", by: Sequence[str] = ()
+) -> DataFrame:
+    """Look up ``item_a`` and ``item_b`` in ``items``, suffixing its columns with _a and _b.
 
-    For the key ``item_id`` the ends are ``item_a`` and ``item_b``.
+    The columns ``by`` must match as well.
     """
     for side in "ab":
-        names = {name: f"{name}_{side}" for name in table.columns}
-        names[key] = f"{key.removesuffix('_id')}_{side}"
-        pairs = lookup(pairs, table.withColumnsRenamed(names), [names[key]], how)
+        names = {name: f"{name.removesuffix('_id')}_{side}" for name in items.columns}
+        renamed = items.toDF(*(name if name in by else names[name] for name in names))
+        pairs = lookup(pairs, renamed, [f"item_{side}", *by], how)
     return pairs
 
 

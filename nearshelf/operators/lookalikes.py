@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearshelf.operators.filters import positive_interactions
+from nearshelf.functions.numeric import share_count, share_of
+from nearshelf.operators.filters import liked_pairs
 from nearshelf.operators.joins import lookup, spread
 from nearshelf.operators.pairs import pack_tiles, partner_lists, to_pairs
 from nearshelf.sources.scratch import materialize
 
+# A larger set has its hashes taken by several tasks.
+ITEMS_PER_LANE = 20_000
+
 
 def lookalike_users(
     interactions: DataFrame,
@@ -24,7 +28,7 @@ def lookalike_users(
     at 0.8 for the defaults. Users with equal sets are always found: they are grouped by a
     fingerprint and searched once, so a farm of copies costs no more than its rows of output.
     """
-    likes = materialize(positive_interactions(interactions).select("user_id", "item_id").distinct())
+    likes = materialize(liked_pairs(interactions))
     members = materialize(_group_equal_sets(likes, min_items))
     leaders = members.where(F.col("user_id") == F.col("set_id"))
     sets = materialize(lookup(likes, leaders, ["user_id"]).select("set_id", "size", "item_id"))
@@ -59,17 +63,23 @@ def _group_equal_sets(likes: DataFrame, min_items: int) -> DataFrame:
 
 
 def _colliding_sets(sets: DataFrame, bands: int, band_rows: int) -> DataFrame:
-    """The pairs of sets whose smallest item hashes agree in all rows of some band."""
+    """The pairs of sets whose smallest item hashes agree in all rows of some band.
+
+    A set's items are brought together first, so that its minima are complete before a shuffle.
+    """
     minima = [F.min(F.xxhash64("item_id", "band", F.lit(row))) for row in range(band_rows)]
-    signatures = (
-        sets.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    lane = share_of(share_count("size", ITEMS_PER_LANE), "item_id")
+    signatures = materialize(
+        spread(sets, "set_id", lane)
+        .sortWithinPartitions("set_id")
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("set_id", "size", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
     )
     shared = signatures.groupBy("bucket").count().where(F.col("count") > 1)
     colliding = lookup(signatures, shared, ["bucket"])
-    pairs = to_pairs(partner_lists(pack_tiles(colliding, ["bucket"], ["set_id", "size"], "count")))
-    ends = pairs.select("a.set_id", "a.size", "b.set_id", "b.size")
+    tiles = pack_tiles(colliding, ["bucket"], ["set_id", "size"], "count")
+    ends = to_pairs(partner_lists(tiles)).select("a.set_id", "a.size", "b.set_id", "b.size")
     return ends.toDF("set_a", "size_a", "set_b", "size_b").distinct()
 
 

@@ -9,7 +9,7 @@ The functions take ``active_ratings`` and ``item_lists``, the neighbours as one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearshelf.functions.numeric import round9
@@ -35,16 +35,19 @@ def neighbour_arrays(item_lists: DataFrame) -> DataFrame:
     return broadcast_if_small(arrays, values_per_row=2 * F.size("neighbour_ids"))
 
 
-def source_contributions(
+def recommendation_candidates(
     ratings: DataFrame, item_lists: DataFrame, params: ModelParams = DEFAULT_PARAMS
 ) -> DataFrame:
-    """What each ``source_item_id`` of a user adds to each ``item_id`` among its neighbours.
+    """What each ``source_item_id`` of a user adds to each candidate ``item_id``.
 
     A ``contribution`` is the similarity times the sum of the source's distinct scores, or the
-    similarity alone in boolean mode. Neighbours that the user has kept are still included.
+    similarity alone in boolean mode.
     """
-    reached = union_all(_reached_by_user_size(ratings, item_lists, params))
-    return reached.where(~F.col("blocked")).drop("blocked")
+    is_kept = F.bool_or("blocked").over(Window.partitionBy("user_id", "item_id"))
+    return union_all(
+        reached.withColumn("blocked", is_kept).where(~F.col("blocked")).drop("blocked")
+        for reached in _reached_by_user_size(ratings, item_lists, params)
+    )
 
 
 def candidate_scores(

@@ -1,4 +1,4 @@
-"""Sessions: runs of a user's rows without a long pause, and the items they have in common."""
+"""Items related by time: used in the same sitting, or liked one after the other."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearshelf.functions.time import microseconds, time_slot
-from nearshelf.operators.filters import usable_interactions
+from nearshelf.operators.filters import active_users, first_likes, usable_interactions
 from nearshelf.operators.joins import lookup
+from nearshelf.operators.ranking import top_k_per_key
 from nearshelf.operators.similarity import similar_pairs, top_cosines
 from nearshelf.params import DEFAULT_PARAMS, ModelParams
 from nearshelf.sources.scratch import materialize
@@ -51,7 +52,8 @@ def session_neighbours(
         .agg(F.count("*").alias("usable_rows"))
         .where(F.col("usable_rows").between(params.min_user_prefs, params.max_user_prefs))
     )
-    ratings = lookup(visits, kept, ["user_id"]).withColumns({"score": F.lit(1.0), "copies": F.lit(1)})
+    once = {"score": F.lit(1.0), "copies": F.lit(1)}
+    ratings = lookup(visits, kept, ["user_id"]).withColumns(once)
     pairs = similar_pairs(materialize(ratings), params.min_cosine)
     return top_cosines(pairs, params.max_neighbours).select(
         "item_id",
@@ -60,3 +62,30 @@ def session_neighbours(
         F.col("dot").cast("bigint").alias("shared_sessions"),
         "cosine",
     )
+
+
+def next_items(
+    interactions: DataFrame, count: int, params: ModelParams = DEFAULT_PARAMS
+) -> DataFrame:
+    """Per item, the ``count`` items that most active users liked directly after it.
+
+    A cosine cannot tell a sequel from its predecessor; this can. A user's items are ordered by
+    when they first liked each, ties by id. ``share`` is ``user_count`` over all users who went
+    on from the item. Active users' likes are bounded, so a window per user is safe.
+    """
+    rows = lookup(interactions, active_users(interactions, params), ["user_id"], "semi")
+    following = F.lead("item_id").over(Window.partitionBy("user_id").orderBy("liked_at", "item_id"))
+    moves = materialize(
+        first_likes(rows)
+        .select("item_id", following.alias("next_item_id"))
+        .dropna()
+        .groupBy("item_id", "next_item_id")
+        .agg(F.count("*").alias("user_count"))
+    )
+    totals = moves.groupBy("item_id").agg(F.sum("user_count").alias("total"))
+    share = (F.col("user_count") / F.col("total")).alias("share")
+    return (
+        top_k_per_key(moves, ["item_id"], [F.desc("user_count"), "next_item_id"], count)
+        .join(totals, "item_id")
+        .select("item_id", "rank", "next_item_id", "user_count", share)
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearshelf.functions.numeric import (
+    ROUNDING_SLACK,
     array_sum,
     distinct_products,
     round9,
@@ -29,13 +30,13 @@ from nearshelf.sources.scratch import materialize, materialize_table
 ROWS_PER_SALT = 5_000
 
 
-def item_norms(ratings: DataFrame, by: Sequence[str] = (), *extra: Column) -> DataFrame:
+def item_norms(ratings: DataFrame, by: Sequence[str] = (), **extra: Column) -> DataFrame:
     """Per item, ``row_count``, ``norm_sq`` (the sum of its squared scores) and ``extra`` sums."""
     score = F.col("score")
     return ratings.groupBy("item_id", *by).agg(
         F.sum("copies").alias("row_count"),
         F.sum(score * score * F.col("copies")).alias("norm_sq"),
-        *extra,
+        *(F.sum(value).alias(name) for name, value in extra.items()),
     )
 
 
@@ -47,22 +48,22 @@ def score_summary(score: Column) -> dict[str, Column]:
     return {"total": F.sum(score), "scores": F.when(F.count(score) > 1, F.collect_list(score))}
 
 
-def score_products(a: Column, b: Column) -> Column:
-    """The distinct products of the scores of two structs with a ``score_summary``.
+def product_sum(a: Column, b: Column) -> Column:
+    """The sum of the distinct products of the scores of two structs with a ``score_summary``.
 
-    Non-zero products can only coincide if both have several scores. Otherwise their sum is the
-    product of the totals, which callers use in place of this far slower expression.
+    Non-zero products can only coincide if both have several scores. Spark does not compile this
+    expression, so callers use it only where ``a`` has several, and multiply totals elsewhere.
     """
-    return distinct_products(*(F.coalesce(x["scores"], F.array(x["total"])) for x in (a, b)))
-
-
-def product_sum(a: Column, b: Column) -> Column:
-    """The sum of ``score_products``."""
     return F.when(a["scores"].isNull() | b["scores"].isNull(), a["total"] * b["total"]).otherwise(
         array_sum(distinct_products(a["scores"], b["scores"]))
     )
 
 
+def _product_count(a: Column, b: Column) -> Column:
+    scores = (F.coalesce(side["scores"], F.array(side["total"])) for side in (a, b))
+    return F.size(distinct_products(*scores))
+
+
 def cooccurrence_pairs(ratings: DataFrame) -> DataFrame:
     """Per user and two of their items, ``item_a < item_b``, the distinct products of the scores.
 
@@ -72,7 +73,7 @@ def cooccurrence_pairs(ratings: DataFrame) -> DataFrame:
     summary = score_summary(F.col("score"))
     lists = partner_lists(pack_tiles(ratings, ["user_id"], ["item_id"], "usable_rows", summary))
     spelled_out = {
-        "counts": F.transform("partners", lambda other: F.size(score_products(a, other))),
+        "counts": F.transform("partners", lambda other: _product_count(a, other)),
         "sums": F.transform("partners", lambda other: product_sum(a, other)),
     }
     rescored = a["scores"].isNotNull()
@@ -96,14 +97,11 @@ def item_dot_products(pairs: DataFrame) -> DataFrame:
     )
 
 
-def cosine_similarity(dots: DataFrame, norms: DataFrame) -> DataFrame:
+def cosine_similarity(dots: DataFrame, norms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``cosine`` to item pairs with a ``dot``. Pairs with a zero norm have none and go."""
-    norms = norms.where(F.col("norm_sq") > 0).select("item_id", "norm_sq")
-    return (
-        lookup_both(dots, norms, "item_id")
-        .withColumn("cosine", _cosine(F.col("norm_sq_a") * F.col("norm_sq_b")))
-        .drop("norm_sq_a", "norm_sq_b")
-    )
+    norms = norms.where(F.col("norm_sq") > 0).select("item_id", "norm_sq", *by)
+    cosine = F.try_divide("dot", F.sqrt(F.col("norm_sq_a") * F.col("norm_sq_b")))
+    return lookup_both(dots, norms, by=by).select(*dots.columns, cosine.alias("cosine"))
 
 
 def threshold_pairs(pairs: DataFrame, min_cosine: float) -> DataFrame:
@@ -117,10 +115,10 @@ def similar_pairs(
     """The pairs ``item_a < item_b`` that reach ``min_cosine``, with ``dot`` and ``cosine``.
 
     This gives the result of the single steps above without ever shuffling a row per pair.
-    Norms are attached to the ratings first. Each user then sends one packed *stripe* of
-    partners to the rarer item of every pair, where the products are summed and thresholded
-    on the spot. Popular items, which receive few stripes to begin with, are salted, and only
-    their partial sums and the finished survivors are shuffled again.
+    Each user sends one packed *stripe* of partners to the item of smaller norm in every pair,
+    where the products are summed. A dot below ``min_cosine`` times that smaller norm cannot
+    pass, which ends nearly all pairs on the spot. Popular items, which receive few stripes to
+    begin with, are salted, and their partial sums are added up afterwards.
 
     ``ratings`` is read twice and should be a stored table. Items whose squared norm is zero or
     below ``min_norm`` are left out.
@@ -128,25 +126,24 @@ def similar_pairs(
     if min_cosine > 0:
         # A zero score adds nothing to a norm or a dot, and a dot of zero misses the threshold.
         ratings = ratings.where(F.col("score") != 0)
-    norms = item_norms(ratings, by, F.sum(F.col("usable_rows") / 2).alias("products"))
+    norms = item_norms(ratings, by, products=F.col("usable_rows") / 2)
     norms = materialize(norms.where((F.col("norm_sq") > 0) & (F.col("norm_sq") >= min_norm)))
     products, any_salted = norms.agg(F.sum("products"), F.max("row_count") > ROWS_PER_SALT).first()
-    stripes = _stripes(lookup(ratings, broadcast_if_small(norms), ["item_id", *by]), by)
+    norms = broadcast_if_small(norms.drop("products"))
 
-    sums = _sum_stripes(spread(stripes, "item_id", "salt", *by, grows_to=products or 0), by)
-    cosine = _cosine(F.col("norm_product"))
+    stripes = _stripes(lookup(ratings, norms, ["item_id", *by]), by)
+    dots = _sum_stripes(spread(stripes, "item_id", "salt", *by, grows_to=products or 0), by)
+    if min_cosine > 0:
+        may_pass = F.col("dot") >= (min_cosine - ROUNDING_SLACK) * F.col("norm_sq")
+        dots = dots.where(may_pass | (F.col("salt") > 0))
+    pair = [*by, "item_a", "item_b"]
     if any_salted:
-        sums = (
-            sums.where((F.col("salt") > 0) | (round9(cosine) >= min_cosine))
-            .groupBy("item_a", "item_b", *by)
-            .agg(F.sum("dot").alias("dot"), F.max("norm_product").alias("norm_product"))
-        )
-    pairs = sums.select(*by, "item_a", "item_b", "dot", cosine.alias("cosine"))
-    return threshold_pairs(pairs, min_cosine)
+        dots = dots.groupBy(*pair).agg(F.sum("dot").alias("dot"))
+    return threshold_pairs(cosine_similarity(dots.select(*pair, "dot"), norms, by), min_cosine)
 
 
 def _stripes(ratings: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per user and item, the user's more popular items as parallel arrays.
+    """Per user and item, the user's items of greater norm as parallel arrays.
 
     The user's share of a pair's dot is ``factor`` times the entry of ``partner_values``, which
     is null if the two meet in another tile. Most stripes are plain slices of their tile; only
@@ -160,10 +157,9 @@ def _stripes(ratings: DataFrame, by: Sequence[str]) -> DataFrame:
         return F.when(a["scores"].isNotNull() | a["side"].isNotNull(), shares)
 
     member, summary = ["item_id", "row_count", "norm_sq"], score_summary(F.col("score"))
-    tiles = pack_tiles(ratings, ["user_id", *by], member, "usable_rows", summary, ["row_count"])
+    tiles = pack_tiles(ratings, ["user_id", *by], member, "usable_rows", summary, ["norm_sq"])
     columns = {
         "ids": F.col("members.item_id"),
-        "norms": F.col("members.norm_sq"),
         "totals": F.col("members.total"),
         "shares": F.transform("members", worked_out),
     }
@@ -180,32 +176,26 @@ def _stripes(ratings: DataFrame, by: Sequence[str]) -> DataFrame:
             F.when(salts > 1, share_of(salts, "user_id") + 1).otherwise(0).alias("salt"),
             F.when(shares.isNull(), F.col("a.total")).otherwise(1.0).alias("factor"),
             after("ids", place).alias("partner_ids"),
-            after("norms", place).alias("partner_norms"),
             F.coalesce(shares, after("totals", place)).alias("partner_values"),
         )
     )
 
 
 def _sum_stripes(stripes: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per pair and ``salt``, the ``dot`` and the ``norm_product`` of both squared norms."""
-    place = F.col("place")
-    ends = ("item_id", "partner_id")
+    """Per pair and ``salt``, the ``dot`` and the smaller ``norm_sq``."""
+    partner, ends = F.col("partner_ids")[F.col("place")], ("item_id", "partner_id")
     return (
         stripes.select("*", F.posexplode_outer("partner_values").alias("place", "value"))
         .where(F.col("value").isNotNull())
-        .groupBy("item_id", "salt", F.col("partner_ids")[place].alias("partner_id"), *by)
+        .groupBy("item_id", "salt", partner.alias("partner_id"), *by)
         .agg(
             F.sum(F.col("factor") * F.col("value")).alias("dot"),
-            F.max(F.col("norm_sq") * F.col("partner_norms")[place]).alias("norm_product"),
+            F.max("norm_sq").alias("norm_sq"),
         )
         .withColumns({"item_a": F.least(*ends), "item_b": F.greatest(*ends)})
     )
 
 
-def _cosine(norm_product: Column) -> Column:
-    return F.try_divide("dot", F.sqrt(norm_product))
-
-
 def symmetrize_pairs(pairs: DataFrame, other: str = "similar_item_id") -> DataFrame:
     """Turn each pair into two rows, one per direction from ``item_id`` to ``other``."""
     directions = [

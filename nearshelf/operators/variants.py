@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nearshelf.functions.numeric import round9
 from nearshelf.functions.text import clean_label
-from nearshelf.functions.time import microseconds
+from nearshelf.functions.time import age_in
 from nearshelf.operators.filters import as_interactions, best_scores, positive_interactions
 from nearshelf.operators.joins import lookup, lookup_both, spread
 from nearshelf.operators.pairs import pack_tiles, partner_lists, to_pairs
@@ -61,8 +61,7 @@ def market_neighbours(
 
 def decayed_scores(interactions: DataFrame, now: datetime, half_life: timedelta) -> DataFrame:
     """Each user and item's latest score before ``now``, halved for every ``half_life`` of age."""
-    age = F.unix_micros(F.lit(now)) - F.unix_micros("occurred_at")
-    decayed = F.col("score") * F.pow(F.lit(0.5), age / microseconds(half_life))
+    decayed = F.col("score") * F.pow(F.lit(0.5), age_in(half_life, now))
     latest = latest_scores(interactions.where(F.col("occurred_at") < now))
     return latest.select("user_id", "item_id", decayed.alias("score"))
 
@@ -95,14 +94,16 @@ def like_counts(ratings: DataFrame) -> DataFrame:
     return likes.groupBy("item_id").agg(F.count_distinct("user_id").alias("fans"))
 
 
-def shared_like_counts(ratings: DataFrame) -> DataFrame:
-    """Per pair ``item_a < item_b``, ``shared_users``: the number of users who like both."""
-    likes = ratings.where(F.col("score") > 0)
-    return (
-        to_pairs(partner_lists(pack_tiles(likes, ["user_id"], ["item_id"], "usable_rows")))
-        .groupBy(F.col("a.item_id").alias("item_a"), F.col("b.item_id").alias("item_b"))
-        .agg(F.count("*").alias("shared_users"))
-    )
+def shared_like_counts(ratings: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Per pair ``item_a < item_b``, ``shared_users``: the number of users who like both.
+
+    ``among`` is a table of the only pairs to count.
+    """
+    tiles = pack_tiles(ratings.where(F.col("score") > 0), ["user_id"], ["item_id"], "usable_rows")
+    pairs = to_pairs(partner_lists(tiles)).select("a.item_id", "b.item_id").toDF("item_a", "item_b")
+    if among is not None:
+        pairs = lookup(pairs, among, pairs.columns, "semi")
+    return pairs.groupBy(*pairs.columns).agg(F.count("*").alias("shared_users"))
 
 
 def association_measures(ratings: DataFrame, min_shared_users: int) -> DataFrame:
@@ -116,7 +117,7 @@ def association_measures(ratings: DataFrame, min_shared_users: int) -> DataFrame
     observed, expected = exact_product(shared, users), exact_product(fans_a, fans_b)
     frequent = shared_like_counts(ratings).where(shared >= min_shared_users)
     return (
-        lookup_both(frequent, like_counts(ratings), "item_id")
+        lookup_both(frequent, like_counts(ratings))
         .where(observed > expected)
         .select(
             "item_a",
@@ -149,12 +150,13 @@ def tag_neighbours(
     partners = tagged.where("established").select(
         "tag", F.col("item_id").alias("similar_item_id"), F.col("tag_count").alias("other_count")
     )
+    lengths = F.sqrt(F.col("tag_count") * F.col("other_count"))
     pairs = (
         spread(tagged.where(F.col("established").isNull()), "tag")
         .join(partners, "tag")
         .groupBy("item_id", "similar_item_id", "tag_count", "other_count")
         .agg(F.count("*").alias("shared_tags"))
-        .withColumn("cosine", F.col("shared_tags") / F.sqrt(F.col("tag_count") * F.col("other_count")))
+        .withColumn("cosine", F.col("shared_tags") / lengths)
     )
     best = top_k_per_key(pairs, ["item_id"], [round9("cosine").desc(), "similar_item_id"], count)
     return best.select("item_id", "rank", "similar_item_id", "shared_tags", "cosine")

@@ -151,6 +151,53 @@ def best_items(scores: str, count: int, extra: str = "", owner: str = "user_id")
     return f"SELECT {owner}, rank, item_id, score, {extra} FROM ({best})"
 
 
-def recommendations(rows: str = USABLE, params: ModelParams = DEFAULT_PARAMS, lists: str = "") -> str:
+def recommendations(
+    rows: str = USABLE, params: ModelParams = DEFAULT_PARAMS, lists: str = ""
+) -> str:
     """The recommendation table."""
     return best_items(candidates(rows, params, lists), params.num_recommendations)
+
+
+def filled_with_popular(lists: str, users: str, rows: str, count: int) -> str:
+    """The positive entries of ``lists`` and then popular unknown items, for each of ``users``."""
+    offers = f"""
+        WITH served AS ({users}),
+        own AS (FROM ({lists}) SEMI JOIN served USING (user_id) WHERE score > 0),
+        seen AS (SELECT user_id, item_id FROM ({rows}) UNION SELECT user_id, item_id FROM own),
+        chart AS (
+            SELECT item_id,
+                   row_number() OVER (ORDER BY count(DISTINCT user_id) DESC, item_id) AS place
+            FROM ({rows}) WHERE score > 0 GROUP BY 1),
+        walked AS (
+            SELECT user_id, unnest(generate_series(1, count(item_id) + {count})) AS place
+            FROM served LEFT JOIN seen USING (user_id) GROUP BY 1)
+        SELECT user_id, item_id, 'model' AS origin, rank AS place FROM own
+        UNION ALL
+        SELECT user_id, item_id, 'popular', place
+        FROM walked JOIN chart USING (place) ANTI JOIN seen USING (user_id, item_id)"""
+    best = ranked(offers, "user_id", "origin, place", count)
+    return f"SELECT user_id, rank, item_id, origin FROM ({best})"
+
+
+def ranking_metrics(lists: str, past: str, future: str, ks: list[int]) -> str:
+    """How well ``lists`` foresee the new likes in ``future`` of the users active in ``past``."""
+    return f"""
+        WITH ks AS (SELECT unnest({ks}) AS k),
+        known AS ({placed_likes(past)}),
+        relevant AS (
+            FROM (SELECT DISTINCT user_id, item_id FROM ({future}) WHERE score > 0)
+            SEMI JOIN known USING (user_id) ANTI JOIN known liked USING (user_id, item_id)),
+        found AS (
+            SELECT user_id, rank, unnest({ks}) AS k,
+                   row_number() OVER (PARTITION BY user_id ORDER BY rank NULLS LAST) AS nth
+            FROM relevant LEFT JOIN ({lists}) USING (user_id, item_id)),
+        users AS (
+            SELECT k, user_id, count(*) AS r, count(*) FILTER (rank <= k) AS hits,
+                   sum(if(rank <= k, nth / rank, 0)) AS precisions,
+                   sum(if(rank <= k, 1 / log2(rank + 1), 0)) AS gain,
+                   sum(if(nth <= k, 1 / log2(nth + 1), 0)) AS ideal
+            FROM found GROUP BY 1, 2)
+        SELECT k, count(user_id) AS user_count, avg((hits > 0)::INT) AS hit_rate,
+               avg(hits / k) AS mean_precision, avg(hits / r) AS mean_recall,
+               avg(precisions / least(k, r)) AS mean_ap, avg(gain / ideal) AS mean_ndcg
+        FROM ks LEFT JOIN users USING (k) GROUP BY 1"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nearshelf.functions.numeric import round9
 from nearshelf.model import fit
-from nearshelf.operators import feeds, filters, index, profiles, ranking, similarity
+from nearshelf.operators import feeds, filters, index, profiles, ranking, recommend, similarity
 from nearshelf.params import DEFAULT_PARAMS
 from nearshelf.plans import definitions as sql
 from nearshelf.plans.shop import ESTABLISHED_ITEMS, feedback
@@ -17,6 +17,15 @@ _USABLE_SUGGESTIONS = """
     FROM feed_candidates WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND isfinite(weight)"""
 
 
+def positive_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likings in the log, which alone decide who is active and what a profile holds."""
+    rows = filters.positive_interactions(feedback(spark, data_dir))
+    return rows.select("user_id", "item_id", "score")
+
+
+POSITIVE_INTERACTIONS_SQL = f"SELECT user_id, item_id, score::FLOAT AS score FROM ({sql.POSITIVE})"
+
+
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's row counts, and whether they are too new, active or too active."""
     return filters.user_activity(feedback(spark, data_dir))
@@ -108,6 +117,15 @@ ITEM_COSINE_MATRIX_SQL = f"""
     FROM ({sql.both_ways(sql.cosines(sql.eligible()))})"""
 
 
+def recommendation_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of a user's own items contributes to each candidate, before the sums."""
+    model = fit(feedback(spark, data_dir))
+    return recommend.recommendation_candidates(model.ratings, model.item_lists)
+
+
+RECOMMENDATION_CANDIDATES_SQL = sql.contributions()
+
+
 def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's scored candidates before the final cut."""
     return fit(feedback(spark, data_dir)).candidates
@@ -133,7 +151,7 @@ def merge_top_k_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.merge_top_lists(read_table(spark, data_dir, "feed_candidates"), 5)
 
 
-_BEST_PER_FEED = sql.ranked(_USABLE_SUGGESTIONS, "user_id, feed", "weight DESC, item_id", 5, "place")
+_BEST_PER_FEED = sql.ranked(_USABLE_SUGGESTIONS, "user_id, feed", "weight DESC, item_id", 5, "nth")
 MERGE_TOP_K_LISTS_SQL = f"""
     SELECT user_id, list(struct_pack(item_id, weight) ORDER BY rank) AS entries
     FROM ({sql.ranked(_BEST_PER_FEED, "user_id", "weight DESC, item_id", 5)}) GROUP BY 1"""

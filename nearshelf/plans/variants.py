@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearshelf.operators import variants
 from nearshelf.operators.filters import active_ratings, popular_items
-from nearshelf.operators.sessions import session_neighbours
+from nearshelf.operators.sessions import next_items, session_neighbours
 from nearshelf.operators.similarity import item_similarities
 from nearshelf.operators.strong_pairs import strong_item_pairs
 from nearshelf.params import DEFAULT_PARAMS
@@ -37,7 +37,8 @@ def user_based_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _NEIGHBOURS_LIKES = f"""
-    WITH likes AS (SELECT user_id, item_id, max(score) AS liking FROM ({sql.POSITIVE}) GROUP BY 1, 2)
+    WITH likes AS (
+        SELECT user_id, item_id, max(score) AS liking FROM ({sql.POSITIVE}) GROUP BY 1, 2)
     FROM (SELECT n.user_id, item_id, round(sum(similarity * liking), 9) AS score
           FROM ({SIMILAR_USERS_SQL}) n JOIN likes ON likes.user_id = similar_user_id GROUP BY 1, 2)
     ANTI JOIN likes USING (user_id, item_id)"""
@@ -87,6 +88,24 @@ SESSION_ITEM_SIMILARITIES_SQL = f"""
     FROM ({sql.top_cosines(sql.eligible(_SESSION_ITEMS))})"""
 
 
+def next_item_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each item, the ten that most users went on to like next, as for a series."""
+    return next_items(feedback(spark, data_dir), PAGE_SIZE)
+
+
+_MOVES = f"""
+    SELECT item_id, next_item_id, count(*) AS user_count,
+           count(*) / sum(count(*)) OVER (PARTITION BY item_id) AS share
+    FROM (SELECT item_id, lead(item_id) OVER (
+              PARTITION BY user_id ORDER BY min(occurred_at), item_id) AS next_item_id
+          FROM ({sql.eligible(sql.POSITIVE)}) WHERE occurred_at IS NOT NULL
+          GROUP BY user_id, item_id)
+    WHERE next_item_id IS NOT NULL GROUP BY 1, 2"""
+NEXT_ITEM_SUGGESTIONS_SQL = f"""
+    SELECT item_id, rank, next_item_id, user_count, share
+    FROM ({sql.ranked(_MOVES, "item_id", "user_count DESC, next_item_id", 10)})"""
+
+
 def centred_cosine_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item neighbours by adjusted cosine, free of each user's habit of scoring high or low."""
     return variants.centred_cosines(active_ratings(feedback(spark, data_dir)))

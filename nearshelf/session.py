@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Argument = TypeVar("Argument")
 Result = TypeVar("Result")
 
 RECOMMENDED_SETTINGS = {
@@ -24,6 +23,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_JOBS_AT_ONCE = 4
+
 
 def build_session(
     app_name: str = "nearshelf", settings: Mapping[str, str] | None = None
@@ -33,13 +34,8 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
-def run_together(
-    spark: SparkSession,
-    job: Callable[[Argument], Result],
-    arguments: Iterable[Argument],
-    at_once: int = 4,
-) -> list[Result]:
+def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run independent Spark jobs side by side, so that one's last tasks leave no executor idle."""
-    with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), a) for a in arguments]
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in running]

@@ -14,6 +14,8 @@ from nearshelf.streaming.job import StreamJob
 class TextIngest(StreamJob):
     """Append every arriving line to either a typed table or a quarantine."""
 
+    source = "interaction_lines"
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_lines(stream).withColumn("arrival_date", utc_date("arrived_at"))
 
@@ -36,6 +38,8 @@ class TextIngest(StreamJob):
 class PreferenceUpserts(StreamJob):
     """Merge a stream of upserts and deletes, in whatever order, into a ``PreferenceTable``."""
 
+    source = "preference_changes"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.table = PreferenceTable(spark, folder)

@@ -25,7 +25,11 @@ class RequestAnswers(StreamJob):
     stateful stream, adaptive execution is off and could not split a hot user.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, user_lists: DataFrame, count: int = 10) -> None:
+    source = "rec_requests"
+
+    def __init__(
+        self, spark: SparkSession, folder: str, user_lists: DataFrame, count: int = 10
+    ) -> None:
         super().__init__(spark, folder)
         self.user_lists, self.count = user_lists, count
 

@@ -62,7 +62,8 @@ class TrendingItems(StreamJob):
             .groupBy(F.date_from_unix_date("start").alias("window_start"), "item_id")
             .agg(F.count("*").alias("user_count"))
         )
-        best = top_k_per_key(counts, ["window_start"], [F.desc("user_count"), "item_id"], self.count)
+        order = [F.desc("user_count"), "item_id"]
+        best = top_k_per_key(counts, ["window_start"], order, self.count)
         return best.select("window_start", "rank", "item_id", "user_count")
 
 

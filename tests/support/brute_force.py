@@ -13,7 +13,8 @@ def usable(rows):
 
 def active(rows, params=DEFAULT_PARAMS):
     likes = Counter(user for user, _, score in usable(rows) if score > 0)
-    return [r for r in usable(rows) if params.min_user_prefs <= likes[r[0]] <= params.max_user_prefs]
+    allowed = range(params.min_user_prefs, params.max_user_prefs + 1)
+    return [row for row in usable(rows) if likes[row[0]] in allowed]
 
 
 def liked_sets(rows):

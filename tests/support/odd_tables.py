@@ -45,7 +45,9 @@ _COLUMNS = {
     "interactions": dict(
         user_id=_ID, item_id=_ID, score=pa.float32(), occurred_at=_TIME, arrived_at=_TIME
     ),
-    "interaction_lines": dict(line_id=_ID, file_name=pa.string(), line=pa.string(), arrived_at=_TIME),
+    "interaction_lines": dict(
+        line_id=_ID, file_name=pa.string(), line=pa.string(), arrived_at=_TIME
+    ),
     "preference_changes": dict(
         change_id=_ID,
         user_id=_ID,
@@ -100,7 +102,8 @@ def write_tables(folder, tables):
     """Write every input table; those missing from ``tables`` are empty."""
     for name, columns in _COLUMNS.items():
         records = [dict(zip(columns, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), f"{folder}/{name}.parquet")
+        table = pa.Table.from_pylist(records, pa.schema(columns))
+        pq.write_table(table, f"{folder}/{name}.parquet")
 
 
 def odd_log():
@@ -147,14 +150,18 @@ def write_odd_tables(folder):
     requests = [(n, *pick(users, baskets, [*times, None], times)) for n in range(80)]
     tags = ["Jazz", " jazz ", "folk", "ÉTÉ", "été", "\tfolk", "", None, *"abcdef"]
     tag_lists = [None, [], *(draw.choices(tags, k=4) for _ in range(20))]
+    titles = ["A title", "題", None]
     categories = ["books", "Books", "film", "games", "music", "unknown", None]
     catalog = [
-        (item, *pick(["A title", "題", None], categories, tag_lists, [True, True, False, None], times))
+        (item, *pick(titles, categories, tag_lists, [True, True, False, None], times))
         for item in [*ITEMS[1:], 901, 902, 903]
     ]
-    catalog += [(2000 + n, None, "books", ["a", "b" if n < 300 else "z"], True, None) for n in range(501)]
+    catalog += [
+        (2000 + n, None, "books", ["a", "b" if n < 300 else "z"], True, None) for n in range(501)
+    ]
     markets = ["de", " DE ", "Österreich", "österreich", "", None]
-    feeds = [pick(users, ["search", "Search", "model"], items, SCORES + NOT_NUMBERS) for _ in range(300)]
+    senders, erasures = ["search", "Search", "model"], [None] * 5 + [APRIL]
+    feeds = [pick(users, senders, items, SCORES + NOT_NUMBERS) for _ in range(300)]
     feeds += [(700, "zero", 101, 0.0), (700, "negative", 101, -1.0), (700, "negative", 102, -4.0)]
     write_tables(
         folder,
@@ -165,7 +172,7 @@ def write_odd_tables(folder):
             "feed_candidates": feeds + feeds[::7],
             "rec_requests": requests + requests[::7],
             "item_catalog": catalog,
-            "user_accounts": [(u, *pick(markets, [None] * 5 + [APRIL])) for u in [*USERS[2:], 501, 999]],
+            "user_accounts": [(u, *pick(markets, erasures)) for u in [*USERS[2:], 501, 999]],
             "model_settings": SETTINGS,
             "orders": [(n, *pick(users)) for n in range(40)],
             "lineitem": [pick(range(45), items, SCORES + NOT_NUMBERS) for _ in range(200)],

@@ -26,7 +26,8 @@ def true_cosines(rows, min_users):
             columns[item][user] = score
     lengths = {i: math.hypot(*col.values()) for i, col in columns.items() if len(col) >= min_users}
     return {
-        (a, b): sum(x * columns[b].get(u, 0) for u, x in columns[a].items()) / lengths[a] / lengths[b]
+        (a, b): sum(x * columns[b].get(u, 0) for u, x in columns[a].items())
+        / (lengths[a] * lengths[b])
         for a, b in combinations(sorted(lengths), 2)
     }
 
@@ -46,9 +47,11 @@ def test_strong_pairs_of_odd_rows(spark, odd_dir):
 
 def test_pairs_that_only_heavy_users_share_are_found(spark):
     draw = random.Random(1)
-    rows = [(u, draw.randrange(40), draw.choice([1.0, 3.0, 5.0])) for u in range(60) for _ in range(3)]
+    rows = [
+        (u, draw.randrange(40), draw.choice([1.0, 3.0, 5.0])) for u in range(60) for _ in range(3)
+    ]
     for crawler, size in enumerate((10, 20, 40, 50, 50), 100):
-        rows += [(crawler, item, draw.choice([1.0, 2.0, 9.0])) for item in draw.sample(range(50), size)]
+        rows += [(crawler, i, draw.choice([1.0, 2.0, 9.0])) for i in draw.sample(range(50), size)]
     found = strong_item_pairs(frame(spark, rows + ODD_ROWS), 2, 0.4, 0.5, heavy_above=4)
     assert_strong_pairs(found, true_cosines(rows, 2))
 
@@ -87,7 +90,7 @@ def test_small_reach_is_exact(spark, odd_dir):
             visits[item, time.date().replace(day=1)].append(user)
     expected = []
     for (item, month), users in visits.items():
-        so_far = {u for (i, m), earlier in visits.items() if i == item and m <= month for u in earlier}
+        so_far = {u for (i, m), seen in visits.items() if i == item and m <= month for u in seen}
         expected.append((item, month, len(users), len(set(users)), len(so_far)))
     assert_same_rows(quality.approx_item_reach(spark, odd_dir), expected)
 

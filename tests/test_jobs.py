@@ -41,6 +41,16 @@ def test_withdrawing_a_user_revives_a_pair_that_they_never_shared(spark, tmp_pat
     assert_same_rows(state.pairs(2), [(10, 20, 1.0)])
 
 
+def test_a_weak_pair_that_grows_strong_gets_its_whole_dot(spark, tmp_path):
+    first = [(1, 10, 1.0), (1, 20, 1.0), (2, 10, 2.0), (2, 30, 1.0), (3, 20, 2.0), (3, 40, 1.0)]
+    second = [(4, 10, 1.5), (4, 20, 1.5)]
+    state = SimilarityState(spark, str(tmp_path))
+    state.apply(1, frame(spark, first))
+    state.apply(2, frame(spark, second))
+    assert state.pairs(1).where("item_b = 20").isEmpty()
+    assert_same_rows(state.pairs(2).where("item_b = 20"), [(10, 20, 3.25 / 7.25)])
+
+
 def test_a_refresh_resumes_and_applies_a_batch_once(spark, tmp_path):
     state = SimilarityState(spark, str(tmp_path))
     first, second = frame(spark, ROWS[::2]), frame(spark, ROWS[1::2])
@@ -108,9 +118,12 @@ def test_publishing_is_atomic_and_sends_only_differences(spark, tmp_path):
     assert file_states(tmp_path) == before
 
 
-@pytest.mark.parametrize("stop", [None, "before the model is replaced", "while feedback is replaced"])
+@pytest.mark.parametrize(
+    "stop", [None, "before the model is replaced", "while feedback is replaced"]
+)
 def test_erasure_leaves_no_trace_and_a_rerun_changes_nothing(spark, tmp_path, stop):
-    rows, users = [*ROWS, (None, 10, 1.0), (2, None, None)], frame(spark, [(2,), (99,)], "user_id bigint")
+    rows = [*ROWS, (None, 10, 1.0), (2, None, None)]
+    users = frame(spark, [(2,), (99,)], "user_id bigint")
     store = ErasableStore(spark, str(tmp_path))
     store.create(frame(spark, rows))
     with pytest.raises(ErasureError):
@@ -128,7 +141,8 @@ def test_erasure_leaves_no_trace_and_a_rerun_changes_nothing(spark, tmp_path, st
     assert_same_rows(store.read("feedback"), remaining)
     assert_same_rows(store.read("neighbours"), brute_force.neighbours(remaining))
     assert_same_rows(store.read("recommendations"), brute_force.recommendations(remaining))
-    everything = spark.read.schema("user_id bigint").parquet(str(tmp_path), recursiveFileLookup=True)
+    reader = spark.read.schema("user_id bigint")
+    everything = reader.parquet(str(tmp_path), recursiveFileLookup=True)
     assert everything.where("user_id = 2").isEmpty()
     before = file_states(tmp_path)
     assert not store.erase(users)
@@ -138,7 +152,8 @@ def test_erasure_leaves_no_trace_and_a_rerun_changes_nothing(spark, tmp_path, st
 def test_a_backfill_redoes_only_unfinished_or_named_months(spark, tmp_path):
     march, april, folder = date(2026, 3, 1), date(2026, 4, 1), str(tmp_path)
     timed = [(*row, APRIL - TICK) for row in ROWS[:12]] + [(*row, APRIL) for row in ROWS[12:]]
-    log = frame(spark, [(*row, APRIL) for row in [*timed, (1, 9, 1.0, None)]], SCHEMAS["interactions"])
+    rows = [(*row, APRIL) for row in [*timed, (1, 9, 1.0, None)]]
+    log = frame(spark, rows, SCHEMAS["interactions"])
     in_march = [(march, *row) for row in brute_force.neighbours(ROWS[:12])]
     in_april = [(april, *row) for row in brute_force.neighbours(ROWS[12:])]
 

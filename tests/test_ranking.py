@@ -71,6 +71,12 @@ def test_copies_of_a_row_run_across_blocks(spark, set_conf):
 
 
 def test_rounding_goes_half_away_from_zero_and_spares_huge_values(spark):
-    cases = {1 / 1024: 0.000976563, -1 / 1024: -0.000976563, -1e-12: 0.0, 0.1 + 0.2: 0.3, 1e300: 1e300}
+    cases = {
+        1 / 1024: 0.000976563,
+        -1 / 1024: -0.000976563,
+        -1e-12: 0.0,
+        0.1 + 0.2: 0.3,
+        1e300: 1e300,
+    }
     rounded = frame(spark, [(x,) for x in cases], "x double").select("x", round9("x"))
     assert repr(dict(as_tuples(rounded))) == repr(cases)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nearshelf import ModelParams, fit
-from nearshelf.operators import pairs, profiles, recommend, serving, similarity
+from nearshelf.operators import joins, pairs, profiles, recommend, serving, similarity
 from nearshelf.operators.joins import lookup
 from nearshelf.operators.ranking import top_k_per_key
 from tests.support import brute_force
@@ -38,6 +38,35 @@ def test_a_fit_is_unchanged_when_everything_counts_as_hot(spark, odd_dir, monkey
     assert_same_rows(model.recommendations, brute_force.recommendations(rows, params))
 
 
+def test_a_fit_is_unchanged_without_broadcasts(spark, odd_dir, set_conf, capsys):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = table_rows(odd_dir, "interactions", "user_id", "item_id", "score")
+    lists = fit(frame(spark, rows)).recommendations
+    assert "Broadcast" not in final_plan(lists, capsys)
+    assert_same_rows(lists, brute_force.recommendations(rows))
+
+
+def test_scoring_with_small_lists_takes_one_shuffle(spark, odd_dir, capsys):
+    rows = table_rows(odd_dir, "interactions", "user_id", "item_id", "score")
+    plan = final_plan(fit(frame(spark, rows)).recommendations, capsys)
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize(("limit", "marked"), [(100_000, True), (1_000, False)])
+def test_only_a_table_within_the_limit_is_broadcast(
+    spark, set_conf, monkeypatch, capsys, limit, marked
+):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "0"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    joined = lookup(spark.range(500), joins.broadcast_if_small(spark.range(100)), ["id"])
+    assert ("Broadcast" in final_plan(joined, capsys)) == marked
+
+
+@pytest.mark.parametrize(("grows_to", "tasks"), [(0, 8), (10**7, 32), (10**13, 2_000)])
+def test_partitions_follow_the_size_after_an_expansion(spark, grows_to, tasks):
+    assert joins.spread(spark.range(9), "id", grows_to=grows_to).rdd.getNumPartitions() == tasks
+
+
 def test_a_large_group_is_paired_once_and_in_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(pairs, "BLOCK_SIZE", 10)
     rows = frame(spark, [(1, n, 120) for n in range(120)], "owner int, member int, size int")
@@ -57,9 +86,11 @@ def test_a_lookup_between_aggregations_on_its_key_splits_the_hot_key(spark, set_
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(0, 100_000, 1, 16).selectExpr("if(id % 7 < 5, 0, id) AS key", "hash(id) AS x")
+    numbers = spark.range(0, 100_000, 1, 16)
+    rows = numbers.selectExpr("if(id % 7 < 5, 0, id) AS key", "hash(id) AS x")
     joined = lookup(rows, rows.groupBy("key").count(), ["key"], how)
-    assert "skew=true" in final_plan(joined.groupBy("key").sum("x") if how != "anti" else joined, capsys)
+    result = joined.groupBy("key").sum("x") if how != "anti" else joined
+    assert "skew=true" in final_plan(result, capsys)
 
 
 def test_null_keys_match_nothing_in_a_lookup(spark):
@@ -75,7 +106,7 @@ def test_top_k_cuts_before_the_shuffle(spark, capsys):
 
 def test_a_user_who_knows_the_whole_chart_is_served_from_its_end(spark, monkeypatch):
     monkeypatch.setattr(serving, "CHART_PAGE", 7)
-    log = [(1, item, 1.0) for item in range(50)] + [(2, item, 0.0) for item in range(50) if item % 24]
+    log = [(1, i, 1.0) for i in range(50)] + [(2, i, 0.0) for i in range(50) if i % 24]
     nothing = frame(spark, [], "user_id bigint, rank int, item_id bigint, score double")
     accounts = frame(spark, [(1,), (2,), (3,)], "user_id bigint")
     lists = serving.fill_with_popular(nothing, frame(spark, log), accounts, 4)

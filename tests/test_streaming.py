@@ -4,7 +4,8 @@ from datetime import date, timedelta
 
 import pytest
 
-from nearshelf import ModelParams
+from nearshelf import ModelParams, fit
+from nearshelf.cli import main
 from nearshelf.sources import snapshots
 from nearshelf.sources.tables import SCHEMAS
 from nearshelf.streaming.ingest import PreferenceUpserts, TextIngest
@@ -135,3 +136,12 @@ def test_a_like_counts_once_per_day(spark, run, folder, user_lists):
 def test_a_batch_out_of_step_with_the_tables_is_refused(spark, folder):
     with pytest.raises(RuntimeError, match="does not follow"):
         TextIngest(spark, folder).process(frame(spark, []), batch_id=3)
+
+
+def test_the_command_answers_from_a_saved_model_and_resumes(spark, tmp_path, folder, user_lists):
+    model, inbox = str(tmp_path / "model"), str(tmp_path / "inbox")
+    fit(frame(spark, [(1, 10, 1.0), (1, 20, 1.0), (2, 20, 1.0), (2, 30, 1.0)])).save(model)
+    for request in ((1, 1, None), (2, 2, None)):
+        frame(spark, timed([request]), SCHEMAS["rec_requests"]).write.parquet(inbox, "append")
+        assert main(["stream-answers", "--input", inbox, "--output", folder, "--model", model]) == 0
+    assert_same_rows(RequestAnswers(spark, folder, user_lists).read(), [(1, 1, [30]), (2, 2, [10])])

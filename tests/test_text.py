@@ -9,7 +9,7 @@ from nearshelf.cli import main
 from nearshelf.functions.text import format_weight
 from nearshelf.jobs.publish import ServedLists
 from nearshelf.jobs.text import load_text, read_listings
-from nearshelf.sources.text import BadLineError, parse_lines, read_lines, write_lines
+from nearshelf.sources.text import BadLineError, check_files, parse_lines, read_lines, write_lines
 from tests.support import brute_force
 from tests.support.frames import as_tuples, assert_same_rows, frame
 from tests.support.odd_tables import HIGHEST_ID, LOWEST_ID, ODD_LINES
@@ -77,6 +77,28 @@ def test_a_strict_load_writes_nothing_if_a_line_is_bad(spark, source, tmp_path):
     assert_same_rows(load_text(spark, f"{source}/clean.txt", str(output), strict=True), ROWS[:3])
 
 
+def test_line_numbers_run_across_the_splits_of_a_file(spark, set_conf, tmp_path):
+    set_conf({"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"})
+    lines = ["1 2 3"] * 300
+    lines[170], lines[250] = "1 2 x", ""
+    (tmp_path / "long").write_text("\n".join(lines))
+    (tmp_path / "clean").write_text("1 2 3\n")
+    (tmp_path / "cut").write_text("1 2 3\n1 2")
+    expected = [
+        ("long", 300, 298, 1, 0, 1, 171, False),
+        ("clean", 1, 1, 0, 0, 0, None, True),
+        ("cut", 2, 1, 1, 0, 0, 2, False),
+    ]
+    assert_same_rows(check_files(spark, str(tmp_path)), expected)
+
+
+def test_validation_fails_exactly_if_a_file_has_a_bad_line(spark, source, tmp_path, capsys):
+    output = ["--output", str(tmp_path / "out")]
+    assert main(["validate", "--input", source, *output]) == 1
+    assert "headed.txt: line 1" in capsys.readouterr().err
+    assert main(["validate", "--input", f"{source}/clean.txt", *output]) == 0
+
+
 def test_weights_are_written_with_six_decimals(spark):
     cases = {
         6 / 7: "0.857143",
@@ -112,7 +134,7 @@ def test_the_command_rejects_parameters_before_reading(capsys):
 
 
 def test_the_strict_command_fails_without_a_result(spark, source, tmp_path):
-    assert main(["recommend", "--strict", "--input", source, "--output", str(tmp_path / "out")]) == 1
+    assert main(["recommend", "--strict", "--input", source, "--output", f"{tmp_path}/out"]) == 1
     assert not (tmp_path / "out").exists()
 
 
@@ -124,7 +146,8 @@ def test_commands_chain_from_text_to_listings_and_served_lists(spark, source, tm
         ("export", "model", "listings"),
         ("publish", "model", "served"),
     ):
-        assert main([command, "--input", f"{tmp_path}/{reads}", "--output", f"{tmp_path}/{writes}"]) == 0
+        folders = ["--input", f"{tmp_path}/{reads}", "--output", f"{tmp_path}/{writes}"]
+        assert main([command, *folders]) == 0
     listings = read_listings(spark, f"{tmp_path}/listings").where("owner_id = 10")
     assert_same_rows(listings, [("item", 10, "10\t[(30,1.000000), (20,0.500000)]")])
     served = ServedLists(spark, f"{tmp_path}/served").read()
