@@ -19,6 +19,7 @@ from nearshelf.jobs.preferences import PreferenceTable
 from nearshelf.jobs.publish import ServedLists
 from nearshelf.jobs.text import export_listings, load_text, recommend_from_text
 from nearshelf.model import fit, load_model
+from nearshelf.operators.filters import as_interactions
 from nearshelf.params import DEFAULT_PARAMS, ModelParams
 from nearshelf.plans import ready_made_queries
 from nearshelf.session import build_session
@@ -65,7 +66,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _fit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit on a Parquet table of interactions and save the model as a new version."""
-    fit(spark.read.parquet(args.input), args.params).save(args.output)
+    interactions = as_interactions(spark.read.parquet(args.input), *args.columns)
+    fit(interactions, args.params).save(args.output)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -172,7 +174,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("recommend", _recommend, _text_options, _model_options)
     add("validate", _validate)
     add("load", _load, _text_options)
-    add("fit", _fit, _model_options)
+    add("fit", _fit, _column_options, _model_options)
     add("export", _export)
     add("publish", _publish)
     add("refresh", _refresh, _model_options).add_argument(
@@ -204,6 +206,16 @@ def _text_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--strict", action="store_true", help="fail on any bad line")
 
 
+def _column_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument(
+        "--columns",
+        nargs=3,
+        metavar=("USER", "ITEM", "SCORE"),
+        default=["user_id", "item_id", "score"],
+        help="the columns to fit on (user_id item_id score)",
+    )
+
+
 def _model_options(command: argparse.ArgumentParser) -> None:
     for name, text in _PARAMETER_HELP.items():
         flag, value = f"--{name.replace('_', '-')}", getattr(DEFAULT_PARAMS, name)

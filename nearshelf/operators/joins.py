@@ -34,17 +34,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table, condition, how).drop(*renamed.values())
 
 
-def lookup_both(
-    pairs: DataFrame, items: DataFrame, how: str = "inner", by: Sequence[str] = ()
-) -> DataFrame:
-    """Look up ``item_a`` and ``item_b`` in ``items``, suffixing its columns with _a and _b.
-
-    The columns ``by`` must match as well.
-    """
+def lookup_both(pairs: DataFrame, items: DataFrame, how: str = "inner") -> DataFrame:
+    """Look up ``item_a`` and ``item_b`` in ``items``, suffixing its columns with _a and _b."""
     for side in "ab":
-        names = {name: f"{name.removesuffix('_id')}_{side}" for name in items.columns}
-        renamed = items.toDF(*(name if name in by else names[name] for name in names))
-        pairs = lookup(pairs, renamed, [f"item_{side}", *by], how)
+        renamed = items.toDF(*(f"{name.removesuffix('_id')}_{side}" for name in items.columns))
+        pairs = lookup(pairs, renamed, [f"item_{side}"], how)
     return pairs
 
 

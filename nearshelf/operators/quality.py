@@ -21,6 +21,7 @@ from nearshelf.operators.filters import (
 from nearshelf.operators.frames import union_all, with_every_key
 from nearshelf.operators.joins import lookup
 from nearshelf.params import ModelParams
+from nearshelf.sources.scratch import materialize
 
 OUTCOMES = ("unusable", "user_too_new", "user_too_active", "item_too_rare", "eligible")
 
@@ -94,17 +95,19 @@ def filter_funnel(interactions: DataFrame, params: ModelParams) -> DataFrame:
     )
 
 
-def costliest_users(ratings: DataFrame, count: int) -> DataFrame:
-    """The ``count`` users with most item pairs, with their ``running_share`` of all pairs."""
+def costliest_users(interactions: DataFrame, count: int, params: ModelParams) -> DataFrame:
+    """The ``count`` active users with most item pairs, with their ``running_share`` of all."""
     items = F.col("item_count")
-    costs = (
-        ratings.groupBy("user_id")
+    costs = materialize(
+        usable_interactions(interactions)
+        .groupBy("user_id")
         .agg(
-            F.sum(F.when(F.col("score") > 0, F.col("copies"))).alias("positive_rows"),
+            F.count_if(F.col("score") > 0).alias("positive_rows"),
             F.count_distinct("item_id").alias("item_count"),
         )
+        .where(F.col("positive_rows").between(params.min_user_prefs, params.max_user_prefs))
+        .where(items > 1)
         .withColumn("pair_count", F.call_function("div", items * (items - 1), F.lit(2)))
-        .where(F.col("pair_count") > 0)
     )
     order = [F.desc("pair_count"), "user_id"]
     ranking = Window.orderBy(*order)

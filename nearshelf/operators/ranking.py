@@ -89,21 +89,27 @@ def with_offsets(
     ranged = materialize(rows.repartitionByRange(*keys, *order))
     ranged = ranged.withColumn("_range", F.spark_partition_id())
     groups = [*keys, "_range"]
-
     totals = ranged.groupBy(*groups).agg(F.sum(size).alias("total"))
-    per_key = totals.groupBy(*keys).agg(F.collect_list(F.struct("_range", "total")).alias("ranges"))
-    before = F.aggregate(
-        F.filter("ranges", lambda other: other["_range"] < F.col("_range")),
-        F.lit(0).cast("bigint"),
-        lambda carried, other: carried + other["total"],
-    )
-    carried = per_key.withColumn("_range", F.explode("ranges._range")).select(
-        *groups, before.alias("_carried")
-    )
-
     so_far = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        lookup(ranged, carried.where(F.col("_carried") > 0), groups, "left")
+        lookup(ranged, _carried_over(totals, keys), groups, "left")
         .withColumn(offset, F.coalesce("_carried", F.lit(0)) + F.sum(size).over(so_far) - size)
         .drop("_range", "_carried")
     )
+
+
+def _carried_over(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each range of a key that spans several, the summed ``total`` of those before it."""
+    ranges = F.sort_array(F.collect_list(F.struct("_range", "total")))
+    zero = F.lit(0).cast("bigint")
+
+    def carried(entry: Column, place: Column) -> Column:
+        before = F.aggregate(F.slice("totals", 1, place), zero, lambda total, part: total + part)
+        return F.struct(entry["_range"].alias("_range"), before.alias("_carried"))
+
+    return (
+        totals.groupBy(*keys)
+        .agg(ranges.alias("ranges"), ranges["total"].alias("totals"))
+        .where(F.size("ranges") > 1)
+        .select(*keys, F.inline(F.transform("ranges", carried)))
+    )

@@ -97,11 +97,10 @@ def item_dot_products(pairs: DataFrame) -> DataFrame:
     )
 
 
-def cosine_similarity(dots: DataFrame, norms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def cosine_similarity(dots: DataFrame, norms: DataFrame) -> DataFrame:
     """Add ``cosine`` to item pairs with a ``dot``. Pairs with a zero norm have none and go."""
-    norms = norms.where(F.col("norm_sq") > 0).select("item_id", "norm_sq", *by)
-    cosine = F.try_divide("dot", F.sqrt(F.col("norm_sq_a") * F.col("norm_sq_b")))
-    return lookup_both(dots, norms, by=by).select(*dots.columns, cosine.alias("cosine"))
+    norms = norms.where(F.col("norm_sq") > 0).select("item_id", "norm_sq")
+    return lookup_both(dots, norms).select(*dots.columns, _cosine("norm_sq_a", "norm_sq_b"))
 
 
 def threshold_pairs(pairs: DataFrame, min_cosine: float) -> DataFrame:
@@ -136,10 +135,19 @@ def similar_pairs(
     if min_cosine > 0:
         may_pass = F.col("dot") >= (min_cosine - ROUNDING_SLACK) * F.col("norm_sq")
         dots = dots.where(may_pass | (F.col("salt") > 0))
-    pair = [*by, "item_a", "item_b"]
+    ends = ["item_id", "partner_id"]
     if any_salted:
-        dots = dots.groupBy(*pair).agg(F.sum("dot").alias("dot"))
-    return threshold_pairs(cosine_similarity(dots.select(*pair, "dot"), norms, by), min_cosine)
+        dots = dots.groupBy(*ends, "norm_sq", *by).agg(F.sum("dot").alias("dot"))
+
+    partners = norms.select("item_id", "norm_sq", *by).toDF("partner_id", "partner_norm_sq", *by)
+    pairs = lookup(dots, partners, ["partner_id", *by]).select(
+        *by,
+        F.least(*ends).alias("item_a"),
+        F.greatest(*ends).alias("item_b"),
+        "dot",
+        _cosine("norm_sq", "partner_norm_sq"),
+    )
+    return threshold_pairs(pairs, min_cosine)
 
 
 def _stripes(ratings: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -182,20 +190,21 @@ def _stripes(ratings: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _sum_stripes(stripes: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per pair and ``salt``, the ``dot`` and the smaller ``norm_sq``."""
-    partner, ends = F.col("partner_ids")[F.col("place")], ("item_id", "partner_id")
+    """Per item, ``salt`` and ``partner_id``, their ``dot`` and the item's ``norm_sq``."""
+    partner = F.col("partner_ids")[F.col("place")].alias("partner_id")
+    product = F.col("factor") * F.col("value")
     return (
         stripes.select("*", F.posexplode_outer("partner_values").alias("place", "value"))
         .where(F.col("value").isNotNull())
-        .groupBy("item_id", "salt", partner.alias("partner_id"), *by)
-        .agg(
-            F.sum(F.col("factor") * F.col("value")).alias("dot"),
-            F.max("norm_sq").alias("norm_sq"),
-        )
-        .withColumns({"item_a": F.least(*ends), "item_b": F.greatest(*ends)})
+        .groupBy("item_id", "salt", partner, *by)
+        .agg(F.sum(product).alias("dot"), F.max("norm_sq").alias("norm_sq"))
     )
 
 
+def _cosine(norm_sq_a: str, norm_sq_b: str) -> Column:
+    return F.try_divide("dot", F.sqrt(F.col(norm_sq_a) * F.col(norm_sq_b))).alias("cosine")
+
+
 def symmetrize_pairs(pairs: DataFrame, other: str = "similar_item_id") -> DataFrame:
     """Turn each pair into two rows, one per direction from ``item_id`` to ``other``."""
     directions = [

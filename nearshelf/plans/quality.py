@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nearshelf.operators import preferences, quality, reach
-from nearshelf.operators.filters import active_ratings
 from nearshelf.operators.lookalikes import lookalike_users
+from nearshelf.params import DEFAULT_PARAMS
 from nearshelf.plans import definitions as sql
 from nearshelf.plans.shop import ESTABLISHED_ITEMS, feedback
 from nearshelf.sources.scratch import scratch_folder, write_table
@@ -67,7 +67,7 @@ FILTER_FUNNEL_REPORT_SQL = f"""
 
 def pair_cost_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 active users who cause most item pairs, and their share of all pairs."""
-    return quality.costliest_users(active_ratings(feedback(spark, data_dir)), 100)
+    return quality.costliest_users(feedback(spark, data_dir), 100, DEFAULT_PARAMS)
 
 
 PAIR_COST_BY_USER_SQL = f"""

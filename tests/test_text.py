@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from nearshelf import ModelParams
+from nearshelf import ModelParams, load_model
 from nearshelf.cli import main
 from nearshelf.functions.text import format_weight
 from nearshelf.jobs.publish import ServedLists
@@ -158,3 +158,12 @@ def test_a_ready_made_query_runs_by_name(spark, odd_dir, tmp_path):
     output = str(tmp_path / "funnel")
     assert main(["query", "filter_funnel_report", "--input", odd_dir, "--output", output]) == 0
     assert spark.read.parquet(output).count() == 5
+
+
+def test_a_fit_reads_the_collapsed_log(spark, odd_dir, tmp_path):
+    table, model = str(tmp_path / "collapsed"), str(tmp_path / "model")
+    columns = ["user_id", "item_id", "score_max"]
+    main(["query", "collapse_repeated_interactions", "--input", odd_dir, "--output", table])
+    main(["fit", "--input", table, "--output", model, "--columns", *columns])
+    expected = brute_force.neighbours(as_tuples(spark.read.parquet(table).select(*columns)))
+    assert_same_rows(load_model(spark, model).neighbours, expected)
