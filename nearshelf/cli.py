@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from nearshelf.functions.time import utc_midnight
@@ -19,7 +20,8 @@ from nearshelf.jobs.preferences import PreferenceTable
 from nearshelf.jobs.publish import ServedLists
 from nearshelf.jobs.text import export_listings, load_text, recommend_from_text
 from nearshelf.model import fit, load_model
-from nearshelf.operators.filters import as_interactions
+from nearshelf.operators.filters import as_interactions, split_at
+from nearshelf.operators.recommend import recommend_for_recent_users
 from nearshelf.params import DEFAULT_PARAMS, ModelParams
 from nearshelf.plans import ready_made_queries
 from nearshelf.session import build_session
@@ -70,6 +72,14 @@ def _fit(spark: SparkSession, args: argparse.Namespace) -> None:
     fit(interactions, args.params).save(args.output)
 
 
+def _rescore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write fresh lists for the recently seen users of a Parquet log, from a saved model."""
+    log, model = spark.read.parquet(args.input), load_model(spark, args.model)
+    _, recent = split_at(log, args.since, "arrived_at")
+    lists = recommend_for_recent_users(log, recent, model.item_lists, model.params)
+    write_table(lists, f"{args.output}/recommendations")
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a saved model as text listings."""
     export_listings(load_model(spark, args.input), args.output)
@@ -103,13 +113,12 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store a Parquet table of interactions with its model, so that users can be erased."""
-    ErasableStore(spark, args.output, args.params).create(spark.read.parquet(args.input))
+    ErasableStore(spark, args.output).create(spark.read.parquet(args.input), args.params)
 
 
 def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
     """Carry out the erasure requests of a Parquet table of accounts in a store."""
-    store = ErasableStore(spark, args.output, args.params)
-    store.erase(erased_users(spark.read.parquet(args.input)))
+    ErasableStore(spark, args.output).erase(erased_users(spark.read.parquet(args.input)))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -144,17 +153,12 @@ def _stream_trending(spark: SparkSession, args: argparse.Namespace) -> StreamJob
 
 def _stream_answers(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
     """Answer arriving requests from a saved model."""
-    return RequestAnswers(spark, args.output, _saved_lists(spark, args))
+    return RequestAnswers(spark, args.output, load_model(spark, args.model).user_lists)
 
 
 def _stream_hits(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
     """Count per day the arriving likes that a saved model foresaw."""
-    since = utc_midnight(args.since.year, args.since.month, args.since.day)
-    return DailyHits(spark, args.output, _saved_lists(spark, args), since)
-
-
-def _saved_lists(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return load_model(spark, args.model).user_lists
+    return DailyHits(spark, args.output, load_model(spark, args.model).user_lists, args.since)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -175,6 +179,9 @@ def build_parser() -> argparse.ArgumentParser:
     add("validate", _validate)
     add("load", _load, _text_options)
     add("fit", _fit, _column_options, _model_options)
+    add("rescore", _rescore, _serving_options).add_argument(
+        "--since", type=_utc_day, required=True, help="first UTC day of the recent arrivals"
+    )
     add("export", _export)
     add("publish", _publish)
     add("refresh", _refresh, _model_options).add_argument(
@@ -186,7 +193,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("seed", _seed)
     add("merge", _merge)
     add("store", _store, _model_options)
-    add("erase", _erase, _model_options)
+    add("erase", _erase)
     add("query", _query).add_argument(
         "name", choices=sorted(ready_made_queries()), metavar="NAME", help="one of: %(choices)s"
     )
@@ -197,11 +204,16 @@ def build_parser() -> argparse.ArgumentParser:
     add("stream-trending", _stream_trending, _stream_options)
     add("stream-answers", _stream_answers, _stream_options, _serving_options)
     add("stream-hits", _stream_hits, _stream_options, _serving_options).add_argument(
-        "--since", type=date.fromisoformat, required=True, help="first UTC day of service"
+        "--since", type=_utc_day, required=True, help="first UTC day of service"
     )
     return parser
 
 
+def _utc_day(text: str) -> datetime:
+    day = date.fromisoformat(text)
+    return utc_midnight(day.year, day.month, day.day)
+
+
 def _text_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--strict", action="store_true", help="fail on any bad line")
 
@@ -245,6 +257,8 @@ def main(argv: Sequence[str] | None = None) -> int:
             args.params = ModelParams(**values)
         except ValueError as error:
             parser.error(str(error))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("nearshelf").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"nearshelf {args.command}")
     try:
         job = args.run(spark, args)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from nearshelf.operators.joins import lookup
 from nearshelf.operators.similarity import symmetrize_pairs
 from nearshelf.sources.scratch import materialize, materialize_table
 
+logger = logging.getLogger(__name__)
+
 # Cosines become whole numbers, whose sums do not depend on the order of adding.
 _WEIGHT_UNITS = 10_000
 # One item in this many sits out each sweep, so that partners cannot swap places forever.
@@ -37,6 +40,7 @@ def communities(pairs: DataFrame, min_gain: float = 0.01) -> DataFrame:
     while total:
         moves = materialize_table(_best_moves(links, labels, total, sweep))
         modularity = moves.agg(F.sum("surplus")).first()[0] / total
+        logger.info("Modularity after %d sweeps: %.4f", sweep, modularity)
         if modularity > best_modularity:
             best = labels
         if modularity < best_modularity + min_gain:

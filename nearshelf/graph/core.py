@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from nearshelf.operators.filters import best_scores, positive_interactions
 from nearshelf.operators.joins import lookup
 from nearshelf.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # Up to this many removed users and items are broadcast; more are joined by a shuffle.
 MAX_BROADCAST_NODES = 500_000
 
@@ -30,6 +34,7 @@ def dense_core(interactions: DataFrame, min_user_items: int, min_item_users: int
 
     degrees = materialize(ends.groupBy(*node).agg(F.count("*").alias("degree")))
     while weak_count := degrees.where(is_weak).count():
+        logger.info("Peeling off %d users and items", weak_count)
         weak = degrees.where(is_weak).select(*node)
         if weak_count <= MAX_BROADCAST_NODES:
             weak = F.broadcast(weak)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import DataFrame, Window
@@ -12,6 +13,8 @@ from nearshelf.operators.joins import lookup, spread
 from nearshelf.operators.ranking import top_k_per_key
 from nearshelf.sources.scratch import materialize, materialize_table
 
+logger = logging.getLogger(__name__)
+
 _STEPS_PER_CHECK = 5
 
 
@@ -93,6 +96,7 @@ def centrality(neighbours: DataFrame, damping: float = 0.85, tolerance: float =
         state = materialize_table(state)
         guaranteed = total_move * damping**_STEPS_PER_CHECK
         largest_move, total_move = state.agg(F.max(move / F.abs("centrality")), F.sum(move)).first()
+        logger.info("Largest relative move of a centrality: %s", largest_move)
         if total_move is not None and total_move > guaranteed:
             momentum = 0.0
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 from datetime import date, timedelta
 from functools import partial
@@ -16,6 +17,8 @@ from nearshelf.session import run_together
 from nearshelf.sources import files
 from nearshelf.sources.scratch import write_table
 
+logger = logging.getLogger(__name__)
+
 _SCHEMA = "month_start date, item_id bigint, rank int, similar_item_id bigint, similarity double"
 
 
@@ -40,12 +43,14 @@ def backfill_months(
         end = (start + timedelta(days=31)).replace(day=1)
         rows = interactions.where((F.col("occurred_at") >= start) & (F.col("occurred_at") < end))
         write_table(item_similarities(rows, params), path(month))
+        logger.info("Wrote %s", path(month))
 
     if any(month.day != 1 for month in redo):
         raise ValueError("A month to redo is named by its first day")
     months = interactions.agg(F.collect_set(utc_month("occurred_at"))).first()[0]
     unfinished = {month for month in months if not files.is_complete(spark, path(month))}
     pending = sorted(unfinished.union(redo))
+    logger.info("%d months have rows, %d are to be built", len(months), len(pending))
     run_together(spark, *(partial(build, month) for month in pending))
     return pending
 

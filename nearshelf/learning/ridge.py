@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from nearshelf.functions.numeric import round9
 from nearshelf.learning.least_squares import gram_cells, ridge_weights
+from nearshelf.operators.cooccurrence import like_counts, liked_together
+from nearshelf.operators.frames import union_all
 from nearshelf.operators.joins import broadcast_if_small, lookup, spread
-from nearshelf.operators.variants import like_counts, shared_like_counts
 from nearshelf.sources.scratch import materialize
 
 _PAIR = ["item_a", "item_b"]
@@ -26,10 +27,7 @@ def learned_weights(ratings: DataFrame, item_lists: DataFrame, penalty: float) -
     cells = gram_cells(members, "members").withColumns(
         {"item_a": F.least("left", "right"), "item_b": F.greatest("left", "right")}
     )
-    needed = broadcast_if_small(materialize(cells.select(*_PAIR).distinct()))
-    diagonal = like_counts(ratings).select("item_id", "item_id", "fans")
-    counts = broadcast_if_small(materialize(shared_like_counts(ratings, needed).union(diagonal)))
-
+    counts = broadcast_if_small(materialize(_shared_users(cells.select(*_PAIR), ratings)))
     entry = F.struct("cell", F.zeroifnull("shared_users").alias("value"))
     systems = (
         lookup(cells, counts, _PAIR, "left")
@@ -44,3 +42,16 @@ def learned_weights(ratings: DataFrame, item_lists: DataFrame, penalty: float) -
         F.col("ids")[F.col("place")].alias("similar_item_id"),
         round9("weight").alias("weight"),
     )
+
+
+def _shared_users(wanted: DataFrame, ratings: DataFrame) -> DataFrame:
+    """How many users like both items of each ``wanted`` pair, and each item paired with itself."""
+    user = F.col("user_id")
+    return (
+        union_all([liked_together(ratings), wanted.where(F.col("item_a") < F.col("item_b"))])
+        .groupBy(*_PAIR)
+        .agg(F.count(user).alias("shared_users"), F.bool_or(user.isNull()).alias("wanted"))
+        .where("wanted")
+        .drop("wanted")
+        .union(like_counts(ratings).select("item_id", "item_id", "fans"))
+    )

@@ -7,17 +7,16 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearshelf.operators.filters import active_ratings, without_rare_items
 from nearshelf.operators.ranking import from_nested, to_nested
 from nearshelf.operators.recommend import candidate_scores, recommend
 from nearshelf.operators.similarity import (
     neighbour_lists,
     pack_neighbours,
-    similar_pairs,
+    ratings_and_pairs,
     unpack_neighbours,
 )
 from nearshelf.params import DEFAULT_PARAMS, ModelParams
-from nearshelf.sources.scratch import materialize, materialize_table
+from nearshelf.sources.scratch import materialize
 from nearshelf.sources.snapshots import Snapshots
 
 # The owner, item and weight columns of the recommendation table.
@@ -101,9 +100,7 @@ def fit(interactions: DataFrame, params: ModelParams = DEFAULT_PARAMS) -> Model:
     The columns and their types are checked before any work starts. Profiles are decided ahead
     of the item filter, so rare items can use up places in them.
     """
-    ratings = materialize_table(active_ratings(interactions, params))
-    eligible = without_rare_items(ratings, interactions, params.min_item_rows)
-    return Model.from_pairs(params, ratings, similar_pairs(eligible, params.min_cosine))
+    return Model.from_pairs(params, *ratings_and_pairs(interactions, params))
 
 
 def load_model(spark: SparkSession, folder: str, version: int | None = None) -> SavedModel:

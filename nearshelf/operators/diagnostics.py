@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearshelf.functions.numeric import round9
+from nearshelf.operators.cooccurrence import cooccurrence_pairs
 from nearshelf.operators.frames import with_every_key
 from nearshelf.operators.joins import broadcast_if_small, lookup
 from nearshelf.operators.ranking import in_rank_order
-from nearshelf.operators.similarity import cooccurrence_pairs, similar_pairs, symmetrize_pairs
+from nearshelf.operators.similarity import similar_pairs, symmetrize_pairs
 from nearshelf.sources.scratch import materialize
 
 

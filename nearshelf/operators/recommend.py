@@ -58,12 +58,19 @@ def candidate_scores(
 
 
 def recommend(
-    ratings: DataFrame, item_lists: DataFrame, params: ModelParams = DEFAULT_PARAMS
+    ratings: DataFrame,
+    item_lists: DataFrame,
+    params: ModelParams = DEFAULT_PARAMS,
+    unseen_only: bool = False,
 ) -> DataFrame:
-    """Each user's best candidates: ``user_id``, ``rank``, ``item_id`` and ``score``."""
+    """Each user's best candidates: ``user_id``, ``rank``, ``item_id`` and ``score``.
+
+    With ``unseen_only``, not just kept items are held back but all that the user has a row for:
+    those they disliked, saw without rating, or liked too little for their profile.
+    """
     return union_all(
         best_items(_summed(reached), params.num_recommendations)
-        for reached in _reached_by_user_size(ratings, item_lists, params)
+        for reached in _reached_by_user_size(ratings, item_lists, params, unseen_only)
     )
 
 
@@ -86,7 +93,7 @@ def best_items(candidates: DataFrame, count: int, *extra: str, owner: str = "use
 
 
 def _reached_by_user_size(
-    ratings: DataFrame, item_lists: DataFrame, params: ModelParams
+    ratings: DataFrame, item_lists: DataFrame, params: ModelParams, unseen_only: bool = False
 ) -> list[DataFrame]:
     """``_reached_items`` of the ordinary users and then, if there are any, of the large ones.
 
@@ -97,7 +104,11 @@ def _reached_by_user_size(
     lists = neighbour_arrays(item_lists)
 
     def sources_of(rows: DataFrame) -> DataFrame:
-        items = profile_items(rows, params.profile_size).where(F.col("kept") | ~F.col("abandoned"))
+        items = (
+            profile_items(rows, params.profile_size)
+            .withColumn("held_back", F.col("kept") | F.lit(unseen_only))
+            .where(F.col("held_back") | ~F.col("abandoned"))
+        )
         return lookup(items, lists, ["item_id"], "left")
 
     def by_user(rows: DataFrame) -> DataFrame:
@@ -113,7 +124,7 @@ def _reached_by_user_size(
 
 
 def _reached_items(sources: DataFrame, boolean_data: bool) -> DataFrame:
-    """One row per user, source and neighbour, plus a ``blocked`` row for each kept item."""
+    """One row per user, source and neighbour, plus a ``blocked`` row for each item held back."""
     itself = F.array("item_id")
     reached = F.coalesce(F.when(~F.col("abandoned"), F.concat(itself, "neighbour_ids")), itself)
     place = F.col("place")
@@ -121,7 +132,7 @@ def _reached_items(sources: DataFrame, boolean_data: bool) -> DataFrame:
     contribution = similarity if boolean_data else similarity * F.col("total")
     return (
         sources.select("*", F.posexplode(reached).alias("place", "reached_id"))
-        .where((place > 0) | F.col("kept"))
+        .where((place > 0) | F.col("held_back"))
         .select(
             "user_id",
             F.col("item_id").alias("source_item_id"),

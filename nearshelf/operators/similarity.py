@@ -6,29 +6,19 @@ item's norm, while a user adds each *distinct* product of two items' scores to t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearshelf.functions.numeric import (
-    ROUNDING_SLACK,
-    array_sum,
-    distinct_products,
-    round9,
-    share_count,
-    share_of,
-)
+from nearshelf.functions.numeric import ROUNDING_SLACK, round9
 from nearshelf.operators.filters import active_ratings, without_rare_items
-from nearshelf.operators.joins import broadcast_if_small, lookup, lookup_both, spread
-from nearshelf.operators.pairs import after, meet_here, pack_tiles, partner_lists, to_pairs
+from nearshelf.operators.joins import broadcast_if_small, lookup, lookup_both
 from nearshelf.operators.ranking import from_nested, to_nested, top_k_per_key
+from nearshelf.operators.stripes import salt_count, striped_dots
 from nearshelf.params import DEFAULT_PARAMS, ModelParams
 from nearshelf.sources.scratch import materialize, materialize_table
 
-# An item with more rows than this has its products summed by several tasks.
-ROWS_PER_SALT = 5_000
-
 
 def item_norms(ratings: DataFrame, by: Sequence[str] = (), **extra: Column) -> DataFrame:
     """Per item, ``row_count``, ``norm_sq`` (the sum of its squared scores) and ``extra`` sums."""
@@ -40,63 +30,6 @@ def item_norms(ratings: DataFrame, by: Sequence[str] = (), **extra: Column) -> D
     )
 
 
-def score_summary(score: Column) -> dict[str, Column]:
-    """Aggregates of a user's distinct scores for an item, ignoring nulls.
-
-    They are the ``total`` and, only if there are several, the ``scores`` themselves.
-    """
-    return {"total": F.sum(score), "scores": F.when(F.count(score) > 1, F.collect_list(score))}
-
-
-def product_sum(a: Column, b: Column) -> Column:
-    """The sum of the distinct products of the scores of two structs with a ``score_summary``.
-
-    Non-zero products can only coincide if both have several scores. Spark does not compile this
-    expression, so callers use it only where ``a`` has several, and multiply totals elsewhere.
-    """
-    return F.when(a["scores"].isNull() | b["scores"].isNull(), a["total"] * b["total"]).otherwise(
-        array_sum(distinct_products(a["scores"], b["scores"]))
-    )
-
-
-def _product_count(a: Column, b: Column) -> Column:
-    scores = (F.coalesce(side["scores"], F.array(side["total"])) for side in (a, b))
-    return F.size(distinct_products(*scores))
-
-
-def cooccurrence_pairs(ratings: DataFrame) -> DataFrame:
-    """Per user and two of their items, ``item_a < item_b``, the distinct products of the scores.
-
-    ``product_count`` is their number and ``product_sum`` their sum.
-    """
-    a, b, place = F.col("a"), F.col("b"), F.col("place")
-    summary = score_summary(F.col("score"))
-    lists = partner_lists(pack_tiles(ratings, ["user_id"], ["item_id"], "usable_rows", summary))
-    spelled_out = {
-        "counts": F.transform("partners", lambda other: _product_count(a, other)),
-        "sums": F.transform("partners", lambda other: product_sum(a, other)),
-    }
-    rescored = a["scores"].isNotNull()
-    pairs = to_pairs(lists.withColumns({n: F.when(rescored, c) for n, c in spelled_out.items()}))
-    partner_scores = F.when((a["total"] != 0) & b["scores"].isNotNull(), F.size(b["scores"]))
-    return pairs.select(
-        "user_id",
-        a["item_id"].alias("item_a"),
-        b["item_id"].alias("item_b"),
-        F.coalesce(F.col("counts")[place], partner_scores, F.lit(1)).alias("product_count"),
-        F.coalesce(F.col("sums")[place], a["total"] * b["total"]).alias("product_sum"),
-    )
-
-
-def item_dot_products(pairs: DataFrame) -> DataFrame:
-    """Sum ``cooccurrence_pairs`` over users: ``shared_users``, ``product_count`` and ``dot``."""
-    return pairs.groupBy("item_a", "item_b").agg(
-        F.count("*").alias("shared_users"),
-        F.sum("product_count").alias("product_count"),
-        F.sum("product_sum").alias("dot"),
-    )
-
-
 def cosine_similarity(dots: DataFrame, norms: DataFrame) -> DataFrame:
     """Add ``cosine`` to item pairs with a ``dot``. Pairs with a zero norm have none and go."""
     norms = norms.where(F.col("norm_sq") > 0).select("item_id", "norm_sq")
@@ -109,33 +42,33 @@ def threshold_pairs(pairs: DataFrame, min_cosine: float) -> DataFrame:
 
 
 def similar_pairs(
-    ratings: DataFrame, min_cosine: float, by: Sequence[str] = (), min_norm: float = 0.0
+    ratings: DataFrame,
+    min_cosine: float,
+    by: Sequence[str] = (),
+    item_filter: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The pairs ``item_a < item_b`` that reach ``min_cosine``, with ``dot`` and ``cosine``.
 
-    This gives the result of the single steps above without ever shuffling a row per pair.
-    Each user sends one packed *stripe* of partners to the item of smaller norm in every pair,
-    where the products are summed. A dot below ``min_cosine`` times that smaller norm cannot
-    pass, which ends nearly all pairs on the spot. Popular items, which receive few stripes to
-    begin with, are salted, and their partial sums are added up afterwards.
+    This equals thresholding the cosines of all ``item_dot_products``, but drops nearly every
+    pair in the task that sums it: a dot below ``min_cosine`` times the smaller squared norm
+    cannot pass, whatever the larger one is.
 
-    ``ratings`` is read twice and should be a stored table. Items whose squared norm is zero or
-    below ``min_norm`` are left out.
+    ``ratings`` is read twice and should be a stored table. ``item_filter`` narrows the
+    ``item_norms`` to the items that take part, which is cheaper than filtering their ratings.
     """
     if min_cosine > 0:
         # A zero score adds nothing to a norm or a dot, and a dot of zero misses the threshold.
         ratings = ratings.where(F.col("score") != 0)
-    norms = item_norms(ratings, by, products=F.col("usable_rows") / 2)
-    norms = materialize(norms.where((F.col("norm_sq") > 0) & (F.col("norm_sq") >= min_norm)))
-    products, any_salted = norms.agg(F.sum("products"), F.max("row_count") > ROWS_PER_SALT).first()
+    norms = item_norms(ratings, by, products=F.col("usable_rows") / 2).where(F.col("norm_sq") > 0)
+    norms = materialize(item_filter(norms) if item_filter else norms)
+    products, any_salted = norms.agg(F.sum("products"), salt_count(F.max("row_count")) > 1).first()
     norms = broadcast_if_small(norms.drop("products"))
 
-    stripes = _stripes(lookup(ratings, norms, ["item_id", *by]), by)
-    dots = _sum_stripes(spread(stripes, "item_id", "salt", *by, grows_to=products or 0), by)
-    if min_cosine > 0:
+    ends = ["item_id", "partner_id"]
+    dots = striped_dots(lookup(ratings, norms, ["item_id", *by]), products or 0, by)
+    if min_cosine > ROUNDING_SLACK:
         may_pass = F.col("dot") >= (min_cosine - ROUNDING_SLACK) * F.col("norm_sq")
         dots = dots.where(may_pass | (F.col("salt") > 0))
-    ends = ["item_id", "partner_id"]
     if any_salted:
         dots = dots.groupBy(*ends, "norm_sq", *by).agg(F.sum("dot").alias("dot"))
 
@@ -150,57 +83,6 @@ def similar_pairs(
     return threshold_pairs(pairs, min_cosine)
 
 
-def _stripes(ratings: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per user and item, the user's items of greater norm as parallel arrays.
-
-    The user's share of a pair's dot is ``factor`` times the entry of ``partner_values``, which
-    is null if the two meet in another tile. Most stripes are plain slices of their tile; only
-    those of an item with several scores or of a split user are worked out entry by entry.
-    ``salt`` is 0 for an item that one task sums alone and counts from 1 for the others.
-    """
-
-    def worked_out(a: Column, place: Column) -> Column:
-        later = after("members", place)
-        shares = F.transform(later, lambda b: F.when(meet_here(a, b), product_sum(a, b)))
-        return F.when(a["scores"].isNotNull() | a["side"].isNotNull(), shares)
-
-    member, summary = ["item_id", "row_count", "norm_sq"], score_summary(F.col("score"))
-    tiles = pack_tiles(ratings, ["user_id", *by], member, "usable_rows", summary, ["norm_sq"])
-    columns = {
-        "ids": F.col("members.item_id"),
-        "totals": F.col("members.total"),
-        "shares": F.transform("members", worked_out),
-    }
-    place = F.col("place")
-    shares, salts = F.col("shares")[place], share_count("a.row_count", ROWS_PER_SALT)
-    return (
-        tiles.withColumns(columns)
-        .select("*", F.posexplode("members").alias("place", "a"))
-        .where(place < F.size("ids") - 1)
-        .select(
-            *by,
-            "a.item_id",
-            "a.norm_sq",
-            F.when(salts > 1, share_of(salts, "user_id") + 1).otherwise(0).alias("salt"),
-            F.when(shares.isNull(), F.col("a.total")).otherwise(1.0).alias("factor"),
-            after("ids", place).alias("partner_ids"),
-            F.coalesce(shares, after("totals", place)).alias("partner_values"),
-        )
-    )
-
-
-def _sum_stripes(stripes: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per item, ``salt`` and ``partner_id``, their ``dot`` and the item's ``norm_sq``."""
-    partner = F.col("partner_ids")[F.col("place")].alias("partner_id")
-    product = F.col("factor") * F.col("value")
-    return (
-        stripes.select("*", F.posexplode_outer("partner_values").alias("place", "value"))
-        .where(F.col("value").isNotNull())
-        .groupBy("item_id", "salt", partner, *by)
-        .agg(F.sum(product).alias("dot"), F.max("norm_sq").alias("norm_sq"))
-    )
-
-
 def _cosine(norm_sq_a: str, norm_sq_b: str) -> Column:
     return F.try_divide("dot", F.sqrt(F.col(norm_sq_a) * F.col(norm_sq_b))).alias("cosine")
 
@@ -242,13 +124,24 @@ def unpack_neighbours(item_lists: DataFrame) -> DataFrame:
     return from_nested(item_lists, "item_id", "similar_item_id", "similarity")
 
 
+def ratings_and_pairs(
+    interactions: DataFrame, params: ModelParams = DEFAULT_PARAMS, by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The stored ``active_ratings``, and the ``similar_pairs`` of the items with enough rows."""
+
+    def established(norms: DataFrame) -> DataFrame:
+        return without_rare_items(norms, interactions, params.min_item_rows, by)
+
+    ratings = materialize_table(active_ratings(interactions, params, by))
+    return ratings, similar_pairs(ratings, params.min_cosine, by, established)
+
+
 def item_cosines(
     interactions: DataFrame, params: ModelParams = DEFAULT_PARAMS, by: Sequence[str] = ()
 ) -> DataFrame:
     """``similar_pairs`` of the eligible rows of ``interactions``."""
-    ratings = materialize_table(active_ratings(interactions, params, by))
-    eligible = without_rare_items(ratings, interactions, params.min_item_rows, by)
-    return similar_pairs(eligible, params.min_cosine, by)
+    _, pairs = ratings_and_pairs(interactions, params, by)
+    return pairs
 
 
 def item_similarities(

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from nearshelf.functions.numeric import round9
 from nearshelf.functions.text import clean_label
 from nearshelf.functions.time import age_in
+from nearshelf.operators.cooccurrence import like_counts, liked_together
 from nearshelf.operators.filters import as_interactions, best_scores, positive_interactions
 from nearshelf.operators.joins import lookup, lookup_both, spread
-from nearshelf.operators.pairs import pack_tiles, partner_lists, to_pairs
 from nearshelf.operators.preferences import latest_scores
 from nearshelf.operators.ranking import top_k_per_key
 from nearshelf.operators.recommend import best_items
@@ -82,30 +82,16 @@ def centred_cosines(ratings: DataFrame, params: ModelParams = DEFAULT_PARAMS) ->
         .withColumn("score", rating - F.avg(rating).over(Window.partitionBy("user_id")))
         .withColumn("copies", F.lit(1))
     )
-    pairs = similar_pairs(materialize(centred), params.min_cosine, min_norm=_MIN_CENTRED_NORM)
+    pairs = similar_pairs(
+        materialize(centred),
+        params.min_cosine,
+        item_filter=lambda norms: norms.where(F.col("norm_sq") >= _MIN_CENTRED_NORM),
+    )
     return top_cosines(pairs, params.max_neighbours).select(
         "item_id", "rank", "similar_item_id", "cosine"
     )
 
 
-def like_counts(ratings: DataFrame) -> DataFrame:
-    """Per item, ``fans``: the number of users with a positive rating of it."""
-    likes = ratings.where(F.col("score") > 0)
-    return likes.groupBy("item_id").agg(F.count_distinct("user_id").alias("fans"))
-
-
-def shared_like_counts(ratings: DataFrame, among: DataFrame | None = None) -> DataFrame:
-    """Per pair ``item_a < item_b``, ``shared_users``: the number of users who like both.
-
-    ``among`` is a table of the only pairs to count.
-    """
-    tiles = pack_tiles(ratings.where(F.col("score") > 0), ["user_id"], ["item_id"], "usable_rows")
-    pairs = to_pairs(partner_lists(tiles)).select("a.item_id", "b.item_id").toDF("item_a", "item_b")
-    if among is not None:
-        pairs = lookup(pairs, among, pairs.columns, "semi")
-    return pairs.groupBy(*pairs.columns).agg(F.count("*").alias("shared_users"))
-
-
 def association_measures(ratings: DataFrame, min_shared_users: int) -> DataFrame:
     """Confidence, lift and Jaccard overlap of the pairs liked together more than by chance."""
 
@@ -115,7 +101,12 @@ def association_measures(ratings: DataFrame, min_shared_users: int) -> DataFrame
     users = F.lit(ratings.select("user_id").distinct().count())
     shared, fans_a, fans_b = F.col("shared_users"), F.col("fans_a"), F.col("fans_b")
     observed, expected = exact_product(shared, users), exact_product(fans_a, fans_b)
-    frequent = shared_like_counts(ratings).where(shared >= min_shared_users)
+    frequent = (
+        liked_together(ratings)
+        .groupBy("item_a", "item_b")
+        .agg(F.count("*").alias("shared_users"))
+        .where(shared >= min_shared_users)
+    )
     return (
         lookup_both(frequent, like_counts(ratings))
         .where(observed > expected)

@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from nearshelf.functions.numeric import round9
 from nearshelf.model import fit
-from nearshelf.operators import feeds, filters, index, profiles, ranking, recommend, similarity
+from nearshelf.operators import (
+    cooccurrence,
+    feeds,
+    filters,
+    index,
+    profiles,
+    ranking,
+    recommend,
+    similarity,
+)
 from nearshelf.params import DEFAULT_PARAMS
 from nearshelf.plans import definitions as sql
 from nearshelf.plans.shop import ESTABLISHED_ITEMS, feedback
@@ -96,8 +105,8 @@ ITEM_NORMS_SQL = f"""
 
 def item_dot_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The co-occurrence matrix: every item pair that an active user shares, with its dot."""
-    pairs = similarity.cooccurrence_pairs(filters.active_ratings(feedback(spark, data_dir)))
-    return similarity.item_dot_products(pairs).withColumn("dot", round9("dot"))
+    pairs = cooccurrence.cooccurrence_pairs(filters.active_ratings(feedback(spark, data_dir)))
+    return cooccurrence.item_dot_products(pairs).withColumn("dot", round9("dot"))
 
 
 ITEM_DOT_PRODUCTS_SQL = f"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -12,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from nearshelf.sources import files
 
+logger = logging.getLogger(__name__)
+
 # A growing table is compacted once it consists of this many parts.
 MAX_PARTS = 20
 
@@ -29,9 +33,18 @@ class Snapshots:
     root: str
 
     def latest(self) -> int:
-        """The newest finished version, or 0 if there is none."""
-        names = files.list_names(self.spark, f"{self.root}/_versions")
-        return max((int(name) for name in names if name.isdigit()), default=0)
+        """The newest finished version, or 0 if there is none.
+
+        It is found by bisection, since a stream leaves too many versions to list in every batch.
+        """
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, f"{self.root}/_versions/{version}")
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
 
     def notes(self, version: int | None = None) -> dict[str, Any]:
         """The values that were saved with a version; by default the newest."""
@@ -53,6 +66,7 @@ class Snapshots:
         yield draft
         marker = {"version": draft.version, "notes": notes, "tables": draft.tables}
         files.create_json(self.spark, f"{self.root}/_versions/{draft.version}", marker)
+        logger.info("Finished version %d in %s", draft.version, self.root)
 
     def marker(self, version: int | None = None) -> dict[str, Any]:
         """The description of a finished version; by default the newest."""

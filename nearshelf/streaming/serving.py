@@ -39,7 +39,8 @@ class RequestAnswers(StreamJob):
     def store(self, batch: DataFrame) -> None:
         with self.snapshots.new_version() as draft:
             requests = draft.append("requests", batch)
-            draft.append("answers", answer_requests(requests, self.user_lists, self.count))
+            lists = _lists_for(requests, self.user_lists)
+            draft.append("answers", answer_requests(requests, lists, self.count))
 
     def read(self) -> DataFrame:
         return self.snapshots.read("answers")
@@ -70,8 +71,9 @@ class DailyHits(StreamJob):
             "hit_count": F.count_if(F.array_contains("listed", F.col("item_id"))),
         }
         with self.snapshots.new_version() as draft:
+            likes = draft.append("likes", batch)
             added = (
-                lookup(draft.append("likes", batch), self.listed, ["user_id"], "left")
+                lookup(likes, _lists_for(likes, self.listed), ["user_id"], "left")
                 .groupBy("event_date")
                 .agg(*(count.alias(name) for name, count in counts.items()))
             )
@@ -81,3 +83,8 @@ class DailyHits(StreamJob):
     def read(self) -> DataFrame:
         days = self.snapshots.read("days")
         return days.withColumn("hit_rate", F.try_divide("hit_count", "served_likes"))
+
+
+def _lists_for(batch: DataFrame, user_lists: DataFrame) -> DataFrame:
+    """The lists of a stored batch's users, so that a small batch never shuffles the whole model."""
+    return user_lists.join(batch.select("user_id").distinct(), "user_id", "semi")

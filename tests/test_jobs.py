@@ -149,6 +149,15 @@ def test_erasure_leaves_no_trace_and_a_rerun_changes_nothing(spark, tmp_path, st
     assert file_states(tmp_path) == before
 
 
+def test_an_erasure_refits_with_the_stored_parameters(spark, tmp_path):
+    params = ModelParams(max_neighbours=1, boolean_data=True, min_cosine=0.1)
+    ErasableStore(spark, str(tmp_path)).create(frame(spark, ROWS), params)
+    reopened = ErasableStore(spark, str(tmp_path))
+    reopened.erase(frame(spark, [(2,)], "user_id bigint"))
+    expected = brute_force.neighbours([row for row in ROWS if row[0] != 2], params)
+    assert_same_rows(reopened.read("neighbours"), expected)
+
+
 def test_a_backfill_redoes_only_unfinished_or_named_months(spark, tmp_path):
     march, april, folder = date(2026, 3, 1), date(2026, 4, 1), str(tmp_path)
     timed = [(*row, APRIL - TICK) for row in ROWS[:12]] + [(*row, APRIL) for row in ROWS[12:]]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nearshelf import ModelParams, fit
-from nearshelf.operators import joins, pairs, profiles, recommend, serving, similarity
+from nearshelf.operators import joins, pairs, profiles, recommend, serving, stripes
 from nearshelf.operators.joins import lookup
 from nearshelf.operators.ranking import top_k_per_key
 from tests.support import brute_force
@@ -29,7 +29,7 @@ def final_plan(result, capsys):
 )
 def test_a_fit_is_unchanged_when_everything_counts_as_hot(spark, odd_dir, monkeypatch, params):
     monkeypatch.setattr(pairs, "BLOCK_SIZE", 6)
-    monkeypatch.setattr(similarity, "ROWS_PER_SALT", 8)
+    monkeypatch.setattr(stripes, "ROWS_PER_SALT", 8)
     monkeypatch.setattr(profiles, "ROWS_PER_LANE", 7)
     monkeypatch.setattr(recommend, "MAX_ROWS_SCORED_TOGETHER", 10)
     rows = table_rows(odd_dir, "interactions", "user_id", "item_id", "score")

@@ -4,15 +4,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from nearshelf import ModelParams, load_model
+from nearshelf import ModelParams, fit, load_model
 from nearshelf.cli import main
 from nearshelf.functions.text import format_weight
 from nearshelf.jobs.publish import ServedLists
 from nearshelf.jobs.text import load_text, read_listings
+from nearshelf.sources.tables import SCHEMAS
 from nearshelf.sources.text import BadLineError, check_files, parse_lines, read_lines, write_lines
 from tests.support import brute_force
 from tests.support.frames import as_tuples, assert_same_rows, frame
-from tests.support.odd_tables import HIGHEST_ID, LOWEST_ID, ODD_LINES
+from tests.support.odd_tables import APRIL, HIGHEST_ID, LOWEST_ID, ODD_LINES, START
 
 ROWS = [(1, 10, 1.0), (1, 20, 2.0), (2, 10, 2.0), (2, 30, 2.0), (3, 20, 1.0), (3, 30, 1.0)]
 
@@ -167,3 +168,13 @@ def test_a_fit_reads_the_collapsed_log(spark, odd_dir, tmp_path):
     main(["fit", "--input", table, "--output", model, "--columns", *columns])
     expected = brute_force.neighbours(as_tuples(spark.read.parquet(table).select(*columns)))
     assert_same_rows(load_model(spark, model).neighbours, expected)
+
+
+def test_rescoring_serves_only_recent_users_from_the_saved_neighbours(spark, tmp_path):
+    log, model, output = (str(tmp_path / name) for name in ("log", "model", "out"))
+    fit(frame(spark, ROWS)).save(model)
+    rows = [(*row, START, START) for row in [*ROWS, (4, 99, 1.0)]] + [(4, 10, 2.0, START, APRIL)]
+    frame(spark, rows, SCHEMAS["interactions"]).write.parquet(log)
+    main(["rescore", "--input", log, "--model", model, "--since", "2026-04-01", "--output", output])
+    lists = spark.read.parquet(f"{output}/recommendations")
+    assert_same_rows(lists, [(4, 1, 30, 2.0), (4, 2, 20, 1.0)])
