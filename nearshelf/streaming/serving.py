@@ -15,11 +15,11 @@ from nearshelf.functions.time import utc_date
 from nearshelf.operators.filters import positive_interactions
 from nearshelf.operators.joins import lookup
 from nearshelf.operators.serving import answer_requests
-from nearshelf.streaming.job import StreamJob
+from nearshelf.streaming.job import StreamJob, first_sightings
 
 
 class RequestAnswers(StreamJob):
-    """Append one answer per distinct ``request_id``, taken from a model's ``user_lists``.
+    """Append one answer per request, however often it is sent, from a model's ``user_lists``.
 
     Requests are stored before the join, which then runs as an ordinary batch query: within a
     stateful stream, adaptive execution is off and could not split a hot user.
@@ -34,7 +34,7 @@ class RequestAnswers(StreamJob):
         self.user_lists, self.count = user_lists, count
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("request_id", "user_id", "basket").dropDuplicates(["request_id"])
+        return first_sightings(stream.select("request_id", "user_id", "basket"))
 
     def store(self, batch: DataFrame) -> None:
         with self.snapshots.new_version() as draft:
@@ -62,7 +62,7 @@ class DailyHits(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         likes = positive_interactions(stream).where(F.col("occurred_at") >= self.since)
         day = utc_date("occurred_at").alias("event_date")
-        return likes.select(day, "user_id", "item_id").dropDuplicates()
+        return first_sightings(likes.select(day, "user_id", "item_id"))
 
     def store(self, batch: DataFrame) -> None:
         counts = {

@@ -124,6 +124,17 @@ def test_a_repeated_request_is_answered_once(spark, run, folder, user_lists):
     )
 
 
+def test_copies_within_and_across_back_to_back_batches_are_answered_once(
+    spark, tmp_path, folder, user_lists
+):
+    inbox, job = str(tmp_path / "inbox"), RequestAnswers(spark, folder, user_lists, count=1)
+    requests = timed([(1, 1, [None, 30])] * 40 + [(2, None, None)] * 3)
+    frame(spark, requests, SCHEMAS["rec_requests"]).repartition(4).write.parquet(inbox)
+    job.watch(inbox, files_per_batch=2).awaitTermination()
+    assert job.snapshots.latest() == 2
+    assert_same_rows(job.read(), [(1, 1, [10]), (2, None, [])])
+
+
 def test_a_like_counts_once_per_day(spark, run, folder, user_lists):
     first = timed([(1, 10, 1.0), (1, 99, 1.0), (2, 10, 1.0)]) + [(1, 20, 1.0, START, APRIL)]
     second = timed([(1, 10, 5.0)]) + [(2, 10, 1.0, APRIL + DAY, APRIL + DAY)]
