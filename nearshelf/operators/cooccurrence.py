@@ -16,7 +16,7 @@ def cooccurrence_pairs(ratings: DataFrame) -> DataFrame:
     """
     a, b, place = F.col("a"), F.col("b"), F.col("place")
     summary = score_summary(F.col("score"))
-    lists = partner_lists(pack_tiles(ratings, ["user_id"], ["item_id"], "usable_rows", summary))
+    lists = partner_lists(pack_tiles(ratings, ["user_id"], ["item_id"], "user_size", summary))
     spelled_out = {
         "counts": F.transform("partners", lambda other: _product_count(a, other)),
         "sums": F.transform("partners", lambda other: product_sum(a, other)),
@@ -44,7 +44,7 @@ def item_dot_products(pairs: DataFrame) -> DataFrame:
 
 def liked_together(ratings: DataFrame) -> DataFrame:
     """One row per ``user_id`` and two items, ``item_a < item_b``, that the user likes."""
-    tiles = pack_tiles(ratings.where(F.col("score") > 0), ["user_id"], ["item_id"], "usable_rows")
+    tiles = pack_tiles(ratings.where(F.col("score") > 0), ["user_id"], ["item_id"], "user_size")
     pairs = to_pairs(partner_lists(tiles)).select("user_id", "a.item_id", "b.item_id")
     return pairs.toDF("user_id", "item_a", "item_b")
 

@@ -87,9 +87,7 @@ def best_scores(rows: DataFrame) -> DataFrame:
     return rows.groupBy("user_id", "item_id").agg(F.max("score").alias("score"))
 
 
-def user_activity(
-    interactions: DataFrame, params: ModelParams = DEFAULT_PARAMS, by: Sequence[str] = ()
-) -> DataFrame:
+def user_activity(interactions: DataFrame, params: ModelParams = DEFAULT_PARAMS) -> DataFrame:
     """Per user, ``usable_rows``, ``positive_rows`` and the ``status`` that the latter imply."""
     positive_rows = F.col("positive_rows")
     status = (
@@ -99,7 +97,7 @@ def user_activity(
     )
     return (
         usable_interactions(interactions)
-        .groupBy(*by, "user_id")
+        .groupBy("user_id")
         .agg(
             F.count("*").alias("usable_rows"),
             F.count_if(F.col("score") > 0).alias("positive_rows"),
@@ -108,12 +106,10 @@ def user_activity(
     )
 
 
-def active_users(
-    interactions: DataFrame, params: ModelParams = DEFAULT_PARAMS, by: Sequence[str] = ()
-) -> DataFrame:
-    """The users who are neither too new nor too active, with their ``usable_rows``."""
-    activity = user_activity(interactions, params, by)
-    return activity.where(F.col("status") == ACTIVE).select(*by, "user_id", "usable_rows")
+def active_users(interactions: DataFrame, params: ModelParams = DEFAULT_PARAMS) -> DataFrame:
+    """The users who are neither too new nor too active."""
+    activity = user_activity(interactions, params)
+    return activity.where(F.col("status") == ACTIVE).select("user_id")
 
 
 def popular_items(interactions: DataFrame, min_rows: int, by: Sequence[str] = ()) -> DataFrame:
@@ -153,15 +149,22 @@ def active_ratings(
     """The usable rows of active users in the compact form that the model's steps share.
 
     These *ratings* have one row per distinct ``user_id``, ``item_id`` and ``score``.
-    ``copies`` says how often the row occurred, and ``usable_rows`` is the size of its user,
-    by which later steps split large users.
+    ``copies`` says how often the row occurred, and ``user_size`` how many ratings its user has,
+    by which later steps split large users. Copies are merged before anything is shuffled, and
+    users are counted from that same shuffle, so the log is read once.
     """
-    rows = usable_interactions(interactions).withColumn("score", F.col("score").cast("double"))
-    return (
-        lookup(rows, active_users(interactions, params, by), ["user_id", *by])
-        .groupBy("user_id", "item_id", "score", "usable_rows", *by)
+    user, score = ["user_id", *by], F.col("score")
+    ratings = (
+        usable_interactions(interactions)
+        .groupBy(*user, "item_id", score.cast("double").alias("score"))
         .agg(F.count("*").alias("copies"))
     )
+    positive_rows = F.sum(F.when(score > 0, F.col("copies")))
+    is_active = positive_rows.between(params.min_user_prefs, params.max_user_prefs)
+    users = ratings.groupBy(*user).agg(
+        F.count("*").alias("user_size"), is_active.alias("is_active")
+    )
+    return lookup(ratings, users.where("is_active").drop("is_active"), user)
 
 
 def active_likes(interactions: DataFrame, params: ModelParams = DEFAULT_PARAMS) -> DataFrame:

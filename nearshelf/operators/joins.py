@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +31,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     ``how`` is 'inner', 'left', 'semi' or 'anti'.
     """
     renamed = {key: f"_{key}" for key in keys}
-    table = table.dropna(subset=list(keys)).withColumnsRenamed(renamed)
+    has_key = reduce(operator.and_, (F.col(key).isNotNull() for key in keys))
+    table = table.where(has_key).withColumnsRenamed(renamed)
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table, condition, how).drop(*renamed.values())
 

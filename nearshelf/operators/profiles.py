@@ -58,7 +58,7 @@ def profile_items(ratings: DataFrame, profile_size: int) -> DataFrame:
     No limit bounds a user's zero and negative rows, so a large user is split by item into
     lanes. Every lane gets a copy of the bounded positive rows and can place its own items.
     """
-    lanes = share_count("usable_rows", ROWS_PER_LANE)
+    lanes = share_count("user_size", ROWS_PER_LANE)
     own_lane = share_of(lanes, "item_id")
     visited = F.when(F.col("score") > 0, F.sequence(F.lit(0), lanes - 1)).otherwise(
         F.array(own_lane)

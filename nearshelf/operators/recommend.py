@@ -114,7 +114,7 @@ def _reached_by_user_size(
     def by_user(rows: DataFrame) -> DataFrame:
         return spread(rows, "user_id", grows_to=row_count * params.max_neighbours)
 
-    is_large = F.col("usable_rows") > MAX_ROWS_SCORED_TOGETHER
+    is_large = F.col("user_size") > MAX_ROWS_SCORED_TOGETHER
     row_count, any_large = ratings.agg(F.count("*"), F.bool_or(is_large)).first()
     # If the lists are broadcast the rows stay in place, and Spark drops the second shuffle.
     parts = [by_user(sources_of(by_user(ratings.where(~is_large))))]

@@ -49,8 +49,8 @@ def session_neighbours(
     )
     kept = (
         visits.groupBy("user_id")
-        .agg(F.count("*").alias("usable_rows"))
-        .where(F.col("usable_rows").between(params.min_user_prefs, params.max_user_prefs))
+        .agg(F.count("*").alias("user_size"))
+        .where(F.col("user_size").between(params.min_user_prefs, params.max_user_prefs))
     )
     once = {"score": F.lit(1.0), "copies": F.lit(1)}
     ratings = lookup(visits, kept, ["user_id"]).withColumns(once)

@@ -59,7 +59,7 @@ def similar_pairs(
     if min_cosine > 0:
         # A zero score adds nothing to a norm or a dot, and a dot of zero misses the threshold.
         ratings = ratings.where(F.col("score") != 0)
-    norms = item_norms(ratings, by, products=F.col("usable_rows") / 2).where(F.col("norm_sq") > 0)
+    norms = item_norms(ratings, by, products=F.col("user_size") / 2).where(F.col("norm_sq") > 0)
     norms = materialize(item_filter(norms) if item_filter else norms)
     products, any_salted = norms.agg(F.sum("products"), salt_count(F.max("row_count")) > 1).first()
     norms = broadcast_if_small(norms.drop("products"))

@@ -56,7 +56,7 @@ def _stripes(ratings: DataFrame, by: Sequence[str]) -> DataFrame:
         return F.when(a["scores"].isNotNull() | a["side"].isNotNull(), shares)
 
     member, summary = ["item_id", "row_count", "norm_sq"], score_summary(F.col("score"))
-    tiles = pack_tiles(ratings, ["user_id", *by], member, "usable_rows", summary, ["norm_sq"])
+    tiles = pack_tiles(ratings, ["user_id", *by], member, "user_size", summary, ["norm_sq"])
     columns = {
         "ids": F.col("members.item_id"),
         "totals": F.col("members.total"),

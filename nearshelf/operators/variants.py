@@ -77,7 +77,7 @@ def centred_cosines(ratings: DataFrame, params: ModelParams = DEFAULT_PARAMS) ->
     centred = (
         ratings.where(F.col("score") > 0)
         .repartition("user_id")
-        .groupBy("user_id", "usable_rows", "item_id")
+        .groupBy("user_id", "user_size", "item_id")
         .agg((F.sum(F.col("score") * F.col("copies")) / F.sum("copies")).alias("rating"))
         .withColumn("score", rating - F.avg(rating).over(Window.partitionBy("user_id")))
         .withColumn("copies", F.lit(1))

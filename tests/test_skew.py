@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from nearshelf import ModelParams, fit
 from nearshelf.operators import joins, pairs, profiles, recommend, serving, stripes
+from nearshelf.operators.filters import active_ratings
 from nearshelf.operators.joins import lookup
 from nearshelf.operators.ranking import top_k_per_key
+from nearshelf.sources.tables import read_table
 from tests.support import brute_force
 from tests.support.frames import as_tuples, assert_same_rows, frame, table_rows
 
@@ -46,6 +48,11 @@ def test_a_fit_is_unchanged_without_broadcasts(spark, odd_dir, set_conf, capsys)
     assert_same_rows(lists, brute_force.recommendations(rows))
 
 
+def test_ratings_take_one_scan_of_the_log(spark, odd_dir, capsys):
+    plan = final_plan(active_ratings(read_table(spark, odd_dir, "interactions")), capsys)
+    assert plan.count("FileScan") == 1
+
+
 def test_scoring_with_small_lists_takes_one_shuffle(spark, odd_dir, capsys):
     rows = table_rows(odd_dir, "interactions", "user_id", "item_id", "score")
     plan = final_plan(fit(frame(spark, rows)).recommendations, capsys)
