@@ -1,5 +1,9 @@
 """Item-to-item collaborative filtering on Spark DataFrames."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from nearshelf.model import Model, SavedModel, fit, load_model
 from nearshelf.operators.filters import as_interactions
 from nearshelf.operators.similarity import item_similarities
@@ -14,3 +18,6 @@ __all__ = [
     "item_similarities",
     "load_model",
 ]
+
+# The few functions that run inside tasks travel with them, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

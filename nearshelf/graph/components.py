@@ -12,9 +12,17 @@ from pyspark.sql import functions as F
 from nearshelf.operators.joins import lookup, lookup_both
 from nearshelf.sources.scratch import materialize, materialize_table
 
+# One task follows this many links in memory at a time.
+LINKS_AT_ONCE = 500_000
+
 
 def connected_groups(pairs: DataFrame) -> DataFrame:
-    """Per linked item, ``group_id`` (the smallest id it is connected to) and ``group_size``.
+    """Per linked item, ``group_id`` (the smallest id it is connected to) and ``group_size``."""
+    return name_by_smallest(materialize(component_labels(pairs)), "group")
+
+
+def component_labels(pairs: DataFrame) -> DataFrame:
+    """Per ``item_id`` in the links (item_a, item_b), a ``label`` that all connected ids share.
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020). In each pass every item
     merges into the one with the lowest hash among those within its reach. The graph shrinks by
@@ -22,36 +30,53 @@ def connected_groups(pairs: DataFrame) -> DataFrame:
     """
     links = materialize(pairs.select(*(F.col(end).cast("bigint") for end in ("item_a", "item_b"))))
     merges: list[DataFrame] = []
-    while not merges or not links.isEmpty():
-        merges.append(materialize_table(_lowest_in_reach(links, seed=len(merges))))
+    while not merges or links.count() > LINKS_AT_ONCE:
+        draw = F.xxhash64(F.lit(len(merges)), "label")
+        lowest = _reach(links).groupBy("item_id").agg(F.min_by("label", draw).alias("label"))
+        merges.append(materialize_table(lowest))
         merged = lookup_both(links, merges[-1]).select(
             F.least("label_a", "label_b").alias("item_a"),
             F.greatest("label_a", "label_b").alias("item_b"),
         )
         links = materialize(merged.where(F.col("item_a") != F.col("item_b")).distinct())
-    return name_by_smallest(materialize(_follow_labels(merges)), "group")
+    return _follow_labels([*merges, materialize_table(_reach(links.coalesce(1)))])
 
 
-def _lowest_in_reach(links: DataFrame, seed: int) -> DataFrame:
-    """Per item, as ``label``, the one with the lowest hash that it reaches within a batch of links.
+def merge_sets(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each place's smallest connected place, given ``root`` so far and two rows of link ends."""
+    ends = root[ends]
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+    return root
+
+
+def _reach(links: DataFrame) -> DataFrame:
+    """Per item and run of links, as ``label``, the smallest item that it reaches within the run.
 
     That covers at least the item's partners, and whole chains where their links lie together.
     """
+    at_once = LINKS_AT_ONCE
+
+    def label(run: list[np.ndarray]) -> pa.RecordBatch:
+        items, places = np.unique(np.hstack(run), return_inverse=True)
+        root = merge_sets(np.arange(len(items)), places.reshape(2, -1))
+        return pa.record_batch({"item_id": items, "label": items[root]})
 
-    def roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def label_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run, size = [], 0
         for batch in batches:
-            items, places = np.unique([batch["item_a"], batch["item_b"]], return_inverse=True)
-            ends, root = places.reshape(2, -1), np.arange(len(items))
-            while (ends[0] != ends[1]).any():
-                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-                while (root != root[root]).any():
-                    root = root[root]
-                ends = root[ends]
-            yield pa.record_batch({"item_id": items, "label": items[root]})
-
-    reached = links.mapInArrow(roots, "item_id bigint, label bigint")
-    draw = F.xxhash64(F.lit(seed), "label")
-    return reached.groupBy("item_id").agg(F.min_by("label", draw).alias("label"))
+            run.append(np.array([batch["item_a"].to_numpy(), batch["item_b"].to_numpy()]))
+            size += batch.num_rows
+            if size >= at_once:
+                yield label(run)
+                run, size = [], 0
+        if size:
+            yield label(run)
+
+    return links.mapInArrow(label_runs, "item_id bigint, label bigint")
 
 
 def _follow_labels(steps: list[DataFrame]) -> DataFrame:

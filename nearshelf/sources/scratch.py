@@ -6,6 +6,7 @@ import atexit
 import shutil
 import tempfile
 import threading
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,17 +53,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def write_table(frame: DataFrame, folder: str) -> DataFrame:
+def write_table(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``frame`` as the Parquet table in ``folder`` and return it as stored."""
-    frame.write.mode("overwrite").parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    frame.write.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    return stored.select(*frame.columns) if partition_by else stored
 
 
-def materialize_table(frame: DataFrame) -> DataFrame:
+def materialize_table(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``materialize``, but as a Parquet table, whose true size Spark knows.
 
     This suits large results, which are stored compactly and read by column. It also suits loops
     that join a result with itself: a checkpoint inherits the size estimate of its plan, which
     would be squared in every pass.
     """
-    return write_table(frame, scratch_folder(frame.sparkSession, "table"))
+    return write_table(frame, scratch_folder(frame.sparkSession, "table"), partition_by)
