@@ -2,40 +2,114 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearshelf.functions.numeric import array_sum, distinct_products
+from nearshelf.functions.numeric import array_sum, distinct_products, without_negative_zero
+from nearshelf.operators import pairs
+from nearshelf.operators.joins import broadcast_if_small, lookup, lookup_both, spread
 from nearshelf.operators.pairs import pack_tiles, partner_lists, to_pairs
+from nearshelf.sources.scratch import materialize
+
+# Two lists of up to so many distinct scores are multiplied within a row, and longer ones as rows.
+MAX_PACKED_SCORES = 64
+
 
+class ScoreListSplit(NamedTuple):
+    """Ratings by how their user's products are best made.
+
+    Attributes:
+        packed: those of the users whose scores for each item fit into a short list.
+        rescored: those of the other users, or None if there are none.
+        any_large: whether a user has more items than fit into one tile.
+    """
 
-def cooccurrence_pairs(ratings: DataFrame) -> DataFrame:
+    packed: DataFrame
+    rescored: DataFrame | None
+    any_large: bool
+
+
+def split_by_score_lists(ratings: DataFrame, by: Sequence[str] = ()) -> ScoreListSplit:
+    """Set aside the users who gave some item very many different scores. No limit bounds those."""
+    user, is_long = ["user_id", *by], F.col("longest") > MAX_PACKED_SCORES
+    shapes = (
+        ratings.where(F.col("user_size") > min(MAX_PACKED_SCORES, pairs.BLOCK_SIZE))
+        .groupBy(*user, "item_id")
+        .count()
+        .groupBy(*user)
+        .agg(F.max("count").alias("longest"), F.count("*").alias("items"))
+    )
+    any_long, any_large = shapes.agg(F.bool_or(is_long), F.max("items") > pairs.BLOCK_SIZE).first()
+    if not any_long:
+        return ScoreListSplit(ratings, None, bool(any_large))
+    users = broadcast_if_small(materialize(shapes.where(is_long).select(*user)))
+    packed, rescored = (lookup(ratings, users, user, how) for how in ("anti", "semi"))
+    return ScoreListSplit(packed, rescored, any_large)
+
+
+def product_rows(
+    ratings: DataFrame,
+    by: Sequence[str] = (),
+    carry: Sequence[str] = (),
+    first_by: Sequence[str] = (),
+) -> DataFrame:
+    """Per user and two ratings ``a`` and ``b`` of different items, the ``product`` of the scores.
+
+    Single ratings are dealt into tiles here, so even one pair of items spreads over many tasks.
+    The ratings keep the columns in ``carry``. ``a`` is the lesser by ``first_by``, then by item.
+    """
+    a, b, member = F.col("a"), F.col("b"), ["item_id", "score", *carry]
+    tiles = pack_tiles(ratings, ["user_id", *by], member, "user_size", first_by=first_by)
+    different = to_pairs(partner_lists(tiles)).where(a["item_id"] != b["item_id"])
+    return different.withColumn("product", without_negative_zero(a["score"] * b["score"]))
+
+
+def cooccurrence_pairs(ratings: DataFrame, listed: str | None = None) -> DataFrame:
     """Per user and two of their items, ``item_a < item_b``, the distinct products of the scores.
 
-    ``product_count`` is their number and ``product_sum`` their sum.
+    ``product_count`` is their number and ``product_sum`` their sum. If ``listed`` names a column
+    with an array of ids per item, only pairs in which one item lists the other leave their task.
+    ``ratings`` is read several times and should be a stored table.
     """
+    a, b, carry = F.col("a"), F.col("b"), [listed] if listed else []
+    wanted = F.lit(True)
+    if listed:
+        wanted = F.array_contains(a[listed], b["item_id"])
+        wanted |= F.array_contains(b[listed], a["item_id"])
+    keys = [F.col("user_id"), a["item_id"].alias("item_a"), b["item_id"].alias("item_b")]
+    packed, rescored, any_large = split_by_score_lists(ratings)
+    size, summary = "user_size" if any_large else None, score_summary(F.col("score"))
+    tiles = pack_tiles(packed, ["user_id"], ["item_id", *carry], size, summary)
+    found = _packed_products(tiles).where(wanted).select(*keys, "product_count", "product_sum")
+    if rescored is None:
+        return found
+    products = product_rows(rescored, carry=carry).where(wanted).select(*keys, "product").distinct()
+    per_pair = products.groupBy("user_id", "item_a", "item_b")
+    return found.union(per_pair.agg(F.count("*"), F.sum("product")))
+
+
+def _packed_products(tiles: DataFrame) -> DataFrame:
     a, b, place = F.col("a"), F.col("b"), F.col("place")
-    summary = score_summary(F.col("score"))
-    lists = partner_lists(pack_tiles(ratings, ["user_id"], ["item_id"], "user_size", summary))
     spelled_out = {
         "counts": F.transform("partners", lambda other: _product_count(a, other)),
         "sums": F.transform("partners", lambda other: product_sum(a, other)),
     }
-    rescored = a["scores"].isNotNull()
-    pairs = to_pairs(lists.withColumns({n: F.when(rescored, c) for n, c in spelled_out.items()}))
+    several = {name: F.when(a["scores"].isNotNull(), value) for name, value in spelled_out.items()}
     partner_scores = F.when((a["total"] != 0) & b["scores"].isNotNull(), F.size(b["scores"]))
-    return pairs.select(
-        "user_id",
-        a["item_id"].alias("item_a"),
-        b["item_id"].alias("item_b"),
-        F.coalesce(F.col("counts")[place], partner_scores, F.lit(1)).alias("product_count"),
-        F.coalesce(F.col("sums")[place], a["total"] * b["total"]).alias("product_sum"),
+    return to_pairs(partner_lists(tiles).withColumns(several)).withColumns(
+        {
+            "product_count": F.coalesce(F.col("counts")[place], partner_scores, F.lit(1)),
+            "product_sum": F.coalesce(F.col("sums")[place], a["total"] * b["total"]),
+        }
     )
 
 
-def item_dot_products(pairs: DataFrame) -> DataFrame:
+def item_dot_products(user_pairs: DataFrame) -> DataFrame:
     """Sum ``cooccurrence_pairs`` over users: ``shared_users``, ``product_count`` and ``dot``."""
-    return pairs.groupBy("item_a", "item_b").agg(
+    return user_pairs.groupBy("item_a", "item_b").agg(
         F.count("*").alias("shared_users"),
         F.sum("product_count").alias("product_count"),
         F.sum("product_sum").alias("dot"),
@@ -45,8 +119,32 @@ def item_dot_products(pairs: DataFrame) -> DataFrame:
 def liked_together(ratings: DataFrame) -> DataFrame:
     """One row per ``user_id`` and two items, ``item_a < item_b``, that the user likes."""
     tiles = pack_tiles(ratings.where(F.col("score") > 0), ["user_id"], ["item_id"], "user_size")
-    pairs = to_pairs(partner_lists(tiles)).select("user_id", "a.item_id", "b.item_id")
-    return pairs.toDF("user_id", "item_a", "item_b")
+    found = to_pairs(partner_lists(tiles)).select("user_id", "a.item_id", "b.item_id")
+    return found.toDF("user_id", "item_a", "item_b")
+
+
+def liked_both(ratings: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``liked_together`` for the stored distinct pairs ``wanted``. No other is made.
+
+    Each pair is listed at the item that is in fewer of them, which keeps every list short, and a
+    liked item's list is intersected with the user's likes, which their limit bounds.
+    """
+    ends = wanted.select(F.explode(F.array("item_a", "item_b")).alias("item_id"))
+    a, b, at_a = F.col("item_a"), F.col("item_b"), F.col("count_a") <= F.col("count_b")
+    lists = materialize(
+        lookup_both(wanted, ends.groupBy("item_id").count())
+        .groupBy(F.when(at_a, a).otherwise(b).alias("item_id"))
+        .agg(F.collect_list(F.when(at_a, b).otherwise(a)).alias("listed"))
+    )
+    likes = ratings.where(F.col("score") > 0).select("user_id", "item_id").distinct()
+    likes = lookup(likes, broadcast_if_small(lists, F.size("listed")), ["item_id"], "left")
+    pair = ("item_id", "other")
+    return (
+        spread(likes, "user_id")
+        .withColumn("own", F.collect_list("item_id").over(Window.partitionBy("user_id")))
+        .withColumn("other", F.explode(F.array_intersect("listed", "own")))
+        .select("user_id", F.least(*pair).alias("item_a"), F.greatest(*pair).alias("item_b"))
+    )
 
 
 def like_counts(ratings: DataFrame) -> DataFrame:

@@ -101,11 +101,14 @@ def link_evidence(ratings: DataFrame, neighbours: DataFrame) -> DataFrame:
     """
     pair, ends = ["item_a", "item_b"], ("item_id", "similar_item_id")
     links = neighbours.withColumns({"item_a": F.least(*ends), "item_b": F.greatest(*ends)})
-    linked = broadcast_if_small(materialize(links.select(*pair).distinct()))
+    # An item that others list takes part even if it has no list of its own.
+    listing = neighbours.select(*ends).union(neighbours.select("similar_item_id", F.lit(None)))
+    lists = listing.groupBy("item_id").agg(F.collect_list("similar_item_id").alias("listed"))
+    lists = broadcast_if_small(materialize(lists), F.size("listed"))
     amount = F.col("product_sum")
-    support = cooccurrence_pairs(ratings.where(F.col("score") != 0)).where(amount > 0)
     evidence = (
-        lookup(support, linked, pair, "semi")
+        cooccurrence_pairs(lookup(ratings.where(F.col("score") != 0), lists, ["item_id"]), "listed")
+        .where(amount > 0)
         .groupBy(*pair)
         .agg(F.count("*").alias("users"), (F.max(amount) / F.sum(amount)).alias("top_user_share"))
     )

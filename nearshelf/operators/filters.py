@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
 from nearshelf.functions.numeric import is_finite
-from nearshelf.operators.joins import lookup
+from nearshelf.operators.joins import lookup, spread
 from nearshelf.params import DEFAULT_PARAMS, ModelParams
 
 TOO_NEW, ACTIVE, TOO_ACTIVE = "too_new", "active", "too_active"
 
+# One task writes out at most so many copies of a row at a time.
+COPIES_PER_RUN = 10_000
+
+_MERGED = "merged_copies"
 _REQUIRED_TYPES = {
     "user_id": (IntegralType, "an integer"),
     "item_id": (IntegralType, "an integer"),
@@ -117,7 +121,7 @@ def popular_items(interactions: DataFrame, min_rows: int, by: Sequence[str] = ()
     return (
         usable_interactions(interactions)
         .groupBy(*by, "item_id")
-        .agg(F.count("*").alias("row_count"))
+        .agg(_row_count(interactions).alias("row_count"))
         .where(F.col("row_count") >= min_rows)
     )
 
@@ -139,8 +143,39 @@ def eligible_interactions(
     Both limits are decided once, on all usable rows and independently of each other.
     """
     users = active_users(interactions, params)
-    rows = lookup(usable_interactions(interactions), users, ["user_id"], "semi")
-    return without_rare_items(rows, interactions, params.min_item_rows)
+    merged = usable_interactions(interactions).groupBy(*interactions.columns)
+    rows = lookup(merged.agg(F.count("*").alias("_copies")), users, ["user_id"], "semi")
+    return _repeated(without_rare_items(rows, interactions, params.min_item_rows), "_copies")
+
+
+def _repeated(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says. Long runs are cut up and spread first."""
+    is_long = F.col(times) > COPIES_PER_RUN
+    starts = F.sequence(F.lit(0), F.col(times) - 1, F.lit(COPIES_PER_RUN))
+    runs = rows.where(is_long).withColumn("_start", F.explode(starts))
+    length = F.least(F.col(times) - F.col("_start"), F.lit(COPIES_PER_RUN))
+    runs = spread(runs, *runs.columns).withColumn(times, length).drop("_start")
+    once_per_copy = F.explode(F.sequence(F.lit(1), times))
+    return rows.where(~is_long).union(runs).withColumn(times, once_per_copy).drop(times)
+
+
+def merged_ratings(interactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per usable ``user_id``, ``item_id`` and ``score``, with its number of ``copies``.
+
+    Copies are merged before they are shuffled, so this comes ahead of any join. The result can
+    be fitted in the place of the rows that it stands for.
+    """
+    return (
+        usable_interactions(interactions)
+        .groupBy("user_id", *by, "item_id", F.col("score").cast("double").alias("score"))
+        .agg(_row_count(interactions).alias("copies", metadata={_MERGED: True}))
+    )
+
+
+def _row_count(rows: DataFrame) -> Column:
+    """Count rows, or the ``copies`` if that column was made by ``merged_ratings``."""
+    is_merged = "copies" in rows.columns and _MERGED in rows.schema["copies"].metadata
+    return F.sum("copies") if is_merged else F.count("*")
 
 
 def active_ratings(
@@ -154,11 +189,7 @@ def active_ratings(
     users are counted from that same shuffle, so the log is read once.
     """
     user, score = ["user_id", *by], F.col("score")
-    ratings = (
-        usable_interactions(interactions)
-        .groupBy(*user, "item_id", score.cast("double").alias("score"))
-        .agg(F.count("*").alias("copies"))
-    )
+    ratings = merged_ratings(interactions, by)
     positive_rows = F.sum(F.when(score > 0, F.col("copies")))
     is_active = positive_rows.between(params.min_user_prefs, params.max_user_prefs)
     users = ratings.groupBy(*user).agg(
@@ -170,4 +201,4 @@ def active_ratings(
 def active_likes(interactions: DataFrame, params: ModelParams = DEFAULT_PARAMS) -> DataFrame:
     """The ``liked_pairs`` of active users."""
     users = active_users(interactions, params)
-    return liked_pairs(lookup(interactions, users, ["user_id"], "semi"))
+    return lookup(liked_pairs(interactions), users, ["user_id"], "semi")

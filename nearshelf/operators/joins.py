@@ -6,6 +6,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,10 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 # What one number and what one row as such take up in a broadcast hash table.
 _VALUE_BYTES, _ROW_BYTES = 8, 64
 
+# Up to so many keys are looked for through a map of their hashes, with so many slots for each.
+MAX_MAPPED_KEYS = 16_000
+_SLOTS_PER_KEY = 64
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join ``rows``, whose keys may be skewed, with a ``table`` of few rows per key.
@@ -59,6 +64,23 @@ def broadcast_if_small(table: DataFrame, values_per_row: Column | None = None) -
     return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
 
 
+def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All ``rows`` whose key is a row of ``wanted``, and perhaps all those of a few other keys.
+
+    A few keys become a bounded map of hashes that filters the scan, so nothing is shuffled. More
+    are semi-joined, by broadcast if they measure small.
+    """
+    keys = wanted.columns
+    hashed = F.xxhash64(*(F.col(key).cast("bigint") for key in keys))
+    hashes = wanted.select(hashed).distinct().limit(MAX_MAPPED_KEYS + 1).toArrow()[0].to_numpy()
+    if len(hashes) > MAX_MAPPED_KEYS:
+        return lookup(rows, broadcast_if_small(wanted.distinct()), keys, "semi")
+    slots = np.zeros(_SLOTS_PER_KEY * len(hashes) + 1, np.uint8)
+    slots[hashes % len(slots)] = 1
+    slot = F.pmod(hashed, F.lit(len(slots))).cast("int")
+    return rows.where(F.substring(F.lit(slots.tobytes()), slot + 1, 1) == b"\x01")
+
+
 def spread(rows: DataFrame, *keys: Column | str, grows_to: float = 0) -> DataFrame:
     """Partition by ``keys`` ahead of a step that multiplies rows, to about ``grows_to`` in all.
 

@@ -1,9 +1,9 @@
 """Pairs of members that occur in the same group, such as the items of one user.
 
 A group of up to ``BLOCK_SIZE`` rows is paired in place. A larger one is hashed into blocks of
-about that size, and every two blocks meet in a *tile* of their own. The memory and the work of
-a tile are therefore bounded, the tiles of a large group run all over the cluster, and each
-pair is still found exactly once.
+about that size. Each block is packed into one row, and every two of these meet in a *tile* of their
+own. The memory and the work of a tile are therefore bounded, both the blocks and the tiles of a
+large group lie all over the cluster, and each pair is still found exactly once.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ def pack_tiles(
     rows: DataFrame,
     group: Sequence[str],
     member: Sequence[str],
-    size: str,
+    size: str | None,
     fields: Mapping[str, Column] | None = None,
     first_by: Sequence[str] = (),
 ) -> DataFrame:
@@ -32,29 +32,45 @@ def pack_tiles(
     Args:
         rows: one or more rows per group and member.
         group: the columns that identify a group.
-        member: the column that identifies a member, then others that are constant for it.
-        size: a column with the group's number of members, or an upper bound of it.
+        member: the columns that identify a member, then others that are constant for it.
+        size: a column with the group's number of members, or an upper bound of it; None if no
+            group is larger than a block.
         fields: aggregates of a member's rows, to be kept with the member.
         first_by: those of ``member`` or ``fields`` by which members sort ahead of their id.
     """
     fields = fields or {}
-    blocks = share_count(size, BLOCK_SIZE)
-    own, other = share_of(blocks, member[0]), F.col("other_block")
-    tiled = rows.withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1))).withColumns(
-        {
-            "tile": F.least(own, other).cast("bigint") * blocks + F.greatest(own, other),
-            "side": F.when(own != other, own < other),
-        }
+    no_side = F.lit(None).cast("boolean").alias("side")
+    entry = F.struct(*dict.fromkeys([*first_by, *member, *fields]), no_side)
+
+    def pack(part: DataFrame, *place: str) -> DataFrame:
+        part = spread(part, *place)
+        if fields:
+            members = part.groupBy(*place, *member).agg(*(c.alias(n) for n, c in fields.items()))
+        else:
+            members = part.select(*place, *member).distinct()
+        return members.groupBy(*place).agg(F.sort_array(F.collect_list(entry)).alias("members"))
+
+    if size is None:
+        return pack(rows, *group)
+    large = rows.where(F.col(size) > BLOCK_SIZE).withColumn("blocks", share_count(size, BLOCK_SIZE))
+    large = large.withColumn("block", share_of(F.col("blocks"), *member))
+    tiles = _pair_blocks(pack(large, *group, "blocks", "block"), group)
+    return pack(rows.where(F.col(size) <= BLOCK_SIZE), *group).unionByName(tiles)
+
+
+def _pair_blocks(blocks: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Send each packed block to its tiles, where its members are marked with their ``side``."""
+    own, other = F.col("block"), F.col("other")
+    tile = {"low": F.least(own, other), "high": F.greatest(own, other)}
+    side = F.when(own != other, own < other)
+    marked = F.transform("members", lambda member: member.withField("side", side))
+    copies = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return (
+        spread(copies.withColumns(tile), *group, *tile)
+        .groupBy(*group, *tile)
+        .agg(F.sort_array(F.flatten(F.collect_list(marked))).alias("members"))
+        .drop(*tile)
     )
-    tile, constants = [*group, "tile"], [*member, "side"]
-    tiled = spread(tiled, *tile)
-    if fields:
-        members = tiled.groupBy(*tile, *constants).agg(*(c.alias(n) for n, c in fields.items()))
-    else:
-        members = tiled.select(*tile, *constants).distinct()
-    entry = F.struct(*dict.fromkeys([*first_by, *constants, *fields]))
-    packed = members.groupBy(*tile).agg(F.sort_array(F.collect_list(entry)).alias("members"))
-    return packed.drop("tile")
 
 
 def meet_here(a: Column, b: Column) -> Column:

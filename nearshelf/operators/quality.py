@@ -48,9 +48,6 @@ def daily_quality(
         .groupBy("arrival_date")
         .agg(F.count("*").alias("first_arrivals"))
     )
-    for table, key in ((catalog, "item_id"), (accounts, "user_id")):
-        rows = lookup(rows, table.select(key, F.lit(True).alias(f"known_{key}")), [key], "left")
-
     usable = is_usable()
     conditions = {
         "null_id_rows": ~has_ids(),
@@ -58,13 +55,18 @@ def daily_quality(
         "usable_rows": usable,
         "positive_rows": usable & (F.col("score") > 0),
         "late_rows": usable & arrived_late(late_after),
-        "unknown_item_rows": usable & F.col("known_item_id").isNull(),
-        "unknown_user_rows": usable & F.col("known_user_id").isNull(),
     }
-    counts = rows.groupBy("arrival_date").agg(
+    tallies = rows.groupBy("arrival_date", "user_id", "item_id").agg(
         F.count("*").alias("row_count"),
         *(F.count_if(condition).alias(name) for name, condition in conditions.items()),
     )
+    unknown = F.when(F.col("known").isNull(), F.col("usable_rows")).otherwise(0)
+    for table, kind in ((catalog, "item"), (accounts, "user")):
+        key = f"{kind}_id"
+        tallies = lookup(tallies, table.select(key, F.lit(True).alias("known")), [key], "left")
+        tallies = tallies.withColumn(f"unknown_{kind}_rows", unknown).drop("known", key)
+    sums = (F.sum(name).alias(name) for name in tallies.columns[1:])
+    counts = tallies.groupBy("arrival_date").agg(*sums)
     return (
         counts.join(first_arrivals, "arrival_date", "left")
         .withColumn("resent_rows", F.col("usable_rows") - F.zeroifnull("first_arrivals"))
@@ -77,18 +79,19 @@ def filter_funnel(interactions: DataFrame, params: ModelParams) -> DataFrame:
     users = user_activity(interactions, params).where(F.col("status") != ACTIVE)
     items = popular_items(interactions, params.min_item_rows)
     outcome = (
-        F.when(~is_usable(), "unusable")
+        F.when(~F.col("usable"), "unusable")
         .when(F.col("status").isNotNull(), F.concat(F.lit("user_"), "status"))
         .when(F.col("row_count").isNull(), "item_too_rare")
         .otherwise("eligible")
     )
-    rows = lookup(lookup(interactions, users, ["user_id"], "left"), items, ["item_id"], "left")
-    rows = rows.select(outcome.alias("outcome"), "user_id", "item_id", F.lit(True).alias("is_row"))
+    rows = interactions.groupBy("user_id", "item_id", is_usable().alias("usable")).count()
+    rows = lookup(lookup(rows, users, ["user_id"], "left"), items, ["item_id"], "left")
+    rows = rows.select(outcome.alias("outcome"), "user_id", "item_id", "count")
     return (
         with_every_key(rows, "outcome", OUTCOMES)
         .groupBy("outcome")
         .agg(
-            F.count("is_row").alias("row_count"),
+            F.zeroifnull(F.sum("count")).alias("row_count"),
             F.count_distinct("user_id").alias("user_count"),
             F.count_distinct("item_id").alias("item_count"),
         )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearshelf.functions.numeric import round9
-from nearshelf.operators.filters import active_ratings, usable_interactions
+from nearshelf.operators.filters import active_ratings, merged_ratings, usable_interactions
 from nearshelf.operators.frames import union_all
 from nearshelf.operators.joins import broadcast_if_small, lookup, spread
 from nearshelf.operators.profiles import profile_items
@@ -82,8 +82,8 @@ def recommend_for_recent_users(
 ) -> DataFrame:
     """Without refitting, recommend to the users of ``recent`` from all their ``interactions``."""
     users = usable_interactions(recent).select("user_id").distinct()
-    ratings = active_ratings(lookup(interactions, users, ["user_id"], "semi"), params)
-    return recommend(materialize_table(ratings), item_lists, params)
+    theirs = lookup(merged_ratings(interactions), users, ["user_id"], "semi")
+    return recommend(materialize_table(active_ratings(theirs, params)), item_lists, params)
 
 
 def best_items(candidates: DataFrame, count: int, *extra: str, owner: str = "user_id") -> DataFrame:

@@ -44,9 +44,9 @@ def session_neighbours(
     The limits on a user's rows apply to a session's distinct items, each of which scores 1.
     """
     session = F.struct("user_id", "session_no").alias("user_id")
-    visits = materialize(
-        with_sessions(usable_interactions(interactions), gap).select(session, "item_id").distinct()
-    )
+    events = usable_interactions(interactions).select("user_id", "item_id", "occurred_at")
+    visits = with_sessions(events.distinct(), gap).select(session, "item_id")
+    visits = materialize(visits.distinct())
     kept = (
         visits.groupBy("user_id")
         .agg(F.count("*").alias("user_size"))
@@ -73,10 +73,10 @@ def next_items(
     when they first liked each, ties by id. ``share`` is ``user_count`` over all users who went
     on from the item. Active users' likes are bounded, so a window per user is safe.
     """
-    rows = lookup(interactions, active_users(interactions, params), ["user_id"], "semi")
+    users = active_users(interactions, params)
     following = F.lead("item_id").over(Window.partitionBy("user_id").orderBy("liked_at", "item_id"))
     moves = materialize(
-        first_likes(rows)
+        lookup(first_likes(interactions), users, ["user_id"], "semi")
         .select("item_id", following.alias("next_item_id"))
         .dropna()
         .groupBy("item_id", "next_item_id")

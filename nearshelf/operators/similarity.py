@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearshelf.functions.numeric import ROUNDING_SLACK, round9
+from nearshelf.operators.cooccurrence import split_by_score_lists
 from nearshelf.operators.filters import active_ratings, without_rare_items
 from nearshelf.operators.joins import broadcast_if_small, lookup, lookup_both
 from nearshelf.operators.ranking import from_nested, to_nested, top_k_per_key
 from nearshelf.operators.stripes import salt_count, striped_dots
 from nearshelf.params import DEFAULT_PARAMS, ModelParams
+from nearshelf.session import run_together
 from nearshelf.sources.scratch import materialize, materialize_table
 
 
@@ -53,23 +55,28 @@ def similar_pairs(
     pair in the task that sums it: a dot below ``min_cosine`` times the smaller squared norm
     cannot pass, whatever the larger one is.
 
-    ``ratings`` is read twice and should be a stored table. ``item_filter`` narrows the
+    ``ratings`` is read several times and should be a stored table. ``item_filter`` narrows the
     ``item_norms`` to the items that take part, which is cheaper than filtering their ratings.
     """
     if min_cosine > 0:
         # A zero score adds nothing to a norm or a dot, and a dot of zero misses the threshold.
         ratings = ratings.where(F.col("score") != 0)
-    norms = item_norms(ratings, by, products=F.col("user_size") / 2).where(F.col("norm_sq") > 0)
-    norms = materialize(item_filter(norms) if item_filter else norms)
-    products, any_salted = norms.agg(F.sum("products"), salt_count(F.max("row_count")) > 1).first()
-    norms = broadcast_if_small(norms.drop("products"))
 
+    def measure_items() -> tuple[DataFrame, float, bool]:
+        norms = item_norms(ratings, by, products=F.col("user_size") / 2).where(F.col("norm_sq") > 0)
+        norms = materialize(item_filter(norms) if item_filter else norms)
+        sizes = norms.agg(F.sum("products"), salt_count(F.max("row_count")) > 1).first()
+        return broadcast_if_small(norms.drop("products")), *sizes
+
+    (norms, products, any_salted), split = run_together(
+        ratings.sparkSession, measure_items, lambda: split_by_score_lists(ratings, by)
+    )
     ends = ["item_id", "partner_id"]
-    dots = striped_dots(lookup(ratings, norms, ["item_id", *by]), products or 0, by)
+    dots = striped_dots(split, norms, products or 0, by)
     if min_cosine > ROUNDING_SLACK:
         may_pass = F.col("dot") >= (min_cosine - ROUNDING_SLACK) * F.col("norm_sq")
         dots = dots.where(may_pass | (F.col("salt") > 0))
-    if any_salted:
+    if any_salted or split.rescored is not None:
         dots = dots.groupBy(*ends, "norm_sq", *by).agg(F.sum("dot").alias("dot"))
 
     partners = norms.select("item_id", "norm_sq", *by).toDF("partner_id", "partner_norm_sq", *by)
@@ -98,8 +105,12 @@ def symmetrize_pairs(pairs: DataFrame, other: str = "similar_item_id") -> DataFr
 
 def top_cosines(pairs: DataFrame, max_neighbours: int, by: Sequence[str] = ()) -> DataFrame:
     """Each item's best pairs as ``similar_item_id`` with a ``rank``; ties go to the smaller id."""
+    return _best_links(symmetrize_pairs(pairs), max_neighbours, by)
+
+
+def _best_links(links: DataFrame, max_neighbours: int, by: Sequence[str]) -> DataFrame:
     order = [round9("cosine").desc(), "similar_item_id"]
-    return top_k_per_key(symmetrize_pairs(pairs), ["item_id", *by], order, max_neighbours)
+    return top_k_per_key(links, ["item_id", *by], order, max_neighbours)
 
 
 def neighbour_lists(pairs: DataFrame, max_neighbours: int, by: Sequence[str] = ()) -> DataFrame:
@@ -107,9 +118,14 @@ def neighbour_lists(pairs: DataFrame, max_neighbours: int, by: Sequence[str] = (
 
     A list whose best cosine is 0, possible only without a positive threshold, gets nulls.
     """
+    return scaled_lists(symmetrize_pairs(pairs), max_neighbours, by)
+
+
+def scaled_lists(links: DataFrame, max_neighbours: int, by: Sequence[str] = ()) -> DataFrame:
+    """``neighbour_lists`` from links that already lead from ``item_id`` to ``similar_item_id``."""
     best = F.max(F.when(F.col("rank") == 1, F.col("cosine")))
     similarity = F.try_divide("cosine", best.over(Window.partitionBy("item_id", *by)))
-    return top_cosines(pairs, max_neighbours, by).select(
+    return _best_links(links, max_neighbours, by).select(
         *by, "item_id", "rank", "similar_item_id", similarity.alias("similarity")
     )
 

@@ -12,9 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearshelf.functions.numeric import share_count, share_of
-from nearshelf.operators.cooccurrence import product_sum, score_summary
-from nearshelf.operators.joins import spread
+from nearshelf.operators.cooccurrence import (
+    ScoreListSplit,
+    product_rows,
+    product_sum,
+    score_summary,
+)
+from nearshelf.operators.joins import broadcast_if_small, lookup, spread
 from nearshelf.operators.pairs import after, meet_here, pack_tiles
+from nearshelf.sources.scratch import materialize
 
 # An item with more rows than this has its products summed by several tasks.
 ROWS_PER_SALT = 5_000
@@ -25,24 +31,51 @@ def salt_count(row_count: Column) -> Column:
     return share_count(row_count, ROWS_PER_SALT)
 
 
-def striped_dots(ratings: DataFrame, products: float, by: Sequence[str] = ()) -> DataFrame:
+def striped_dots(
+    split: ScoreListSplit, norms: DataFrame, products: float, by: Sequence[str] = ()
+) -> DataFrame:
     """Per ``item_id`` with its ``norm_sq``, per ``partner_id`` and per ``salt``, the ``dot``.
 
-    ``salt`` is 0 if the dot is whole, and otherwise numbers its parts from 1. Each rating needs
-    its item's ``row_count`` and ``norm_sq``; ``products`` is about how many there are to sum.
+    ``salt`` is 0 if the dot is whole, and otherwise marks it as a part. The stored ``norms`` have
+    the ``row_count`` and ``norm_sq`` of the items that take part, and ``products`` is about how
+    many there are to sum.
     """
+    item = ["item_id", *by]
+    norms = norms.select(*item, "norm_sq", salt_count(F.col("row_count")).alias("salts"))
+    if split.rescored is not None:
+        # These items get parts of their dots from outside the stripes, so none there is whole.
+        shared = split.rescored.select(*item, F.lit(2).alias("least")).distinct()
+        norms = lookup(norms, shared, item, "left")
+        norms = norms.withColumn("salts", F.greatest("salts", "least")).drop("least")
+        norms = broadcast_if_small(materialize(norms))
+
+    stripes = _stripes(lookup(split.packed, norms, item), split.any_large, by)
     partner = F.col("partner_ids")[F.col("place")].alias("partner_id")
     product = F.col("factor") * F.col("value")
-    return (
-        spread(_stripes(ratings, by), "item_id", "salt", *by, grows_to=products)
+    dots = (
+        spread(stripes, "item_id", "salt", *by, grows_to=products)
         .select("*", F.posexplode_outer("partner_values").alias("place", "value"))
         .where(F.col("value").isNotNull())
         .groupBy("item_id", "salt", partner, *by)
         .agg(F.sum(product).alias("dot"), F.max("norm_sq").alias("norm_sq"))
     )
+    if split.rescored is None:
+        return dots
+    return dots.unionByName(_dots_from_rows(lookup(split.rescored, norms, item), by))
+
+
+def _dots_from_rows(ratings: DataFrame, by: Sequence[str]) -> DataFrame:
+    partner = F.col("b.item_id").alias("partner_id")
+    return (
+        product_rows(ratings, by, carry=["norm_sq"], first_by=["norm_sq"])
+        .select("user_id", *by, "a.item_id", "a.norm_sq", partner, "product")
+        .distinct()
+        .groupBy(*by, "item_id", "norm_sq", "partner_id")
+        .agg(F.sum("product").alias("dot"), F.lit(1).alias("salt"))
+    )
 
 
-def _stripes(ratings: DataFrame, by: Sequence[str]) -> DataFrame:
+def _stripes(ratings: DataFrame, any_large: bool, by: Sequence[str]) -> DataFrame:
     """Per user and item, the user's items of greater norm as parallel arrays.
 
     The user's share of a pair's dot is ``factor`` times the entry of ``partner_values``, which
@@ -55,15 +88,16 @@ def _stripes(ratings: DataFrame, by: Sequence[str]) -> DataFrame:
         shares = F.transform(later, lambda b: F.when(meet_here(a, b), product_sum(a, b)))
         return F.when(a["scores"].isNotNull() | a["side"].isNotNull(), shares)
 
-    member, summary = ["item_id", "row_count", "norm_sq"], score_summary(F.col("score"))
-    tiles = pack_tiles(ratings, ["user_id", *by], member, "user_size", summary, ["norm_sq"])
+    member, summary = ["item_id", "salts", "norm_sq"], score_summary(F.col("score"))
+    size = "user_size" if any_large else None
+    tiles = pack_tiles(ratings, ["user_id", *by], member, size, summary, ["norm_sq"])
     columns = {
         "ids": F.col("members.item_id"),
         "totals": F.col("members.total"),
         "shares": F.transform("members", worked_out),
     }
     place = F.col("place")
-    shares, salts = F.col("shares")[place], salt_count(F.col("a.row_count"))
+    shares, salts = F.col("shares")[place], F.col("a.salts")
     return (
         tiles.withColumns(columns)
         .select("*", F.posexplode("members").alias("place", "a"))

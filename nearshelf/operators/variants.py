@@ -7,12 +7,18 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearshelf.functions.numeric import round9
+from nearshelf.functions.numeric import round9, share_count, share_of
 from nearshelf.functions.text import clean_label
 from nearshelf.functions.time import age_in
 from nearshelf.operators.cooccurrence import like_counts, liked_together
-from nearshelf.operators.filters import as_interactions, best_scores, positive_interactions
-from nearshelf.operators.joins import lookup, lookup_both, spread
+from nearshelf.operators.filters import (
+    as_interactions,
+    best_scores,
+    merged_ratings,
+    positive_interactions,
+)
+from nearshelf.operators.frames import union_all
+from nearshelf.operators.joins import broadcast_if_small, lookup, lookup_both, spread
 from nearshelf.operators.preferences import latest_scores
 from nearshelf.operators.ranking import top_k_per_key
 from nearshelf.operators.recommend import best_items
@@ -22,6 +28,9 @@ from nearshelf.sources.scratch import materialize, materialize_table
 
 UNKNOWN_MARKET = "unknown"
 
+# A user's likes are packed into rows of about this many.
+LIKES_PER_CHUNK = 5_000
+
 # Centred values with a smaller sum of squares are rounding noise, not taste.
 _MIN_CENTRED_NORM = 1e-9
 
@@ -37,16 +46,42 @@ def similar_users(interactions: DataFrame, params: ModelParams = DEFAULT_PARAMS)
 def user_based_recommendations(
     interactions: DataFrame, user_neighbours: DataFrame, count: int
 ) -> DataFrame:
-    """Recommend what a user's neighbours like and they do not, by similarity times liking."""
+    """Recommend what a user's neighbours like and they do not, by similarity times liking.
+
+    Likes travel in packed chunks of bounded size. An ordinary user's chunks meet in one task, which
+    sums and ranks them. Those of a user with a very active neighbour are spread by chunk.
+    """
     likes = materialize(best_scores(positive_interactions(interactions)))
-    their_likes = likes.withColumnRenamed("user_id", "similar_user_id")
-    scores = (
-        lookup(user_neighbours, their_likes, ["similar_user_id"])
-        .groupBy("user_id", "item_id")
-        .agg(round9(F.sum(F.col("similarity") * F.col("score"))).alias("score"))
-        .join(likes, ["user_id", "item_id"], "anti")
+    sizes = likes.groupBy("user_id").agg(share_count(F.count("*"), LIKES_PER_CHUNK).alias("chunks"))
+    sizes, as_source = materialize(sizes), {"user_id": "similar_user_id"}
+    packed = materialize(
+        lookup(likes, broadcast_if_small(sizes), ["user_id"])
+        .groupBy("user_id", share_of(F.col("chunks"), "item_id").alias("chunk"))
+        .agg(F.collect_list(F.struct("item_id", "score")).alias("likes"))
+        .withColumnsRenamed(as_source)
+    )
+    # A user is also a source of their own, without a similarity, to block what they like already.
+    themselves = user_neighbours.select("user_id", F.col("user_id").alias("similar_user_id"))
+    sources = union_all([user_neighbours, themselves.distinct()])
+    sources = materialize(
+        lookup(sources, sizes.withColumnsRenamed(as_source), ["similar_user_id"]).withColumn(
+            "is_large", F.max("chunks").over(Window.partitionBy("user_id")) > 1
+        )
     )
-    return best_items(scores, count)
+
+    def best(rows: DataFrame, *keys: str) -> DataFrame:
+        rows = rows.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        score = round9(F.sum(F.col("similarity") * F.col("score")))
+        scores = (
+            spread(lookup(rows, packed, ["similar_user_id", "chunk"]), *keys)
+            .select("user_id", "similarity", F.inline("likes"))
+            .groupBy("user_id", "item_id")
+            .agg(score.alias("score"), F.bool_or(F.col("similarity").isNull()).alias("known"))
+        )
+        return best_items(scores.where(~F.col("known")), count)
+
+    lists, large = best(sources.where(~F.col("is_large")), "user_id"), sources.where("is_large")
+    return lists if large.isEmpty() else lists.union(best(large, "user_id", "chunk"))
 
 
 def market_neighbours(
@@ -54,8 +89,8 @@ def market_neighbours(
 ) -> DataFrame:
     """One neighbour table per cleaned ``market``; users without one form the market 'unknown'."""
     markets = accounts.select("user_id", clean_label("market").alias("market"))
-    placed = lookup(interactions, markets, ["user_id"], "left").fillna({"market": UNKNOWN_MARKET})
-    rows = materialize_table(placed.select("user_id", "item_id", "score", "market"))
+    placed = lookup(merged_ratings(interactions), markets, ["user_id"], "left")
+    rows = materialize_table(placed.fillna({"market": UNKNOWN_MARKET}))
     return item_similarities(rows, params, by=["market"])
 
 
@@ -101,14 +136,16 @@ def association_measures(ratings: DataFrame, min_shared_users: int) -> DataFrame
     users = F.lit(ratings.select("user_id").distinct().count())
     shared, fans_a, fans_b = F.col("shared_users"), F.col("fans_a"), F.col("fans_b")
     observed, expected = exact_product(shared, users), exact_product(fans_a, fans_b)
+    fans = like_counts(ratings).where(F.col("fans") >= min_shared_users)
+    fans = broadcast_if_small(materialize(fans))
     frequent = (
-        liked_together(ratings)
+        liked_together(lookup(ratings, fans, ["item_id"], "semi"))
         .groupBy("item_a", "item_b")
         .agg(F.count("*").alias("shared_users"))
         .where(shared >= min_shared_users)
     )
     return (
-        lookup_both(frequent, like_counts(ratings))
+        lookup_both(frequent, fans)
         .where(observed > expected)
         .select(
             "item_a",

@@ -20,6 +20,7 @@ from nearshelf.operators import (
 from nearshelf.params import DEFAULT_PARAMS
 from nearshelf.plans import definitions as sql
 from nearshelf.plans.shop import ESTABLISHED_ITEMS, feedback
+from nearshelf.sources.scratch import materialize_table
 from nearshelf.sources.tables import read_table
 
 _USABLE_SUGGESTIONS = """
@@ -71,8 +72,8 @@ USER_PROFILES_SQL = f"""
 
 def eligible_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All feedback of active users on established items."""
-    rows = filters.eligible_interactions(feedback(spark, data_dir), ESTABLISHED_ITEMS)
-    return rows.select("user_id", "item_id", "score")
+    rows = feedback(spark, data_dir).select("user_id", "item_id", "score")
+    return filters.eligible_interactions(rows, ESTABLISHED_ITEMS)
 
 
 ELIGIBLE_INTERACTIONS_SQL = f"""
@@ -105,7 +106,8 @@ ITEM_NORMS_SQL = f"""
 
 def item_dot_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The co-occurrence matrix: every item pair that an active user shares, with its dot."""
-    pairs = cooccurrence.cooccurrence_pairs(filters.active_ratings(feedback(spark, data_dir)))
+    ratings = materialize_table(filters.active_ratings(feedback(spark, data_dir)))
+    pairs = cooccurrence.cooccurrence_pairs(ratings)
     return cooccurrence.item_dot_products(pairs).withColumn("dot", round9("dot"))
 
 

@@ -7,10 +7,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from nearshelf import ModelParams, fit
-from nearshelf.operators import joins, pairs, profiles, recommend, serving, stripes
+from nearshelf.operators import (
+    cooccurrence,
+    filters,
+    joins,
+    pairs,
+    profiles,
+    recommend,
+    serving,
+    stripes,
+    variants,
+)
 from nearshelf.operators.filters import active_ratings
 from nearshelf.operators.joins import lookup
 from nearshelf.operators.ranking import top_k_per_key
+from nearshelf.sources.scratch import materialize_table
 from nearshelf.sources.tables import read_table
 from tests.support import brute_force
 from tests.support.frames import as_tuples, assert_same_rows, frame, table_rows
@@ -100,6 +111,64 @@ def test_a_lookup_between_aggregations_on_its_key_splits_the_hot_key(spark, set_
     assert "skew=true" in final_plan(result, capsys)
 
 
+def rows_per_task(result):
+    return [count for _, count in result.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_many_distinct_dislikes_of_two_items_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "BLOCK_SIZE", 50)
+    rows = [(1, item, -float(n)) for item in (10, 20) for n in range(1, 401)]
+    rows += [(1, 30, 1.0), (1, 30, 2.0), (2, 10, 1.0), (2, 20, 2.0), (2, 20, 1.0)]
+    ratings = materialize_table(active_ratings(frame(spark, rows)))
+    shares = rows_per_task(cooccurrence.product_rows(ratings))
+    assert max(shares) < sum(shares) / 4
+    assert_same_rows(fit(frame(spark, rows)).neighbours, brute_force.neighbours(rows))
+    products = {a * b for a in range(1, 401) for b in range(1, 401)}
+    dots = cooccurrence.item_dot_products(cooccurrence.cooccurrence_pairs(ratings))
+    expected = (10, 20, 2, len(products) + 2, sum(products) + 3.0)
+    assert_same_rows(dots.where("item_b = 20"), [expected])
+
+
+def test_copies_of_one_row_are_joined_once_and_written_out_evenly(spark, set_conf, monkeypatch):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(filters, "COPIES_PER_RUN", 50)
+    eligible = [(1, 10, 0.0)] * 6_001 + [(1, 20, 1.0)] * 2
+    log = frame(spark, [*eligible, (1, 30, 1.0), (2, 10, 1.0)])
+    found = filters.eligible_interactions(log, ModelParams(min_item_rows=2))
+    assert_same_rows(found, eligible)
+    assert max(rows_per_task(found)) < len(eligible) / 4
+
+
+def test_merged_copies_fit_like_their_rows_but_a_foreign_column_does_not_count(spark):
+    rows = [(1, 10, 1.0), (1, 10, 1.0), (1, 20, -1.0), (2, 10, 1.0)]
+    log = frame(spark, rows).withColumn("copies", F.lit(7))
+    expected = [(1, 10, 1.0, 2, 2), (1, 20, -1.0, 1, 2)]
+    assert_same_rows(active_ratings(log), expected)
+    assert_same_rows(active_ratings(materialize_table(filters.merged_ratings(log))), expected)
+
+
+def test_the_likes_of_a_very_active_neighbour_travel_in_chunks(spark, monkeypatch):
+    monkeypatch.setattr(variants, "LIKES_PER_CHUNK", 20)
+    log = [(9, item, 1.0 + item) for item in range(600)]
+    log += [(1, 599, 1.0), (2, 5, 1.0), (2, 700, 1.0)]
+    links = [(1, 9, 1.0), (1, 2, 0.5), (2, 1, 1.0), (9, 2, 1.0)]
+    neighbours = frame(spark, links, "user_id bigint, similar_user_id bigint, similarity double")
+    found = variants.user_based_recommendations(frame(spark, log), neighbours, 2)
+    first = [(1, 1, 598, 599.0), (1, 2, 597, 598.0)]
+    assert_same_rows(found, [*first, (2, 1, 599, 1.0), (9, 1, 700, 1.0)])
+
+
+@pytest.mark.parametrize(("most", "shuffled"), [(100, False), (10, True)])
+def test_matching_keeps_whole_keys_and_few_others(spark, monkeypatch, capsys, most, shuffled):
+    monkeypatch.setattr(joins, "MAX_MAPPED_KEYS", most)
+    rows = spark.range(6_000).selectExpr("int(id div 3 - 1000) AS key")
+    found = joins.matching(rows, spark.range(-20, 20).toDF("key"))
+    counts = Counter(key for (key,) in found.collect())
+    assert set(range(-20, 20)) <= counts.keys() and len(counts) < 120
+    assert set(counts.values()) == {3}
+    assert ("Exchange" in final_plan(found, capsys)) == shuffled
+
+
 def test_null_keys_match_nothing_in_a_lookup(spark):
     rows = frame(spark, [(None,), (0,)], "key int")
     table = frame(spark, [(None, "null"), (0, "zero")], "key int, name string")
