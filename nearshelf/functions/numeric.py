@@ -68,15 +68,6 @@ def dot_product(left: Column | str, right: Column | str) -> Column:
     return array_sum(F.zip_with(left, right, lambda x, y: x.cast("double") * y))
 
 
-def mean_vector(vectors: Column) -> Column:
-    """The mean of a non-empty array of equally long arrays of floats."""
-
-    def mean_at(_: Column, place: Column) -> Column:
-        return (array_sum(F.transform(vectors, lambda v: v[place])) / F.size(vectors)).cast("float")
-
-    return F.when(F.size(vectors) == 1, vectors[0]).otherwise(F.transform(vectors[0], mean_at))
-
-
 def vector_length(values: Column | str) -> Column:
     """The Euclidean length of an array."""
     return F.sqrt(dot_product(values, values))

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from nearshelf.functions.numeric import round9
 from nearshelf.learning.least_squares import gram_cells, ridge_weights
-from nearshelf.operators.cooccurrence import like_counts, liked_together
-from nearshelf.operators.frames import union_all
+from nearshelf.operators.cooccurrence import like_counts, liked_both
 from nearshelf.operators.joins import broadcast_if_small, lookup, spread
 from nearshelf.sources.scratch import materialize
 
@@ -34,7 +33,7 @@ def learned_weights(ratings: DataFrame, item_lists: DataFrame, penalty: float) -
         .groupBy("item_id")
         .agg(F.collect_list(entry).alias("gram"))
         .join(lists, "item_id")
-        .withColumn("weights", ridge_weights(F.col("gram"), F.size("ids"), F.lit(penalty)))
+        .withColumn("weights", ridge_weights(F.col("gram"), F.size("ids"), penalty))
     )
     # An inner explode would test the array for emptiness first, and so solve everything twice.
     return systems.select("*", F.posexplode_outer("weights").alias("place", "weight")).select(
@@ -46,12 +45,6 @@ def learned_weights(ratings: DataFrame, item_lists: DataFrame, penalty: float) -
 
 def _shared_users(wanted: DataFrame, ratings: DataFrame) -> DataFrame:
     """How many users like both items of each ``wanted`` pair, and each item paired with itself."""
-    user = F.col("user_id")
-    return (
-        union_all([liked_together(ratings), wanted.where(F.col("item_a") < F.col("item_b"))])
-        .groupBy(*_PAIR)
-        .agg(F.count(user).alias("shared_users"), F.bool_or(user.isNull()).alias("wanted"))
-        .where("wanted")
-        .drop("wanted")
-        .union(like_counts(ratings).select("item_id", "item_id", "fans"))
-    )
+    pairs = materialize(wanted.where(F.col("item_a") < F.col("item_b")).distinct())
+    shared = liked_both(ratings, pairs).groupBy(*_PAIR).agg(F.count("*").alias("shared_users"))
+    return shared.union(like_counts(ratings).select("item_id", "item_id", "fans"))

@@ -27,7 +27,9 @@ def taste_segments(likes: DataFrame, catalog: DataFrame, count: int, seed: int =
     if users.isEmpty():
         return users.select("user_id", "item_count", F.lit(0).alias("segment"))
 
-    counted = CountVectorizer(inputCol="categories", outputCol="counts").fit(users).transform(users)
+    all_categories = categories.select("category").distinct().count()
+    counter = CountVectorizer(inputCol="categories", outputCol="counts", vocabSize=all_categories)
+    counted = counter.fit(users).transform(users)
     points = Normalizer(p=1.0, inputCol="counts", outputCol="features").transform(counted)
     clusters = KMeans(k=count, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(points)
     return clusters.transform(points).select("user_id", "item_count", "segment")
