@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearshelf.functions.numeric import round9
+from nearshelf.functions.numeric import ROUNDING_SLACK, round9
 from nearshelf.operators.filters import best_scores, positive_interactions
 from nearshelf.operators.joins import lookup
 from nearshelf.operators.pairs import pack_tiles, partner_lists, to_pairs
@@ -21,22 +21,17 @@ from nearshelf.sources.scratch import materialize
 
 
 def strong_item_pairs(
-    interactions: DataFrame,
-    min_users: int,
-    min_cosine: float,
-    sure_cosine: float,
-    heavy_above: int = 64,
+    interactions: DataFrame, min_users: int, min_cosine: float, heavy_above: int = 64
 ) -> DataFrame:
     """Pairs ``item_a < item_b`` with a ``cosine``, over best positive scores, of ``min_cosine``.
 
-    Every pair that reaches ``sure_cosine`` is returned, and all cosines are exact to 9 decimals.
-    A weaker pair can be missed if all its shared users have more than ``heavy_above`` items.
-    Items need ``min_users`` users.
+    Every such pair of items with ``min_users`` users is returned, exact to 9 decimals. A user with
+    more than ``heavy_above`` items counts as heavy, which changes only the plan.
     """
     likes = best_scores(positive_interactions(interactions))
     likes = materialize(likes.withColumn("score", F.col("score").cast("double")))
     entries = materialize(_with_tails(likes, min_users, heavy_above))
-    proposed = materialize(_proposed_pairs(entries, min_cosine, sure_cosine))
+    proposed = materialize(_proposed_pairs(entries, min_cosine))
 
     heavy = entries.where(F.col("tier") > 0).select("user_id", "item_id", "score")
     first_side = lookup(proposed, heavy.toDF("user_id", "first", "first_score"), ["first"])
@@ -83,12 +78,12 @@ def _with_tails(likes: DataFrame, min_users: int, heavy_above: int) -> DataFrame
     return lookup(tiered, tails.drop("all_users"), ["item_id", "tier"])
 
 
-def _proposed_pairs(entries: DataFrame, min_cosine: float, sure_cosine: float) -> DataFrame:
+def _proposed_pairs(entries: DataFrame, min_cosine: float) -> DataFrame:
     """Pairs with their ``light_dot``, kept if heavy users could lift them to ``min_cosine``.
 
     ``first`` is the item with fewer heavy users, from which they are cheaper to look up.
     """
-    listed = entries.where(round9("tail") >= sure_cosine)
+    listed = entries.where(F.col("tail") >= min_cosine - ROUNDING_SLACK)
     listed = lookup(listed, listed.groupBy("user_id").count(), ["user_id"])
     factors = ["score", "tail", "norm_sq", "heavy_sq"]
     member = ["item_id", "heavy_users", *factors]
@@ -97,7 +92,7 @@ def _proposed_pairs(entries: DataFrame, min_cosine: float, sure_cosine: float) -
     best_case = (F.col("light_dot") + F.col("heavy_bound")) / F.col("norms")
     return (
         to_pairs(partner_lists(tiles))
-        .where(round9(product["tail"]) >= sure_cosine)
+        .where(product["tail"] >= min_cosine - ROUNDING_SLACK)
         .groupBy(F.col("a.item_id").alias("first"), F.col("b.item_id").alias("second"))
         .agg(
             F.sum(F.when(F.col("tier") == 0, product["score"]).otherwise(0.0)).alias("light_dot"),

@@ -6,7 +6,8 @@ import math
 from dataclasses import dataclass
 from numbers import Integral, Real
 
-_COUNTS = (
+# The parameters that are whole numbers of at least 1.
+COUNTS = (
     "num_recommendations",
     "min_item_rows",
     "min_user_prefs",
@@ -41,7 +42,7 @@ class ModelParams:
     min_cosine: float = 0.4
 
     def __post_init__(self) -> None:
-        for name in _COUNTS:
+        for name in COUNTS:
             value = getattr(self, name)
             if isinstance(value, bool) or not isinstance(value, Integral) or value < 1:
                 raise ValueError(f"{name} must be a whole number of at least 1, got {value!r}")

@@ -163,6 +163,5 @@ NEW_ITEM_NEIGHBOURS_SQL = f"""
 
 
 def approx_item_cosines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Similar item pairs over all users, however active: all from 0.5 up and most from 0.4."""
-    log = feedback(spark, data_dir)
-    return strong_item_pairs(log, min_users=10, min_cosine=0.4, sure_cosine=0.5)
+    """The item pairs with a cosine of 0.4 or more over all users, however active."""
+    return strong_item_pairs(feedback(spark, data_dir), min_users=10, min_cosine=0.4)

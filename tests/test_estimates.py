@@ -34,10 +34,8 @@ def true_cosines(rows, min_users):
 
 def assert_strong_pairs(result, truth):
     found = {(a, b): cosine for a, b, cosine in as_tuples(result)}
-    sure = {pair for pair, cosine in truth.items() if cosine >= 0.5}
-    assert sure and sure <= found.keys()
-    assert found == pytest.approx({pair: truth[pair] for pair in found}, abs=1e-8)
-    assert min(found.values()) >= 0.4
+    strong = {pair: cosine for pair, cosine in truth.items() if round(cosine, 9) >= 0.4}
+    assert strong and found == pytest.approx(strong, abs=1e-8)
 
 
 def test_strong_pairs_of_odd_rows(spark, odd_dir):
@@ -52,7 +50,7 @@ def test_pairs_that_only_heavy_users_share_are_found(spark):
     ]
     for crawler, size in enumerate((10, 20, 40, 50, 50), 100):
         rows += [(crawler, i, draw.choice([1.0, 2.0, 9.0])) for i in draw.sample(range(50), size)]
-    found = strong_item_pairs(frame(spark, rows + ODD_ROWS), 2, 0.4, 0.5, heavy_above=4)
+    found = strong_item_pairs(frame(spark, rows + ODD_ROWS), 2, 0.4, heavy_above=4)
     assert_strong_pairs(found, true_cosines(rows, 2))
 
 
