@@ -86,6 +86,19 @@ def centrality(neighbours: DataFrame, damping: float = 0.85, tolerance: float =
     lists = materialize(
         transitions(neighbours).groupBy("item_id").agg(F.collect_list(step).alias("steps"))
     )
+    # Cached in the layout that every step ends in, the lists are not shuffled or sorted again.
+    placed = spread(lists, "item_id").sortWithinPartitions("item_id").persist()
+    try:
+        state = _iterate(placed, damping, tolerance)
+    finally:
+        placed.unpersist()
+    in_degrees = lists.select(F.explode("steps.target").alias("item_id")).groupBy("item_id").count()
+    return state.join(in_degrees, "item_id", "left").select(
+        "item_id", F.zeroifnull("count").alias("in_degree"), "centrality"
+    )
+
+
+def _iterate(lists: DataFrame, damping: float, tolerance: float) -> DataFrame:
     state = lists.select("item_id", F.lit(1.0).alias("centrality"), F.lit(1.0).alias("previous"))
     momentum = 2 / (1 + math.sqrt(1 - damping**2)) - 1
     move = F.abs(F.col("centrality") - F.col("previous"))
@@ -99,11 +112,7 @@ def centrality(neighbours: DataFrame, damping: float = 0.85, tolerance: float =
         logger.info("Largest relative move of a centrality: %s", largest_move)
         if total_move is not None and total_move > guaranteed:
             momentum = 0.0
-
-    in_degrees = lists.select(F.explode("steps.target").alias("item_id")).groupBy("item_id").count()
-    return state.join(in_degrees, "item_id", "left").select(
-        "item_id", F.zeroifnull("count").alias("in_degree"), "centrality"
-    )
+    return state
 
 
 def _pass_on(state: DataFrame, lists: DataFrame, damping: float, momentum: float) -> DataFrame:
@@ -113,8 +122,7 @@ def _pass_on(state: DataFrame, lists: DataFrame, damping: float, momentum: float
     own = {name: F.max(F.when(is_own, F.col(name))) for name in ("centrality", "previous")}
     plain = (1 - damping) + damping * F.sum(F.col("centrality") * F.col("chance"))
     return (
-        state.hint("shuffle_hash")
-        .join(lists, "item_id")
+        state.join(lists, "item_id")
         .select("item_id", *own, F.inline(F.array_append("steps", to_itself)))
         .groupBy("target")
         .agg(plain + momentum * (plain - own["previous"]), own["centrality"])
