@@ -4,21 +4,36 @@ from __future__ import annotations
 
 import logging
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nearshelf.sources import files
 
 logger = logging.getLogger(__name__)
 
-# A growing table is compacted once it consists of this many parts.
+# So many parts of a growing table are merged into one, so many of those again, and so on.
 MAX_PARTS = 20
 
+_VERSION = "_version"
+
+
+def current_rows(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From the parts of an upserted table, each key's newest row, unless that removes the key."""
+    values = [name for name in parts.columns if name not in (*keys, _VERSION)]
+    return _newest(parts, keys).dropna("all", subset=values).drop(_VERSION)
+
+
+def _newest(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(_VERSION)))
+    return parts.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
 
 @dataclass(frozen=True)
 class Snapshots:
@@ -52,12 +67,18 @@ class Snapshots:
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """The table ``name`` as of a version; by default the newest."""
-        marker = self.marker(version)
-        table = marker["tables"][name]
-        parts = [self.folder(v, name) for v in range(table["since"], marker["version"] + 1)]
-        if table["compacted"]:
-            parts.append(self.folder(table["since"], f"{name}_compacted"))
-        return self.spark.read.schema(StructType.fromJson(table["schema"])).parquet(*parts)
+        table = self.marker(version)["tables"][name]
+        parts = self.load(table)
+        return current_rows(parts, table["keys"]) if "keys" in table else parts
+
+    def parts(self, name: str) -> DataFrame:
+        """All stored rows of the newest table ``name``, replaced and removed ones included."""
+        return self.load(self.marker()["tables"][name])
+
+    def load(self, table: dict[str, Any]) -> DataFrame:
+        """The rows in the parts that a marker lists for a table."""
+        folders = (self.folder(part["version"], part["name"]) for part in table["parts"])
+        return self.spark.read.schema(StructType.fromJson(table["schema"])).parquet(*folders)
 
     @contextmanager
     def new_version(self, **notes: Any) -> Iterator[Draft]:
@@ -92,10 +113,13 @@ class Draft:
         """The table as of the version before; for the first, no rows of the shape of ``like``."""
         return self.snapshots.read(name, self.version - 1) if self.version > 1 else like.limit(0)
 
+    def parts(self, name: str) -> DataFrame:
+        """Like ``Snapshots.parts``, with what this version has written to the table."""
+        return self.snapshots.load(self.tables[name])
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table ``name``, and return them as stored."""
-        schema = rows.schema.jsonValue()
-        self.tables[name] = {"schema": schema, "since": self.version, "compacted": False}
+        self.tables[name] = {"schema": rows.schema.jsonValue(), "parts": [self._part(name, 0)]}
         return self._store(name, rows)
 
     def append(
@@ -103,19 +127,40 @@ class Draft:
     ) -> DataFrame:
         """Add ``rows`` to the table ``name`` without rewriting it, and return them as stored.
 
-        ``compact`` reduces the table's rows to an equivalent smaller set. If given, it is
-        applied now and then, so that reading does not slow down with every version.
+        Runs of earlier parts are merged now and then, so a table has few parts and a row is
+        rewritten few times. ``compact`` then reduces their rows to an equivalent smaller set.
         """
         stored = self.write(name, rows)
         if self.version > 1:
-            before = self.snapshots.marker(self.version - 1)["tables"][name]
-            if compact and self.version - before["since"] >= MAX_PARTS:
-                self._store(f"{name}_compacted", compact(self.previous(name, stored)))
-                self.tables[name]["compacted"] = True
-            else:
-                self.tables[name].update(since=before["since"], compacted=before["compacted"])
+            before = self.snapshots.marker(self.version - 1)["tables"].get(name)
+            self.tables[name]["parts"][:0] = self._merged(name, before, compact) if before else []
         return stored
 
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """``append`` rows that replace those of their keys, or remove them if otherwise null."""
+        stamped = rows.withColumn(_VERSION, F.lit(self.version))
+        stored = self.append(name, stamped, partial(_newest, keys=keys))
+        self.tables[name]["keys"] = list(keys)
+        return stored.drop(_VERSION)
+
+    def _merged(
+        self, name: str, table: dict[str, Any], compact: Callable[[DataFrame], DataFrame] | None
+    ) -> list[dict[str, Any]]:
+        """A table's parts, with the newest merged if they fill their level, as a digit carries."""
+        parts, level, count = table["parts"], 0, 0
+        while (same := sum(part["level"] == level for part in parts)) + bool(level) >= MAX_PARTS:
+            if not same:
+                break
+            level, count = level + 1, count + same
+        if not count:
+            return parts
+        rows = self.snapshots.load({**table, "parts": parts[-count:]})
+        self._store(f"{name}_compacted", compact(rows) if compact else rows)
+        return [*parts[:-count], self._part(f"{name}_compacted", level)]
+
+    def _part(self, name: str, level: int) -> dict[str, Any]:
+        return {"version": self.version, "name": name, "level": level}
+
     def _store(self, name: str, rows: DataFrame) -> DataFrame:
         folder = self.snapshots.folder(self.version, name)
         rows.write.mode("overwrite").parquet(folder)

@@ -4,6 +4,7 @@ import pytest
 
 from nearshelf.sources import snapshots
 from nearshelf.sources.snapshots import Snapshots
+from tests.support.faults import stopping_before_commit
 from tests.support.frames import assert_same_rows, frame
 
 
@@ -31,6 +32,34 @@ def test_compaction_changes_no_version(spark, tmp_path, monkeypatch):
     assert store.read("numbers").count() == 3
 
 
+def test_many_appends_leave_few_folders_and_every_row_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_PARTS", 3)
+    store = Snapshots(spark, str(tmp_path))
+
+    def append(n):
+        with store.new_version() as draft:
+            draft.append("numbers", spark.range(n, n + 1, 1, 1))
+
+    for n in range(29):
+        if n % 9 == 0:
+            with stopping_before_commit():
+                append(n)
+        append(n)
+        assert len(store.marker()["tables"]["numbers"]["parts"]) <= 7
+    assert len({path.rpartition("/")[0] for path in store.read("numbers").inputFiles()}) == 3
+    assert_same_rows(store.read("numbers"), spark.range(29))
+
+
+def test_upserts_replace_and_remove_rows_across_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_PARTS", 2)
+    store, current = Snapshots(spark, str(tmp_path)), {}
+    for key, value in [(1, "a"), (2, "b"), (3, "c"), (2, "d"), (1, None), (3, None), (3, "e")]:
+        with store.new_version() as draft:
+            draft.upsert("names", frame(spark, [(key, value)], "key int, name string"), ["key"])
+        current[key] = value
+        assert_same_rows(store.read("names"), [row for row in current.items() if row[1]])
+
+
 def test_a_second_writer_of_the_same_version_is_refused(spark, tmp_path):
     store = Snapshots(spark, str(tmp_path))
     with pytest.raises(FileExistsError), store.new_version(), store.new_version():
