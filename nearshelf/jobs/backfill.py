@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearshelf.functions.time import utc_midnight, utc_month
+from nearshelf.functions.time import utc_month
 from nearshelf.operators.similarity import item_similarities
 from nearshelf.params import DEFAULT_PARAMS, ModelParams
 from nearshelf.session import run_together
 from nearshelf.sources import files
-from nearshelf.sources.scratch import write_table
+from nearshelf.sources.scratch import materialize_table, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -27,31 +27,34 @@ def backfill_months(
     folder: str,
     params: ModelParams = DEFAULT_PARAMS,
     redo: Collection[date] = (),
-) -> list[date]:
+) -> list[str]:
     """Fit each UTC month of ``occurred_at`` alone into ``<folder>/month_start=<date>``.
 
     Finished months are skipped unless their first day is in ``redo``, so a restart picks up
-    where the last run stopped. Returns the months that were written.
+    where the last run stopped. The log is read twice, however many months there are. Returns the
+    first days of the months that were written, as text, since a device's clock can name any year.
     """
     spark = interactions.sparkSession
 
-    def path(month: date) -> str:
-        return f"{folder}/month_start={month.isoformat()}"
+    def path(month: str) -> str:
+        return f"{folder}/month_start={month}"
 
-    def build(month: date) -> None:
-        start = utc_midnight(month.year, month.month, 1)
-        end = (start + timedelta(days=31)).replace(day=1)
-        rows = interactions.where((F.col("occurred_at") >= start) & (F.col("occurred_at") < end))
+    def build(month: str) -> None:
+        rows = by_month.where(F.col("month") == month)
         write_table(item_similarities(rows, params), path(month))
         logger.info("Wrote %s", path(month))
 
     if any(month.day != 1 for month in redo):
         raise ValueError("A month to redo is named by its first day")
-    months = interactions.agg(F.collect_set(utc_month("occurred_at"))).first()[0]
+    month_text = utc_month("occurred_at").cast("string").alias("month")
+    dated = interactions.select("user_id", "item_id", "score", month_text)
+    months = dated.agg(F.collect_set("month")).first()[0]
     unfinished = {month for month in months if not files.is_complete(spark, path(month))}
-    pending = sorted(unfinished.union(redo))
+    pending = sorted(unfinished.union(month.isoformat() for month in redo))
     logger.info("%d months have rows, %d are to be built", len(months), len(pending))
-    run_together(spark, *(partial(build, month) for month in pending))
+    if pending:
+        by_month = materialize_table(dated.where(F.col("month").isin(pending)), ["month"])
+        run_together(spark, *(partial(build, month) for month in pending))
     return pending
 
 

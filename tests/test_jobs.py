@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from nearshelf import ModelParams
 from nearshelf.jobs import erasure
@@ -149,6 +150,25 @@ def test_erasure_leaves_no_trace_and_a_rerun_changes_nothing(spark, tmp_path, st
     assert file_states(tmp_path) == before
 
 
+def test_a_store_that_is_created_again_keeps_no_earlier_user(spark, tmp_path):
+    store = ErasableStore(spark, str(tmp_path))
+    first, second = (frame(spark, [(user,)], "user_id bigint") for user in (1, 2))
+    store.create(frame(spark, ROWS))
+    store.erase(first)
+    store.create(frame(spark, [row for row in ROWS if row[0] != 2]))
+    assert not store.erase(second)
+    assert store.read("standby_feedback").where("user_id = 2").isEmpty()
+
+
+def test_a_backfill_takes_months_at_and_beyond_the_end_of_the_calendar(spark, tmp_path):
+    in_december = frame(spark, ROWS).withColumn("year", F.explode(F.lit([9999, 10000])))
+    log = in_december.withColumn("occurred_at", F.expr("make_timestamp(year, 12, 15, 0, 0, 0)"))
+    assert backfill_months(log, str(tmp_path)) == ["+10000-12-01", "9999-12-01"]
+    stored = read_months(spark, str(tmp_path)).withColumn("month_start", F.year("month_start"))
+    lists = brute_force.neighbours(ROWS)
+    assert_same_rows(stored, [(year, *row) for year in (9999, 10000) for row in lists])
+
+
 def test_an_erasure_refits_with_the_stored_parameters(spark, tmp_path):
     params = ModelParams(max_neighbours=1, boolean_data=True, min_cosine=0.1)
     ErasableStore(spark, str(tmp_path)).create(frame(spark, ROWS), params)
@@ -166,12 +186,12 @@ def test_a_backfill_redoes_only_unfinished_or_named_months(spark, tmp_path):
     in_march = [(march, *row) for row in brute_force.neighbours(ROWS[:12])]
     in_april = [(april, *row) for row in brute_force.neighbours(ROWS[12:])]
 
-    assert backfill_months(log, folder) == [march, april]
+    assert backfill_months(log, folder) == [str(march), str(april)]
     assert backfill_months(log, folder) == []
     untouched = file_states(tmp_path / "month_start=2026-03-01")
     (tmp_path / "month_start=2026-04-01/_SUCCESS").unlink()
     assert_same_rows(read_months(spark, folder), in_march)
-    assert backfill_months(log, folder) == [april]
-    assert backfill_months(log, folder, redo=[april]) == [april]
+    assert backfill_months(log, folder) == [str(april)]
+    assert backfill_months(log, folder, redo=[april]) == [str(april)]
     assert_same_rows(read_months(spark, folder), in_march + in_april)
     assert file_states(tmp_path / "month_start=2026-03-01") == untouched
