@@ -6,6 +6,7 @@ from dataclasses import asdict, dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nearshelf.operators.ranking import from_nested, to_nested
 from nearshelf.operators.recommend import candidate_scores, recommend
@@ -19,6 +20,8 @@ from nearshelf.params import DEFAULT_PARAMS, ModelParams
 from nearshelf.sources.scratch import materialize
 from nearshelf.sources.snapshots import Snapshots
 
+ENTRY_COLUMNS = ("owner_id", "rank", "item_id", "weight")
+
 # The owner, item and weight columns of the recommendation table.
 _RECOMMENDATION_COLUMNS = ("user_id", "item_id", "score")
 
@@ -93,6 +96,17 @@ class SavedModel:
         """One row per user and recommended item."""
         return from_nested(self.user_lists, *_RECOMMENDATION_COLUMNS)
 
+    @property
+    def entries(self) -> DataFrame:
+        """Both tables in one: ``kind``, ``owner_id``, ``rank``, ``item_id`` and ``weight``."""
+        return by_kind(self.neighbours, self.recommendations, *ENTRY_COLUMNS)
+
+
+def by_kind(for_items: DataFrame, for_users: DataFrame, *columns: str) -> DataFrame:
+    """Stack two tables of the same shape under a ``kind``, 'item' or 'user', and ``columns``."""
+    stacked = for_items.select(F.lit("item"), "*").union(for_users.select(F.lit("user"), "*"))
+    return stacked.toDF("kind", *columns)
+
 
 def fit(interactions: DataFrame, params: ModelParams = DEFAULT_PARAMS) -> Model:
     """Fit the item-to-item model on a table of ``user_id``, ``item_id`` and ``score``.
