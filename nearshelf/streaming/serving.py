@@ -1,7 +1,7 @@
 """Streams that use a saved model: answering requests and watching its hit rate.
 
 Both deduplicate in Spark's state store without a watermark, because no row is too late for
-them. That state grows with the stream, so a cluster should use the RocksDB state store.
+them. That state has one key per request or like, and the recommended settings keep it in RocksDB.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ class RequestAnswers(StreamJob):
         self.user_lists, self.count = user_lists, count
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_sightings(stream.select("request_id", "user_id", "basket"))
+        return first_sightings(stream.select("request_id", "user_id", "basket"), ["request_id"])
 
     def store(self, batch: DataFrame) -> None:
         with self.snapshots.new_version() as draft:
@@ -62,7 +62,8 @@ class DailyHits(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         likes = positive_interactions(stream).where(F.col("occurred_at") >= self.since)
         day = utc_date("occurred_at").alias("event_date")
-        return first_sightings(likes.select(day, "user_id", "item_id"))
+        likes = likes.select(day, "user_id", "item_id")
+        return first_sightings(likes, likes.columns)
 
     def store(self, batch: DataFrame) -> None:
         counts = {
