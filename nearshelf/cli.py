@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from nearshelf.functions.time import utc_midnight
 from nearshelf.jobs.backfill import backfill_months
 from nearshelf.jobs.erasure import ErasableStore, erased_users
-from nearshelf.jobs.incremental import SimilarityState
+from nearshelf.jobs.incremental import ModelState, SimilarityState
 from nearshelf.jobs.preferences import PreferenceTable
 from nearshelf.jobs.publish import ServedLists
-from nearshelf.jobs.text import export_listings, load_text, recommend_from_text
+from nearshelf.jobs.release import RELEASE_INPUTS, release_model
+from nearshelf.jobs.text import export_listings, listings_from_text, load_text, recommend_from_text
 from nearshelf.model import fit, load_model
 from nearshelf.operators.filters import as_interactions, split_at
 from nearshelf.operators.recommend import recommend_for_recent_users
@@ -26,10 +27,11 @@ from nearshelf.params import DEFAULT_PARAMS, ModelParams
 from nearshelf.plans import ready_made_queries
 from nearshelf.session import build_session
 from nearshelf.sources.scratch import write_table
+from nearshelf.sources.tables import read_table
 from nearshelf.sources.text import BadLineError, check_files
 from nearshelf.streaming.ingest import PreferenceUpserts, TextIngest
 from nearshelf.streaming.job import StreamJob
-from nearshelf.streaming.model import ItemCosines, UserProfiles
+from nearshelf.streaming.model import ItemCosines, ModelFromLines, UserProfiles
 from nearshelf.streaming.serving import DailyHits, RequestAnswers
 from nearshelf.streaming.trending import TrendingItems
 
@@ -53,6 +55,11 @@ def _recommend(spark: SparkSession, args: argparse.Namespace) -> None:
     recommend_from_text(spark, args.input, args.output, args.params, args.strict)
 
 
+def _listings(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Read feedback text files and write neighbours and recommendations as text listings."""
+    listings_from_text(spark, args.input, args.output, args.params, args.strict)
+
+
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a report on feedback text files, and fail if a strict load of them would."""
     report = write_table(check_files(spark, args.input), f"{args.output}/file_report")
@@ -96,6 +103,17 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     state.apply(args.batch, spark.read.parquet(args.input))
 
 
+def _refresh_model(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply a numbered Parquet batch of interactions to a saved model with both its tables."""
+    ModelState(spark, args.output, args.params).apply(args.batch, spark.read.parquet(args.input))
+
+
+def _release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit on all feedback in a folder of the shop's tables, check the model and publish it."""
+    tables = (read_table(spark, args.input, name) for name in RELEASE_INPUTS)
+    release_model(*tables, args.output, args.params)
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the missing monthly neighbour tables of a Parquet table of interactions."""
     backfill_months(spark.read.parquet(args.input), args.output, args.params, args.redo)
@@ -146,6 +164,11 @@ def _stream_cosines(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
     return ItemCosines(spark, args.output, args.params)
 
 
+def _stream_model(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
+    """Keep neighbours and recommendations current from arriving feedback text files."""
+    return ModelFromLines(spark, args.output, args.params)
+
+
 def _stream_trending(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
     """Keep each sliding week's most liked items current from arriving interactions."""
     return TrendingItems(spark, args.output)
@@ -168,7 +191,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     def add(name: str, run: Command, *option_sets: Callable[..., None]) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run, fits=_model_options in option_sets)
+        command.set_defaults(run=run, fits=_model_options in option_sets, text=False)
         command.add_argument("--input", required=True, help="file or folder to read")
         command.add_argument("--output", required=True, help="folder to write to")
         for add_options in option_sets:
@@ -176,6 +199,7 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     add("recommend", _recommend, _text_options, _model_options)
+    add("listings", _listings, _text_options, _model_options)
     add("validate", _validate)
     add("load", _load, _text_options)
     add("fit", _fit, _column_options, _model_options)
@@ -184,9 +208,9 @@ def build_parser() -> argparse.ArgumentParser:
     )
     add("export", _export)
     add("publish", _publish)
-    add("refresh", _refresh, _model_options).add_argument(
-        "--batch", type=int, required=True, help="number of the batch, from 1"
-    )
+    add("release", _release, _model_options)
+    add("refresh", _refresh, _model_options, _batch_options)
+    add("refresh-model", _refresh_model, _model_options, _batch_options)
     add("backfill", _backfill, _model_options).add_argument(
         "--redo", type=date.fromisoformat, nargs="+", default=[], help="months, by their first day"
     )
@@ -197,7 +221,10 @@ def build_parser() -> argparse.ArgumentParser:
     add("query", _query).add_argument(
         "name", choices=sorted(ready_made_queries()), metavar="NAME", help="one of: %(choices)s"
     )
-    add("stream-lines", _stream_lines, _stream_options)
+    add("stream-lines", _stream_lines, _stream_options).add_argument(
+        "--text", action="store_true", help="watch for plain text files, not Parquet"
+    )
+    add("stream-model", _stream_model, _stream_options, _model_options).set_defaults(text=True)
     add("stream-preferences", _stream_preferences, _stream_options)
     add("stream-profiles", _stream_profiles, _stream_options, _model_options)
     add("stream-cosines", _stream_cosines, _stream_options, _model_options)
@@ -218,6 +245,10 @@ def _text_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--strict", action="store_true", help="fail on any bad line")
 
 
+def _batch_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--batch", type=int, required=True, help="number of the batch, from 1")
+
+
 def _column_options(command: argparse.ArgumentParser) -> None:
     command.add_argument(
         "--columns",
@@ -267,5 +298,5 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
     if job is not None:
         trigger = {"processingTime": args.every} if args.every else {}
-        job.watch(args.input, **trigger).awaitTermination()
+        job.watch(args.input, as_text=args.text, **trigger).awaitTermination()
     return 0

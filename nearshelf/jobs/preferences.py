@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearshelf.operators.preferences import is_valid_change, latest_scores, winning_changes
+from nearshelf.operators.preferences import (
+    current_scores,
+    is_valid_change,
+    log_as_changes,
+    winning_changes,
+)
 from nearshelf.sources.snapshots import Snapshots
 
 _CHANGE_COLUMNS = ("change_id", "user_id", "item_id", "op", "score", "changed_at")
@@ -23,17 +28,8 @@ class PreferenceTable:
         self.snapshots = Snapshots(spark, folder)
 
     def seed(self, interactions: DataFrame) -> None:
-        """Enter each pair's latest log row. It has no ``change_id`` and so loses ties in time."""
-        self.merge(
-            latest_scores(interactions).withColumns(
-                {
-                    "change_id": F.lit(None).cast("bigint"),
-                    "op": F.lit("upsert"),
-                    "changed_at": F.col("occurred_at"),
-                }
-            ),
-            screen=False,
-        )
+        """Enter each pair's latest log row, which any change of the same time overrides."""
+        self.merge(log_as_changes(interactions), screen=False)
 
     def merge(self, changes: DataFrame, screen: bool = True) -> None:
         """Merge ``changes`` in one atomic step; with ``screen``, quarantine the invalid ones."""
@@ -45,9 +41,7 @@ class PreferenceTable:
 
     def read(self) -> DataFrame:
         """The current ``user_id``, ``item_id`` and ``score``, with the ``change_id`` behind it."""
-        winners = winning_changes(self.snapshots.read("preferences"))
-        present = winners.where(F.col("op") == "upsert")
-        return present.select("user_id", "item_id", "score", "change_id")
+        return current_scores(self.snapshots.read("preferences"))
 
     def quarantine(self) -> DataFrame:
         """The distinct invalid changes seen so far."""

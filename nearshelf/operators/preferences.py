@@ -57,6 +57,24 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     return top_k_per_key(changes, ["user_id", "item_id"], order, 1).drop("rank")
 
 
+def log_as_changes(interactions: DataFrame) -> DataFrame:
+    """Each pair's latest log row as an upsert. It has no ``change_id``, so loses ties in time."""
+    return latest_scores(interactions).select(
+        F.lit(None).cast("bigint").alias("change_id"),
+        "user_id",
+        "item_id",
+        F.lit("upsert").alias("op"),
+        "score",
+        F.col("occurred_at").alias("changed_at"),
+    )
+
+
+def current_scores(changes: DataFrame) -> DataFrame:
+    """Per pair whose winning change is an upsert, its ``score`` and the ``change_id`` behind it."""
+    present = winning_changes(changes).where(F.col("op") == "upsert")
+    return present.select("user_id", "item_id", "score", "change_id")
+
+
 def sample_items_per_user(interactions: DataFrame, count: int, seed: int = 0) -> DataFrame:
     """Up to ``count`` uniformly drawn items per user, with the best score and ``item_count``.
 

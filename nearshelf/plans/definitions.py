@@ -33,6 +33,7 @@ PARSED_LINES = r"""
                    ELSE 'good' END AS class
     FROM typed"""
 GOOD_LINES = f"SELECT * FROM ({PARSED_LINES}) WHERE class = 'good'"
+GOOD_ROWS = usable(source=f"({GOOD_LINES})")
 
 LAST_VALID_CHANGES = """
     SELECT * FROM preference_changes
@@ -49,6 +50,17 @@ def latest(rows: str = USABLE) -> str:
             PARTITION BY user_id, item_id ORDER BY occurred_at DESC NULLS LAST, score DESC) = 1"""
 
 
+def edited(rows: str = USABLE) -> str:
+    """Each user and item's score after the valid changes, with its ``origin``."""
+    return f"""
+        SELECT user_id, item_id, if(applies, new_score, old_score)::FLOAT AS score,
+               if(applies, 'change', 'log') AS origin
+        FROM (SELECT user_id, item_id, op, l.score AS old_score, c.score AS new_score,
+                     op IS NOT NULL AND NOT coalesce(occurred_at > changed_at, FALSE) AS applies
+              FROM ({latest(rows)}) l FULL JOIN ({LAST_VALID_CHANGES}) c USING (user_id, item_id))
+        WHERE NOT (applies AND op = 'delete')"""
+
+
 def ranked(query: str, keys: str, order: str, count: int, name: str = "rank") -> str:
     """The first ``count`` rows per key, with their place in the column ``name``."""
     return f"""
@@ -158,6 +170,24 @@ def recommendations(
     return best_items(candidates(rows, params, lists), params.num_recommendations)
 
 
+def entries(rows: str = USABLE, params: ModelParams = DEFAULT_PARAMS) -> str:
+    """Both result tables, one row per list entry."""
+    return f"""
+        SELECT 'item' AS kind, item_id AS owner_id, rank, similar_item_id AS item_id,
+               similarity AS weight
+        FROM ({neighbours(rows, params)})
+        UNION ALL SELECT 'user', * FROM ({recommendations(rows, params)})"""
+
+
+def listings(rows: str = USABLE) -> str:
+    """Both result tables, one line of text per list."""
+    return f"""
+        SELECT kind, owner_id, owner_id || chr(9) || '[' || string_agg(
+            '(' || item_id || ',' || round(weight::DECIMAL(38, 9), 6) || ')', ', ' ORDER BY rank
+        ) || ']' AS line
+        FROM ({entries(rows)}) GROUP BY 1, 2"""
+
+
 def filled_with_popular(lists: str, users: str, rows: str, count: int) -> str:
     """The positive entries of ``lists`` and then popular unknown items, for each of ``users``."""
     offers = f"""

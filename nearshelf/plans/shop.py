@@ -8,9 +8,11 @@ from nearshelf.functions.time import utc_midnight
 from nearshelf.params import ModelParams
 from nearshelf.sources.tables import read_table
 
+FEBRUARY = utc_midnight(2026, 2, 1)
 MARCH = utc_midnight(2026, 3, 1)
 APRIL = utc_midnight(2026, 4, 1)
 LAST_WEEK = utc_midnight(2026, 4, 24)
+LAST_DAY = utc_midnight(2026, 4, 30)
 MAY = utc_midnight(2026, 5, 1)
 
 # How many items a page shows.
@@ -20,6 +22,17 @@ ONE_PAGE = ModelParams(num_recommendations=PAGE_SIZE)
 # An item with fewer rows is too new to be relied on.
 ESTABLISHED_ITEMS = ModelParams(min_item_rows=5)
 
+# A small model, with every limit in force.
+COMPACT_MODEL = ModelParams(
+    num_recommendations=PAGE_SIZE,
+    min_item_rows=5,
+    min_user_prefs=3,
+    max_user_prefs=200,
+    max_neighbours=10,
+    profile_size=15,
+    min_cosine=0.2,
+)
+
 
 def feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feedback log."""

@@ -11,6 +11,7 @@ from nearshelf.jobs.publish import ServedLists
 from nearshelf.jobs.text import load_text, read_listings
 from nearshelf.sources.tables import SCHEMAS
 from nearshelf.sources.text import BadLineError, check_files, parse_lines, read_lines, write_lines
+from nearshelf.streaming.ingest import TextIngest
 from tests.support import brute_force
 from tests.support.frames import as_tuples, assert_same_rows, frame
 from tests.support.odd_tables import APRIL, HIGHEST_ID, LOWEST_ID, ODD_LINES, START
@@ -46,6 +47,11 @@ def source(tmp_path):
     return str(folder)
 
 
+def below(rows, folder):
+    """The rows with each ``file_name`` shortened to its part below a folder."""
+    return rows.withColumn("file_name", F.substring_index("file_name", f"{folder}/", -1))
+
+
 def test_good_lines_are_parsed(spark):
     parsed = parse_lines(frame(spark, [(line,) for line in GOOD_LINES], "line string"))
     assert set(as_tuples(parsed)) == {(line, *row, None) for line, row in GOOD_LINES.items()}
@@ -67,7 +73,7 @@ def test_lines_survive_a_trip_through_files(spark, tmp_path, first):
 def test_every_line_is_loaded_or_quarantined(spark, source, tmp_path):
     assert_same_rows(load_text(spark, source, str(tmp_path / "out")), ROWS)
     quarantine = spark.read.parquet(str(tmp_path / "out/quarantine"))
-    assert_same_rows(quarantine, [("headed.txt", "user item score", "bad_id")])
+    assert_same_rows(below(quarantine, source), [("headed.txt", "user item score", "bad_id")])
 
 
 def test_a_strict_load_writes_nothing_if_a_line_is_bad(spark, source, tmp_path):
@@ -90,7 +96,34 @@ def test_line_numbers_run_across_the_splits_of_a_file(spark, set_conf, tmp_path)
         ("clean", 1, 1, 0, 0, 0, None, True),
         ("cut", 2, 1, 1, 0, 0, 2, False),
     ]
-    assert_same_rows(check_files(spark, str(tmp_path)), expected)
+    assert_same_rows(below(check_files(spark, str(tmp_path)), tmp_path), expected)
+
+
+def test_files_of_one_name_in_two_folders_are_told_apart(spark, tmp_path):
+    for day, text in ((1, "1 2 3\n1 2 3\n"), (2, "1 2\n")):
+        (tmp_path / f"day={day}").mkdir()
+        (tmp_path / f"day={day}/part.txt").write_text(text)
+    report = check_files(spark, str(tmp_path)).select("file_name", "first_bad_line_id")
+    assert_same_rows(below(report, tmp_path), [("day=1/part.txt", None), ("day=2/part.txt", 1)])
+
+
+def test_one_command_goes_from_text_files_to_listings(spark, source, tmp_path):
+    output = tmp_path / "out"
+    command = ["listings", "--input", source, "--output", str(output)]
+    assert main([*command, "--strict"]) == 1 and not output.exists()
+    assert main(command) == 0
+    (output / "item_lines/part-of-a-stopped-run.txt").write_text("10\t[]\n")
+    assert main([*command, "--max-neighbours", "1"]) == 0
+    listings = read_listings(spark, str(output)).where("owner_id = 10")
+    assert_same_rows(listings, [("item", 10, "10\t[(30,1.000000)]")])
+
+
+def test_the_line_stream_takes_plain_text_files(spark, source, tmp_path):
+    output = str(tmp_path / "out")
+    assert main(["stream-lines", "--text", "--input", source, "--output", output]) == 0
+    job = TextIngest(spark, output)
+    assert_same_rows(job.read().select("user_id", "item_id", "score"), ROWS)
+    assert_same_rows(below(job.quarantine(), source).select("file_name"), [("headed.txt",)])
 
 
 def test_validation_fails_exactly_if_a_file_has_a_bad_line(spark, source, tmp_path, capsys):
