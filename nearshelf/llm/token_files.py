@@ -7,8 +7,9 @@ A file is a series of segments of whole documents. All of it is little-endian 64
     document offsets   where each document starts among the segment's ids, and where the last ends
     words, escapes, word offsets and escape offsets, as in ``simple8b.Coded``
 
-The Parquet table ``manifest`` beside the files lists them, with the ``start`` of each in the
-whole stream of ids. Spark commits it last, and only files that it names belong to the corpus.
+The versioned table ``manifest`` beside the files lists them, with the ``start`` of each in the
+whole stream of ids. It is committed last, and only files that it names belong to the corpus. So a
+rerun takes effect all at once, and removes nothing.
 """
 
 from __future__ import annotations
@@ -30,7 +31,8 @@ from nearshelf.llm import simple8b
 from nearshelf.llm.texts import text_of
 from nearshelf.llm.tokens import LibraryEncoder, PerWorker, as_tokens
 from nearshelf.sources import files
-from nearshelf.sources.scratch import materialize_table, write_table
+from nearshelf.sources.scratch import materialize_table
+from nearshelf.sources.snapshots import Snapshots
 
 MAGIC = b"SIMPLE8B"
 
@@ -85,13 +87,14 @@ def write_token_files(
     written = materialize_table(ranged.mapInArrow(write, fields))
     # This window sees one row per file.
     start = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
-    return write_table(written.withColumn("start", start), f"{folder}/manifest")
+    with Snapshots(spark, folder).new_version() as draft:
+        return draft.write("manifest", written.withColumn("start", start))
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored document: ``doc_id``, ``start`` in the whole stream, ``n_tokens``, ``tokens``."""
     folder = files.qualified(spark, folder)
-    manifest = spark.read.parquet(f"{folder}/manifest")
+    manifest = Snapshots(spark, folder).read("manifest")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = _file_system(folder)
