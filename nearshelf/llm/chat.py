@@ -92,21 +92,22 @@ def _ordered_calls(messages: DataFrame) -> DataFrame:
     pass, the calls that depend on no waiting call move to the end of the ordered ones.
     """
 
-    def release(state: Column, _: Column) -> Column:
+    def release(state: Column, passes: Column) -> Column:
         def is_blocked(call: Column) -> Column:
-            waits = F.arrays_overlap(call["depends_on"], state["waiting"]["id"])
-            return waits.eqNullSafe(True)
+            return F.arrays_overlap(call["depends_on"], state["waiting"]["id"]).eqNullSafe(True)
 
         ready = F.filter(state["waiting"], lambda call: ~is_blocked(call))
         moved = F.struct(
             F.concat(state["ordered"], ready).alias("ordered"),
             F.filter(state["waiting"], is_blocked).alias("waiting"),
         )
-        return F.when(F.size(state["waiting"]) > 0, moved).otherwise(state)
+        # Every pass moves a call until only cycles are left, and then further ones are skipped.
+        goes_on = (F.size(state["waiting"]) > 0) & (F.size(state["ordered"]) >= passes)
+        return F.when(goes_on, moved).otherwise(state)
 
-    calls = F.array_compact("tool_calls")
-    none = F.array().cast(MESSAGE_TYPES["tool_calls"])
-    queues = F.aggregate(calls, F.struct(none.alias("ordered"), calls.alias("waiting")), release)
+    calls, none = F.array_compact("tool_calls"), F.array().cast(MESSAGE_TYPES["tool_calls"])
+    start = F.struct(none.alias("ordered"), calls.alias("waiting"))
+    queues = F.aggregate(F.sequence(F.lit(0), F.size(calls)), start, release)
     return (
         messages.where(F.size("tool_calls") > 0)
         .select("conv_id", "turn", F.col("tool_calls.id").alias("ids"), F.inline(F.array(queues)))
