@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from nearshelf.llm.crf import Chain, fit_chain, viterbi
 from nearshelf.llm.line_features import PRIOR_WEIGHTS, measure, sum_per_text
 from nearshelf.llm.texts import annotate, text_of, text_runs
+from nearshelf.sources.scratch import materialize_table
 
 # Label 1 is content and label 0 boilerplate. Neighbouring lines tend to be of one kind.
 PRIOR = Chain(np.array(list(PRIOR_WEIGHTS.values())), np.eye(2))
@@ -48,17 +49,17 @@ def fit_line_labeller(
     labelled both ways is bad. Without lines of both kinds the result is ``PRIOR``.
     """
     key = F.col(id_col).alias("id")
-    verdicts = (
+    verdicts = materialize_table(
         labels.select(key, (F.col(label_col).cast("int") > 0).alias("good"))
         .dropna()
         .groupBy("id")
         .agg(F.min("good").alias("good"))
         .join(docs.select(key).distinct(), "id")
-        .orderBy(F.xxhash64("id"))
-        .limit(sample_size)
     )
-    sample = docs.select(key, text_of(text_col).alias("text")).join(F.broadcast(verdicts), "id")
-    excerpts = _excerpts(sample).orderBy("draw").limit(sample_size).toArrow()
+    rank = F.pmod(F.xxhash64("id"), F.lit(max(verdicts.count(), 1)))
+    chosen = verdicts.where(rank < sample_size).orderBy(rank, "id").limit(sample_size)
+    sample = docs.select(key, text_of(text_col).alias("text")).join(F.broadcast(chosen), "id")
+    excerpts = _excerpts(sample.distinct()).orderBy("draw").limit(sample_size).toArrow()
     values = excerpts["features"].combine_chunks()
     features = values.flatten().to_numpy().reshape(-1, len(PRIOR.weights))
     n_lines = values.value_lengths().to_numpy() // len(PRIOR.weights)
