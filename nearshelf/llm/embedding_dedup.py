@@ -27,13 +27,17 @@ _SLACK = 1e-9
 
 @dataclass(frozen=True)
 class VectorDedupParams:
-    """``min_cosine`` decides the result. The other fields only shape the work.
+    """``min_cosine`` decides the result. The sizes only shape the work.
 
     The centroids are fitted on at most ``sample_rows`` vectors. Without ``cells``, their number
     grows with the root of the largest group, which balances assigning against comparing.
+
+    With the whole ``border_width`` no link is lost, but a vector visits more cells the more there
+    are. In many dimensions, a fraction of it still finds nearly all links with far fewer visits.
     """
 
     min_cosine: float = 0.98
+    border_width: float = 1.0
     cells: int | None = None
     sample_rows: int = 100_000
     iterations: int = 10
@@ -41,8 +45,8 @@ class VectorDedupParams:
 
     def __post_init__(self) -> None:
         sizes = (1 if self.cells is None else self.cells, self.sample_rows, self.block_rows)
-        if not 0 < self.min_cosine < 1 or min(sizes) < 1:
-            raise ValueError(f"min_cosine must lie between 0 and 1, and sizes be positive: {self}")
+        if not (0 < self.min_cosine < 1 and 0 <= self.border_width <= 1) or min(sizes) < 1:
+            raise ValueError(f"Shares must lie between 0 and 1, and sizes be positive: {self}")
 
 
 def near_duplicate_vectors(
@@ -139,7 +143,7 @@ def _assign_cells(distinct: DataFrame, params: VectorDedupParams) -> DataFrame:
     the linking angle of its centroid.
     """
     shared = distinct.sparkSession.sparkContext.broadcast(_fit_centroids(distinct, params))
-    half_distance = math.sqrt(2 - 2 * params.min_cosine) / 2
+    border = params.border_width * math.sqrt(2 - 2 * params.min_cosine) / 2
     central_cosine = math.sqrt((1 + params.min_cosine) / 2)
 
     def describe(vectors: pa.Array) -> Iterator[dict[str, np.ndarray]]:
@@ -148,7 +152,7 @@ def _assign_cells(distinct: DataFrame, params: VectorDedupParams) -> DataFrame:
             cosines = _unit_rows(vectors[strip], centroids.shape[1]) @ centroids.T
             home, best = cosines.argmax(axis=1), cosines.max(axis=1)
             apart = np.sqrt(np.maximum(2 - 2 * centroids[home] @ centroids.T, 0))
-            is_near = best[:, None] - cosines <= half_distance * apart + _SLACK
+            is_near = best[:, None] - cosines <= border * apart + _SLACK
             offsets, cells = offsets_of(is_near.sum(axis=1)), np.nonzero(is_near)[1]
             yield {
                 "home": home,

@@ -127,6 +127,17 @@ def test_vector_links_equal_those_of_all_pairs_whatever_the_cells(spark, shape):
     ]
 
 
+def test_a_narrow_border_keeps_recall_high_in_many_dimensions(spark):
+    chance = np.random.default_rng(5)
+    originals = chance.normal(size=(1000, 64))
+    vectors = np.vstack([originals, originals + chance.normal(size=(1000, 64)) * 0.15])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    all_links = (unit @ unit.T >= 0.98).sum() - len(unit)
+    rows = frame(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())], VECTORS)
+    found = near_duplicate_vectors(rows, VectorDedupParams(border_width=0.2, cells=50))
+    assert 0.98 * all_links <= found.agg(F.sum("n_links")).first()[0] <= all_links
+
+
 def test_a_crowd_of_near_copies_gets_one_centroid():
     crowd = np.eye(8)[0] + np.random.default_rng(3).normal(size=(300, 8)) * 0.01
     crowd /= np.linalg.norm(crowd, axis=1, keepdims=True)
