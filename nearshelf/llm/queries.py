@@ -122,16 +122,17 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 2048 tokens."""
-    return packing_plan(read_corpus_table(spark, data_dir, "documents"))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    pieces = checksummed_pieces(docs).drop("tokens")
+    return packing.place_pieces(pieces, packing.shard_count(docs.count()))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Pack documents, with a checksum of each piece's ids in the place of the ids themselves."""
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """Documents tokenised and cut for packing, each piece with ``ids_crc32`` of its ``tokens``."""
     tokenised = tokenize(docs, tokenizer_file(WORD_TOKENIZER), end_id=PACKED_END_ID)
-    pieces = packing.cut_pieces(tokenised).select(
-        "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens"
+    return packing.cut_pieces(tokenised).select(
+        "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "tokens"
     )
-    return packing.place_pieces(pieces, packing.shard_count(docs.count()))
 
 
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
