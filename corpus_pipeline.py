@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearshelf.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
+from nearshelf.llm.packing import place_pieces, shard_count
 from nearshelf.llm.quality import fit_line_labeller, judge_quality
-from nearshelf.llm.queries import packing_plan, read_corpus_table
+from nearshelf.llm.queries import checksummed_pieces, read_corpus_table
 from nearshelf.llm.simhash import drop_near_duplicates
 from nearshelf.sources.scratch import materialize_table
 
@@ -42,8 +43,11 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its sequence and offset. A null text has its end id."""
-    return packing_plan(docs)
+    """Every piece of every document with its ``tokens``, its sequence and its offset there.
+
+    A null or empty text has only its end id. ``assemble_sequences`` joins and pads the pieces.
+    """
+    return place_pieces(checksummed_pieces(docs), shard_count(docs.count()))
 
 
 STAGES = [
