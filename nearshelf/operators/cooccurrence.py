@@ -116,18 +116,11 @@ def item_dot_products(user_pairs: DataFrame) -> DataFrame:
     )
 
 
-def liked_together(ratings: DataFrame) -> DataFrame:
-    """One row per ``user_id`` and two items, ``item_a < item_b``, that the user likes."""
-    tiles = pack_tiles(ratings.where(F.col("score") > 0), ["user_id"], ["item_id"], "user_size")
-    found = to_pairs(partner_lists(tiles)).select("user_id", "a.item_id", "b.item_id")
-    return found.toDF("user_id", "item_a", "item_b")
-
-
 def liked_both(ratings: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``liked_together`` for the stored distinct pairs ``wanted``. No other is made.
+    """Each of the stored distinct pairs ``wanted``, once per ``user_id`` who likes both items.
 
-    Each pair is listed at the item that is in fewer of them, which keeps every list short, and a
-    liked item's list is intersected with the user's likes, which their limit bounds.
+    No other pair is made. Each is listed at the item that is in fewer of them, which keeps every
+    list short, and a liked item's list is intersected with the user's bounded likes.
     """
     ends = wanted.select(F.explode(F.array("item_a", "item_b")).alias("item_id"))
     a, b, at_a = F.col("item_a"), F.col("item_b"), F.col("count_a") <= F.col("count_b")

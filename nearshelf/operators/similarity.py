@@ -6,6 +6,7 @@ item's norm, while a user adds each *distinct* product of two items' scores to t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -48,12 +49,13 @@ def similar_pairs(
     min_cosine: float,
     by: Sequence[str] = (),
     item_filter: Callable[[DataFrame], DataFrame] | None = None,
+    min_dot: float = -math.inf,
 ) -> DataFrame:
     """The pairs ``item_a < item_b`` that reach ``min_cosine``, with ``dot`` and ``cosine``.
 
     This equals thresholding the cosines of all ``item_dot_products``, but drops nearly every
     pair in the task that sums it: a dot below ``min_cosine`` times the smaller squared norm
-    cannot pass, whatever the larger one is.
+    cannot pass, whatever the larger one is. Nor does one below ``min_dot``.
 
     ``ratings`` is read several times and should be a stored table. ``item_filter`` narrows the
     ``item_norms`` to the items that take part, which is cheaper than filtering their ratings.
@@ -73,11 +75,12 @@ def similar_pairs(
     )
     ends = ["item_id", "partner_id"]
     dots = striped_dots(split, norms, products or 0, by)
+    may_pass = F.col("dot") >= min_dot
     if min_cosine > ROUNDING_SLACK:
-        may_pass = F.col("dot") >= (min_cosine - ROUNDING_SLACK) * F.col("norm_sq")
-        dots = dots.where(may_pass | (F.col("salt") > 0))
+        may_pass &= F.col("dot") >= (min_cosine - ROUNDING_SLACK) * F.col("norm_sq")
+    dots = dots.where(may_pass | (F.col("salt") > 0))
     if any_salted or split.rescored is not None:
-        dots = dots.groupBy(*ends, "norm_sq", *by).agg(F.sum("dot").alias("dot"))
+        dots = dots.groupBy(*ends, "norm_sq", *by).agg(F.sum("dot").alias("dot")).where(may_pass)
 
     partners = norms.select("item_id", "norm_sq", *by).toDF("partner_id", "partner_norm_sq", *by)
     pairs = lookup(dots, partners, ["partner_id", *by]).select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from nearshelf.functions.numeric import round9, share_count, share_of
 from nearshelf.functions.text import clean_label
 from nearshelf.functions.time import age_in
-from nearshelf.operators.cooccurrence import like_counts, liked_together
+from nearshelf.operators.cooccurrence import like_counts
 from nearshelf.operators.filters import (
     as_interactions,
     best_scores,
@@ -136,16 +136,16 @@ def association_measures(ratings: DataFrame, min_shared_users: int) -> DataFrame
     users = F.lit(ratings.select("user_id").distinct().count())
     shared, fans_a, fans_b = F.col("shared_users"), F.col("fans_a"), F.col("fans_b")
     observed, expected = exact_product(shared, users), exact_product(fans_a, fans_b)
-    fans = like_counts(ratings).where(F.col("fans") >= min_shared_users)
-    fans = broadcast_if_small(materialize(fans))
-    frequent = (
-        liked_together(lookup(ratings, fans, ["item_id"], "semi"))
-        .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("shared_users"))
-        .where(shared >= min_shared_users)
-    )
+    likes = ratings.where(F.col("score") > 0).select("user_id", "item_id", "user_size").distinct()
+    # With every like as a score of 1, a dot counts the shared users.
+    frequent = similar_pairs(
+        materialize_table(likes.withColumns({"score": F.lit(1.0), "copies": F.lit(1)})),
+        min_cosine=0.0,
+        item_filter=lambda norms: norms.where(F.col("row_count") >= min_shared_users),
+        min_dot=min_shared_users,
+    ).withColumn("shared_users", F.col("dot").cast("bigint"))
     return (
-        lookup_both(frequent, fans)
+        lookup_both(frequent, like_counts(ratings))
         .where(observed > expected)
         .select(
             "item_a",
