@@ -10,6 +10,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearshelf.sources.scratch import materialize
+
 # A task aggregates this many rows in a hash table that is still quick to probe.
 ROWS_PER_TASK = 300_000
 # To go wider than this is left to the session's own setting.
@@ -74,7 +76,7 @@ def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     hashed = F.xxhash64(*(F.col(key).cast("bigint") for key in keys))
     hashes = wanted.select(hashed).distinct().limit(MAX_MAPPED_KEYS + 1).toArrow()[0].to_numpy()
     if len(hashes) > MAX_MAPPED_KEYS:
-        return lookup(rows, broadcast_if_small(wanted.distinct()), keys, "semi")
+        return lookup(rows, broadcast_if_small(materialize(wanted.distinct())), keys, "semi")
     slots = np.zeros(_SLOTS_PER_KEY * len(hashes) + 1, np.uint8)
     slots[hashes % len(slots)] = 1
     slot = F.pmod(hashed, F.lit(len(slots))).cast("int")

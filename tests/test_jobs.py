@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nearshelf import ModelParams
-from nearshelf.jobs import erasure
+from nearshelf.jobs import erasure, ledger
 from nearshelf.jobs.backfill import backfill_months, read_months
 from nearshelf.jobs.erasure import ErasableStore, ErasureError
 from nearshelf.jobs.incremental import SimilarityState
@@ -34,7 +34,8 @@ def test_each_refresh_equals_a_fit_on_all_rows_so_far(spark, odd_dir, tmp_path,
         assert_same_rows(state.neighbours(), brute_force.neighbours(loaded, params))
 
 
-def test_withdrawing_a_user_revives_a_pair_that_they_never_shared(spark, tmp_path):
+def test_withdrawing_a_user_revives_a_pair_that_they_never_shared(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "SMALL_BATCH_SHARE", 1_000)
     state = SimilarityState(spark, str(tmp_path), ModelParams(max_user_prefs=2))
     state.apply(1, frame(spark, [(1, 10, 0.1), (1, 20, 0.1), (2, 10, 249.7), (2, 30, 3.3)]))
     state.apply(2, frame(spark, [(2, 40, 1.0)]))
@@ -42,7 +43,8 @@ def test_withdrawing_a_user_revives_a_pair_that_they_never_shared(spark, tmp_pat
     assert_same_rows(state.pairs(2), [(10, 20, 1.0)])
 
 
-def test_a_weak_pair_that_grows_strong_gets_its_whole_dot(spark, tmp_path):
+def test_a_weak_pair_that_grows_strong_gets_its_whole_dot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "SMALL_BATCH_SHARE", 1_000)
     first = [(1, 10, 1.0), (1, 20, 1.0), (2, 10, 2.0), (2, 30, 1.0), (3, 20, 2.0), (3, 40, 1.0)]
     second = [(4, 10, 1.5), (4, 20, 1.5)]
     state = SimilarityState(spark, str(tmp_path))
