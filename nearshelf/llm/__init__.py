@@ -6,6 +6,7 @@ They share these conventions:
   any input column of the same name and leaves the others alone.
 - A null text is an empty text, and bytes that are not UTF-8 count as U+FFFD.
 - Every text is read whole, and an empty table gives an empty result.
-- Whatever is read twice is stored under ``spark.checkpoint.dir``, and random draws come from
-  hashes of the data, so a task that is run again gives the same rows.
+- An input may be scanned more than once, so it should be a stored table.
+- Intermediate results lie under ``spark.checkpoint.dir``, and random draws come from hashes of the
+  data, so a task that is run again gives the same rows.
 """

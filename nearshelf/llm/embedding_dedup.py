@@ -128,7 +128,7 @@ def _fit_centroids(distinct: DataFrame, params: VectorDedupParams) -> np.ndarray
     most = math.ceil(params.sample_rows / _LEAST_SAMPLE_PER_CELL)
     cells = params.cells or min(math.ceil(math.sqrt(largest / 32)), most)
     size = min(cells * _SAMPLE_PER_CELL, params.sample_rows)
-    likely = F.pmod("digest.a", F.lit(total)) < 2 * size
+    likely = F.pmod("digest.a", F.lit(total)) < 2 * max(size, _SAMPLE_PER_CELL)
     sample = distinct.where(likely).orderBy("digest.b").limit(size).select("vector").toArrow()
     vectors = sample["vector"].combine_chunks()
     points = _unit_rows(vectors, int(vectors.value_lengths().to_numpy().max()))

@@ -79,8 +79,10 @@ def fit_pitman_yor(
     samples = union_all(sweeps)
     sampled = union_all([words, _only(samples, Kind.SAMPLED_WORDS), _only(pairs, Kind.MENTIONS)])
     profiles = _store(per_shard(sampled, shards, steps.profile_words))
-    posterior = Posterior(steps, roots, tokens)
-    terms, lanes = _ranked_terms(posterior, profiles, len(ranked)), _lanes(pairs, shards, tokens)
+    loads = _tokens_per_shard(pairs, shards)
+    posterior = Posterior(steps, roots, int(loads.sum()))
+    terms = _ranked_terms(posterior, profiles, len(ranked))
+    lanes = np.rint(loads / max(loads.mean(), 1)).clip(1).astype(np.int64)
     kinds = (Kind.PROFILES, Kind.REPEATED, Kind.SINGLES, Kind.SEATS)
     return PitmanYorModel(
         _only(union_all([profiles, pairs, samples]), *kinds),
@@ -125,12 +127,11 @@ def _ranked_terms(posterior: Posterior, profiles: DataFrame, size: int) -> np.nd
     return terms
 
 
-def _lanes(pairs: DataFrame, shards: int, tokens: int) -> np.ndarray:
-    """Per shard, how many times an even share of the tokens it holds, and at least 1."""
-    lanes = np.ones(shards, np.int64)
+def _tokens_per_shard(pairs: DataFrame, shards: int) -> np.ndarray:
+    tokens = np.zeros(shards, np.int64)
     for shard, payload in _only(pairs, Kind.TOTALS).select("shard", "payload").collect():
-        lanes[shard] = max(round(unpack(payload).item() * shards / tokens), 1)
-    return lanes
+        tokens[shard] = unpack(payload).item()
+    return tokens
 
 
 def _store(parcels: DataFrame) -> DataFrame:
