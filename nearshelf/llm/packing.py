@@ -7,8 +7,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType, VariantType
 
 from nearshelf.llm.tokens import TOKEN_TYPE
 
@@ -63,7 +64,7 @@ def place_pieces(pieces: DataFrame, shards: int, *, window: int = WINDOW) -> Dat
     pieces = pieces.drop("sequence_id", "offset")
     dealt = (
         pieces.select(F.struct("*").alias("piece"), "length")
-        .withColumn("draw", F.xxhash64("piece"))
+        .withColumn("draw", F.xxhash64(*map(_hashable, pieces.schema)))
         .withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
         .repartitionById(shards, "shard")
         .sortWithinPartitions(F.desc("length"), "draw")
@@ -81,6 +82,12 @@ def place_pieces(pieces: DataFrame, shards: int, *, window: int = WINDOW) -> Dat
     return dealt.mapInArrow(place, schema).select("piece.*", "sequence_id", "offset")
 
 
+def _hashable(field: StructField) -> Column:
+    """A column of the piece. Spark hashes no maps or variants, so nested values go as JSON."""
+    value, nested = F.col("piece")[field.name], ArrayType | MapType | StructType | VariantType
+    return F.to_json(value) if isinstance(field.dataType, nested) else value
+
+
 def assemble_sequences(placed: DataFrame, *, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
     """Per ``sequence_id``: its ``tokens``, ``n_tokens`` before padding, and ``piece_offsets``.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from nearshelf.llm import queries
-from nearshelf.llm.packing import OpenWindows, assemble_sequences, pack
+from nearshelf.llm.packing import OpenWindows, assemble_sequences, pack, place_pieces
 from nearshelf.llm.tokens import tokenizer_file
 from tests.support.frames import assert_same_rows, frame, table_rows
 
@@ -66,6 +66,15 @@ def test_every_id_of_odd_documents_lies_in_exactly_one_place(spark):
     assert_same_rows(pack(docs.repartition(5), 2, window=8), placed)
 
 
+def test_columns_of_any_type_and_name_travel_with_their_pieces(spark):
+    pieces = spark.range(1, 9).selectExpr(
+        "id AS length", "map('size', id) AS piece", "parse_json('1') AS `a.b`"
+    )
+    placed = place_pieces(pieces, 1, window=9).collect()
+    assert sequence_lengths(placed) == [9] * 4
+    assert all(row.piece == {"size": row.length} for row in placed)
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     docs = tokenised(spark, [(1, [1] * 5), (2, [2] * 2), (3, [3] * 4)])
     sequences = assemble_sequences(pack(docs, 1, window=8), window=8, pad_id=9).collect()
