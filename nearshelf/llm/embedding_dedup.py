@@ -131,7 +131,8 @@ def _fit_centroids(distinct: DataFrame, params: VectorDedupParams) -> np.ndarray
     likely = F.pmod("digest.a", F.lit(total)) < 2 * max(size, _SAMPLE_PER_CELL)
     sample = distinct.where(likely).orderBy("digest.b").limit(size).select("vector").toArrow()
     vectors = sample["vector"].combine_chunks()
-    points = _unit_rows(vectors, int(vectors.value_lengths().to_numpy().max()))
+    # Centroids get the usual length, so that one stray vector cannot widen all the others.
+    points = _unit_rows(vectors, int(np.median(vectors.value_lengths().to_numpy())))
     return spherical_k_means(points, cells, params)
 
 

@@ -1,6 +1,7 @@
 """SimHash and embedding near-deduplication against comparisons of all pairs."""
 
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -144,6 +145,17 @@ def test_a_crowd_of_near_copies_gets_one_centroid():
     assert len(embedding_dedup.spherical_k_means(crowd, 10, VectorDedupParams())) == 1
 
 
+def test_stray_lengths_link_among_themselves_and_do_not_widen_the_centroids(spark):
+    usual = np.random.default_rng(4).normal(size=(200, 32)).tolist()
+    stray = [[0.0] * 32 + [size] * 200_000 for size in (1.0, 2.0)] + [[1.0], [3.0]]
+    rows = frame(spark, [(n, vector, 0) for n, vector in enumerate(usual + stray)], VECTORS)
+    k_means = mock.Mock(wraps=embedding_dedup.spherical_k_means)
+    with mock.patch.object(embedding_dedup, "spherical_k_means", k_means):
+        found = near_duplicate_vectors(rows, VectorDedupParams(cells=204))
+    assert k_means.call_args.args[0].shape == (204, 32)
+    assert_same_rows(found.where(~F.col("kept")), [(201, 1, 200, False), (203, 1, 202, False)])
+
+
 def test_odd_vectors_link_with_nothing(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 1.0], [1.0, -inf]]
