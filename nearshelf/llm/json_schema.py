@@ -1,97 +1,208 @@
-"""Check JSON values against JSON Schemas, both in variant columns, with SQL functions alone."""
+"""Check JSON values against JSON Schemas, both in variant columns, with SQL functions alone.
+
+A node is a part of the value with a schema that it must meet, and nodes are visited level by level.
+Each branch of an anyOf or oneOf opens a ``scope`` of its own. The errors in it are not reported,
+but count the branch as failed when the choices are settled at the end, the innermost first.
+"""
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The keywords that bound a number, the length of a string and the length of an array.
+# The keywords that bound a number or a size: the type they apply to, and how they are breached.
 _BOUNDS = {
-    "number": ("minimum", "maximum"),
-    "string": ("minLength", "maxLength"),
-    "array": ("minItems", "maxItems"),
+    "minimum": ("number", operator.gt),
+    "maximum": ("number", operator.lt),
+    "exclusiveMinimum": ("number", operator.ge),
+    "exclusiveMaximum": ("number", operator.le),
+    "minLength": ("string", operator.gt),
+    "maxLength": ("string", operator.lt),
+    "minItems": ("array", operator.gt),
+    "maxItems": ("array", operator.lt),
 }
+_CHOICES = ("anyOf", "oneOf")
 # The JSON types by the first character of their canonical text. Any other is a number.
 _TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+# Spark parses no JSON that is nested deeper.
+_MAX_DEPTH = 1_000
+
+_ERRORS = "array<struct<scope string, text string>>"
+_OPEN_CHOICES = "array<struct<scope string, path string, keyword string, branches array<string>>>"
 
 
 def schema_errors(value: Column, schema: Column) -> Column:
-    """The sorted breaches as 'path: keyword', such as '$.stops[1].city: required'.
+    """The sorted distinct breaches as 'path: keyword', such as '$.stops[1].city: required'.
 
-    It knows type, enum, const, required, properties, additionalProperties, items and the bounds of
-    numbers, strings and arrays, at any depth. Other keywords are ignored. A value and its parts
-    are visited level by level, and a schema has no more levels than opening braces.
+    It knows type, enum, const, required, properties, additionalProperties, items, uniqueItems, the
+    bounds of numbers, strings and arrays, allOf, anyOf, oneOf and $ref, at any depth. A $ref must
+    name the schema or a member of it, as '#/$defs/stop' does, and is a breach if it leads nowhere
+    or in a circle. Other keywords, such as pattern and format, are ignored.
     """
-    root = F.array(_node(F.lit("$"), value, schema))
-    start = F.struct(root.alias("nodes"), F.array().cast("array<string>").alias("errors"))
+    top, no_refs = F.lit(""), F.array().cast("array<string>")
+    start = F.struct(
+        F.array(_node(F.lit("$"), value, schema, top, top, no_refs)).alias("nodes"),
+        F.array().cast(_ERRORS).alias("errors"),
+        F.array().cast(_OPEN_CHOICES).alias("choices"),
+    )
 
     def descend(state: Column, _: Column) -> Column:
-        found = F.flatten(F.transform(state["nodes"], _breaches))
-        parts = F.flatten(F.transform(state["nodes"], _parts))
-        return F.struct(parts.alias("nodes"), F.concat(state["errors"], found).alias("errors"))
-
-    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(schema), F.lit(r"\{")))
-    return F.aggregate(levels, start, descend, lambda state: F.array_sort(state["errors"]))
-
-
-def _node(path: Column, value: Column, schema: Column) -> Column:
+        nodes = state["nodes"]
+        below = F.transform(nodes, lambda node: F.concat(_parts(node), _also_to_meet(node, schema)))
+        breaches = F.transform(nodes, lambda node: _breaches(node, schema))
+        deeper = F.struct(
+            F.flatten(below).alias("nodes"),
+            F.concat(state["errors"], F.flatten(breaches)).alias("errors"),
+            F.concat(state["choices"], F.flatten(F.transform(nodes, _choices))).alias("choices"),
+        )
+        return F.when(F.size(nodes) > 0, deeper).otherwise(state)
+
+    def report(state: Column) -> Column:
+        errors = F.aggregate(F.reverse(state["choices"]), state["errors"], _settle)
+        outermost = F.filter(errors, lambda error: error["scope"] == top)
+        return F.sort_array(F.array_distinct(outermost["text"]))
+
+    # A schema has no more levels than opening braces, but references repeat them as values nest.
+    text, nesting = F.to_json(schema), F.regexp_count(F.to_json(value), F.lit(r"[\[{]"))
+    laps = F.when(text.contains('"$ref"'), F.least(nesting, F.lit(_MAX_DEPTH)) + 1).otherwise(1)
+    levels = F.sequence(F.lit(0), F.regexp_count(text, F.lit(r"\{")) * laps)
+    return F.aggregate(levels, start, descend, report)
+
+
+def _node(
+    path: Column, value: Column, schema: Column, key: Column, scope: Column, refs: Column
+) -> Column:
+    """``key`` tells a node from all others. ``refs`` were followed without leaving its value."""
     types = F.create_map(*(F.lit(text) for pair in _TYPES.items() for text in pair))
     kind = F.coalesce(F.try_element_at(types, F.left(F.to_json(value), F.lit(1))), F.lit("number"))
-    fields = {"path": path, "value": value, "schema": schema, "type": kind}
+    fields = dict(path=path, value=value, schema=schema, type=kind, key=key, scope=scope, refs=refs)
     return F.struct(*(column.alias(name) for name, column in fields.items()))
 
 
-def _breaches(node: Column) -> Column:
-    """The errors of a value itself, without those of its parts."""
-    path, value, schema, kind = node["path"], node["value"], node["schema"], node["type"]
+def _keyword(node: Column, name: str, as_type: str) -> Column:
+    return F.try_variant_get(node["schema"], f"$['{name}']", as_type)
+
 
-    def keyword(name: str, as_type: str) -> Column:
-        return F.try_variant_get(schema, f"$.{name}", as_type)
+def _error(scope: Column, *text: Column) -> Column:
+    return F.struct(scope.alias("scope"), F.concat(*text).alias("text"))
 
+
+def _breaches(node: Column, root: Column) -> Column:
+    """The errors of a value itself, without those of its parts."""
+    path, value, kind, scope = node["path"], node["value"], node["type"], node["scope"]
     number, text = F.try_variant_get(value, "$", "double"), F.to_json(value)
-    wanted = F.coalesce(keyword("type", "array<string>"), F.array(keyword("type", "string")))
+    one_type = F.array(_keyword(node, "type", "string"))
+    wanted = F.coalesce(_keyword(node, "type", "array<string>"), one_type)
     as_integer = (kind == "number") & (number == F.rint(number))
     as_integer &= F.array_contains(wanted, "integer")
-    options = F.transform(keyword("enum", "array<variant>"), lambda option: F.to_json(option))
+    has_repeats = F.size(F.array_distinct(_texts(_items(value)))) < F.size(_items(value))
     broken = {
-        "not allowed": F.to_json(schema) == "false",
+        "not allowed": ~F.try_variant_get(node["schema"], "$", "boolean"),
         "type": ~F.array_contains(wanted, kind) & ~as_integer,
-        "enum": ~F.array_contains(options, text),
-        "const": F.to_json(keyword("const", "variant")) != text,
+        "enum": ~F.array_contains(_texts(_keyword(node, "enum", "array<variant>")), text),
+        "const": F.to_json(_keyword(node, "const", "variant")) != text,
+        "uniqueItems": F.when(_keyword(node, "uniqueItems", "boolean"), has_repeats),
+        "$ref": _keyword(node, "$ref", "string").isNotNull() & _referred(node, root).isNull(),
     }
     sizes = {
         "number": number,
         "string": F.length(F.try_variant_get(value, "$", "string")),
         "array": F.size(_items(value)),
     }
-    for sized, (least, most) in _BOUNDS.items():
-        broken[least] = (kind == sized) & (keyword(least, "double") > sizes[sized])
-        broken[most] = (kind == sized) & (keyword(most, "double") < sizes[sized])
-    own = [F.when(test, F.concat(path, F.lit(f": {name}"))) for name, test in broken.items()]
-    absent = F.array_except(keyword("required", "array<string>"), F.map_keys(_members(value)))
-    missing = F.transform(absent, lambda key: F.concat(path, F.lit("."), key, F.lit(": required")))
-    return F.array_compact(F.concat(F.array(*own), F.coalesce(missing, F.array())))
+    for name, (sized, is_breached) in _BOUNDS.items():
+        broken[name] = (kind == sized) & is_breached(_keyword(node, name, "double"), sizes[sized])
+    own = [F.when(test, _error(scope, path, F.lit(f": {name}"))) for name, test in broken.items()]
+    required = _keyword(node, "required", "array<string>")
+    missing = F.transform(
+        F.array_except(F.array_compact(required), F.map_keys(_members(value))),
+        lambda key: _error(scope, path, F.lit("."), key, F.lit(": required")),
+    )
+    return F.concat(F.array_compact(F.array(*own)), F.coalesce(missing, F.array()))
 
 
 def _parts(node: Column) -> Column:
     """The members or items of a value for which its schema has a schema."""
-    path, value, schema = node["path"], node["value"], node["schema"]
-    declared = F.try_variant_get(schema, "$.properties", "map<string, variant>")
-    further = F.try_variant_get(schema, "$.additionalProperties", "variant")
+    declared = _keyword(node, "properties", "map<string, variant>")
+    further = _keyword(node, "additionalProperties", "variant")
 
-    def member(entry: Column) -> Column:
+    def part(step: Column, place: Column, value: Column, schema: Column) -> Column:
+        path, no_refs = F.concat(node["path"], step), F.array().cast("array<string>")
+        return _node(path, value, schema, _key(node, "part", place), node["scope"], no_refs)
+
+    def member(entry: Column, place: Column) -> Column:
         own = F.coalesce(F.try_element_at(declared, entry["key"]), further)
-        return _node(F.concat(path, F.lit("."), entry["key"]), entry["value"], own)
+        return part(F.concat(F.lit("."), entry["key"]), place, entry["value"], own)
 
     def item(element: Column, place: Column) -> Column:
-        own = F.try_variant_get(schema, "$.items", "variant")
-        return _node(F.concat(path, F.lit("["), place.cast("string"), F.lit("]")), element, own)
+        step = F.concat(F.lit("["), place.cast("string"), F.lit("]"))
+        return part(step, place, element, _keyword(node, "items", "variant"))
 
-    members = F.transform(F.map_entries(_members(value)), member)
-    parts = F.coalesce(members, F.transform(_items(value), item), F.array())
+    members = F.transform(F.map_entries(_members(node["value"])), member)
+    parts = F.coalesce(members, F.transform(_items(node["value"]), item), F.array())
     return F.filter(parts, lambda part: part["schema"].isNotNull())
 
 
+def _also_to_meet(node: Column, root: Column) -> Column:
+    """The same value with the schema that its own refers to, and with those that it lists."""
+    path, value = node["path"], node["value"]
+
+    def listed(name: str) -> Column:
+        def branch(schema: Column, place: Column) -> Column:
+            key = _key(node, name, place)
+            scope = key if name in _CHOICES else node["scope"]
+            return _node(path, value, schema, key, scope, node["refs"])
+
+        return F.transform(_keyword(node, name, "array<variant>"), branch)
+
+    target, key = _referred(node, root), _key(node, "$ref", F.lit(0))
+    refs = F.array_append(node["refs"], _keyword(node, "$ref", "string"))
+    referred = F.array(_node(path, value, target, key, node["scope"], refs))
+    lists = [F.when(target.isNotNull(), referred), *map(listed, ("allOf", *_CHOICES))]
+    return F.flatten(F.array_compact(F.array(*lists)))
+
+
+def _referred(node: Column, root: Column) -> Column:
+    """The schema that a node's $ref points to, unless the value has been led there before."""
+
+    def enter(schema: Column, step: Column) -> Column:
+        name = F.replace(F.replace(step, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        return F.try_element_at(_members(schema), name)
+
+    ref = _keyword(node, "$ref", "string")
+    target = F.aggregate(F.regexp_extract_all(ref, F.lit("/([^/]*)")), root, enter)
+    return F.when(ref.rlike("^#(/|$)") & ~F.array_contains(node["refs"], ref), target)
+
+
+def _choices(node: Column) -> Column:
+    """A node's anyOf and oneOf, each with the scopes of its ``branches``."""
+
+    def choice(name: str) -> Column:
+        options = _keyword(node, name, "array<variant>")
+        branches = F.transform(options, lambda _, place: _key(node, name, place)).alias("branches")
+        own = (node[field].alias(field) for field in ("scope", "path"))
+        return F.when(options.isNotNull(), F.struct(*own, F.lit(name).alias("keyword"), branches))
+
+    return F.array_compact(F.array(*map(choice, _CHOICES)))
+
+
+def _settle(errors: Column, choice: Column) -> Column:
+    """Add a choice's own error if none of its branches is met, or several of a oneOf."""
+    met = F.size(F.array_except(choice["branches"], errors["scope"]))
+    fails = (met == 0) | ((met > 1) & (choice["keyword"] == "oneOf"))
+    error = _error(choice["scope"], choice["path"], F.lit(": "), choice["keyword"])
+    return F.when(fails, F.array_append(errors, error)).otherwise(errors)
+
+
+def _key(parent: Column, step: str, place: Column) -> Column:
+    return F.concat(parent["key"], F.lit(f"/{step}"), place.cast("string"))
+
+
+def _texts(values: Column) -> Column:
+    return F.transform(values, lambda value: F.to_json(value))
+
+
 def _members(value: Column) -> Column:
     return F.try_variant_get(value, "$", "map<string, variant>")
 
