@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearshelf.llm.json_schema import schema_errors
+from nearshelf.llm.json_values import canonical_object, parse_strictly
 from nearshelf.operators.frames import union_all
 from nearshelf.operators.joins import lookup
 from nearshelf.operators.ranking import with_offsets
@@ -27,6 +28,8 @@ MESSAGE_TYPES = {
 }
 
 _CALL = ["conv_id", "call_id"]
+# The wave of a call that no pass has freed. It sorts after all others.
+_WAITING = 2**31 - 1
 
 
 def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
@@ -88,47 +91,61 @@ def transcripts(items: DataFrame, max_items: int = 1_000) -> DataFrame:
 def _ordered_calls(messages: DataFrame) -> DataFrame:
     """One row per call, with its ``step`` and the calls of other turns that it ``awaits``.
 
-    Turns are in topological order already, so Kahn's algorithm runs within each message: pass after
-    pass, the calls that depend on no waiting call move to the end of the ordered ones.
+    Turns are in topological order already, so the calls need sorting only within their message.
     """
+    ids = F.col("calls.id")
 
-    def release(state: Column, passes: Column) -> Column:
-        def is_blocked(call: Column) -> Column:
-            return F.arrays_overlap(call["depends_on"], state["waiting"]["id"]).eqNullSafe(True)
+    def places_needed(call: Column) -> Column:
+        own = F.array_intersect(F.array_compact(call["depends_on"]), ids)
+        return F.coalesce(F.transform(own, lambda name: F.array_position(ids, name) - 1), F.array())
 
-        ready = F.filter(state["waiting"], lambda call: ~is_blocked(call))
-        moved = F.struct(
-            F.concat(state["ordered"], ready).alias("ordered"),
-            F.filter(state["waiting"], is_blocked).alias("waiting"),
-        )
-        # Every pass moves a call until only cycles are left, and then further ones are skipped.
-        goes_on = (F.size(state["waiting"]) > 0) & (F.size(state["ordered"]) >= passes)
-        return F.when(goes_on, moved).otherwise(state)
+    def ranked(wave: Column, place: Column) -> Column:
+        call = F.col("calls")[place]
+        awaits = F.array_except(F.array_compact(call["depends_on"]), ids)
+        fields = {"wave": wave, "place": place, "call": call, "awaits": awaits}
+        return F.struct(*(column.alias(name) for name, column in fields.items()))
 
-    calls, none = F.array_compact("tool_calls"), F.array().cast(MESSAGE_TYPES["tool_calls"])
-    start = F.struct(none.alias("ordered"), calls.alias("waiting"))
-    queues = F.aggregate(F.sequence(F.lit(0), F.size(calls)), start, release)
+    ordered = F.sort_array(F.transform(_waves(F.col("needs")), ranked))
     return (
         messages.where(F.size("tool_calls") > 0)
-        .select("conv_id", "turn", F.col("tool_calls.id").alias("ids"), F.inline(F.array(queues)))
-        .select("*", F.posexplode(F.concat("ordered", "waiting")).alias("place", "call"))
+        .withColumn("calls", F.array_compact("tool_calls"))
+        .withColumn("needs", F.transform("calls", places_needed))
+        .select("conv_id", "turn", F.posexplode(ordered).alias("place", "ranked"))
         .select(
             "conv_id",
             "turn",
             (2 * F.col("place") + 1).alias("step"),
-            F.col("call.id").alias("call_id"),
-            "call.name",
-            "call.arguments",
-            F.array_except(F.array_compact("call.depends_on"), "ids").alias("awaits"),
-            (F.col("place") >= F.size("ordered")).alias("is_cyclic"),
+            F.col("ranked.call.id").alias("call_id"),
+            "ranked.call.name",
+            "ranked.call.arguments",
+            "ranked.awaits",
+            (F.col("ranked.wave") == _WAITING).alias("is_cyclic"),
         )
     )
 
 
+def _waves(needs: Column) -> Column:
+    """Kahn's algorithm on the places that each call needs: the pass that frees it, or _WAITING."""
+
+    def release(waves: Column, number: Column) -> Column:
+        def next_wave(wave: Column, places: Column) -> Column:
+            is_free = (wave == _WAITING) & F.forall(places, lambda place: waves[place] < number)
+            return F.when(is_free, number).otherwise(wave)
+
+        # Every pass frees a call until only cycles are left, and then further ones are skipped.
+        advances = (number == 0) | F.array_contains(waves, number - 1)
+        goes_on = advances & F.array_contains(waves, _WAITING)
+        return F.when(goes_on, F.zip_with(waves, needs, next_wave)).otherwise(waves)
+
+    size = F.size(needs)
+    return F.aggregate(F.sequence(F.lit(0), size), F.array_repeat(F.lit(_WAITING), size), release)
+
+
 def _checked_calls(calls: DataFrame, tools: DataFrame) -> DataFrame:
     """Replace the arguments by each call's ``item`` and the ``errors`` that it shows by itself."""
-    declared = F.try_parse_json(F.coalesce(F.min("parameters"), F.lit("{}")))
-    schemas = tools.groupBy("name").agg(declared.alias("schema"))
+    declared = F.coalesce(F.min("parameters"), F.lit("{}")).alias("schema")
+    schemas = tools.groupBy("name").agg(declared)
+    schemas = schemas.withColumn("schema", parse_strictly(F.col("schema")))
     parsed, schema = F.col("parsed"), F.col("schema")
     flags = _flags(
         no_call_id=F.col("call_id").isNull(),
@@ -137,7 +154,7 @@ def _checked_calls(calls: DataFrame, tools: DataFrame) -> DataFrame:
         cyclic_dependency=F.col("is_cyclic"),
     )
     breaches = F.when(parsed.isNotNull() & schema.isNotNull(), schema_errors(parsed, schema))
-    item = _canonical(
+    item = canonical_object(
         type=F.lit("tool_call"),
         id=F.col("call_id"),
         name=F.col("name"),
@@ -145,7 +162,7 @@ def _checked_calls(calls: DataFrame, tools: DataFrame) -> DataFrame:
     )
     return (
         lookup(calls, schemas, ["name"], "left")
-        .withColumn("parsed", F.try_parse_json("arguments"))
+        .withColumn("parsed", parse_strictly(F.col("arguments")))
         .withColumns({"item": item, "errors": F.concat(flags, F.coalesce(breaches, F.array()))})
         .drop("arguments", "parsed", "schema", "is_cyclic")
     )
@@ -157,7 +174,7 @@ def _message_items(messages: DataFrame) -> DataFrame:
         no_turn=F.col("turn").isNull(),
         unknown_role=~F.col("role").isin(*ROLES) | F.col("role").isNull(),
     )
-    item = _canonical(type=F.lit("message"), role=F.col("role"), content=F.col("text"))
+    item = canonical_object(type=F.lit("message"), role=F.col("role"), content=F.col("text"))
     placed = messages.withColumns({"step": F.lit(0), "call_id": F.lit(None).cast("string")})
     return _items(placed, "message", item, errors)
 
@@ -194,7 +211,7 @@ def _result_items(results: DataFrame, links: DataFrame) -> DataFrame:
             "step": F.coalesce(F.col("first.step") + 1, F.lit(0)),
         }
     )
-    item = _canonical(
+    item = canonical_object(
         type=F.lit("tool_result"),
         id=F.col("call_id"),
         name=F.col("first.name"),
@@ -213,12 +230,6 @@ def _items(rows: DataFrame, kind: str, item: Column, errors: Column) -> DataFram
     return rows.select("conv_id", "turn", "step", *described)
 
 
-def _canonical(**members: Column) -> Column:
-    """A JSON object with sorted keys. A variant keeps its own keys sorted at every depth."""
-    ordered = F.struct(*(members[name].alias(name) for name in sorted(members)))
-    return F.to_json(ordered, {"ignoreNullFields": "true"})
-
-
 def _flags(**tests: Column) -> Column:
     """The names of the tests that are true."""
     return F.array_compact(F.array(*(F.when(test, name) for name, test in tests.items())))

@@ -1,6 +1,9 @@
 """Tool-call linking on worked conversations. All turns and tools are made up for the tests."""
 
 import json
+import random
+from contextlib import suppress
+from graphlib import CycleError, TopologicalSorter
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,6 +82,35 @@ def test_calls_follow_their_dependencies_and_results_their_calls(items):
     assert json.loads(own[-1].item)["content"] == LONG_TEXT
 
 
+def freed_in_order(needs):
+    """The places of the calls outside and not behind a cycle, wave by wave."""
+    sorter = TopologicalSorter(dict(enumerate(needs)))
+    with suppress(CycleError):
+        sorter.prepare()
+    while wave := sorted(sorter.get_ready()):
+        yield from wave
+        sorter.done(*wave)
+
+
+def test_random_graphs_and_a_long_chain_are_ordered_as_by_a_plain_sorter(spark, tools):
+    chance = random.Random(0)
+    graphs = [[chance.sample(range(9), chance.randrange(3)) for _ in range(9)] for _ in range(60)]
+    graphs.append([[place + 1] for place in range(1_499)] + [[]])
+    rows = [
+        calling(number, 0, *(call(str(place), *map(str, own)) for place, own in enumerate(needs)))
+        for number, needs in enumerate(graphs)
+    ]
+    expected = []
+    for number, needs in enumerate(graphs):
+        freed = list(freed_in_order(needs))
+        stuck = sorted(set(range(len(needs))) - set(freed))
+        expected += [(number, str(place), place in stuck) for place in freed + stuck]
+    calls = link_tool_calls(frame(spark, rows, MESSAGES), tools).where("kind = 'tool_call'")
+    is_cyclic = F.array_contains("errors", "cyclic_dependency")
+    found = calls.orderBy("conv_id", "step").select("conv_id", "call_id", is_cyclic)
+    assert found.collect() == expected
+
+
 def test_items_are_canonical_json(items):
     for item in items:
         value = json.loads(item.item)
