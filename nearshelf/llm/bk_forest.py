@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from nearshelf.llm.arrays import ranges, run_starts, stable_order
+from nearshelf.graph.components import merge_sets
+from nearshelf.llm.arrays import offsets_of, owners, ranges, run_starts, stable_order
 
 # An edge is its parent's number times this, plus the child's distance from the parent.
 _EDGE_STEP = 256
 _VISITS_AT_ONCE = 50_000
+# Probes set out in waves that start at this size and grow by a quarter.
+_FIRST_WAVE = 8
 
 
 def hamming(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -74,3 +77,39 @@ def search(
         counts = np.searchsorted(forest.edges, middle + radius, "right") - first
         if counts.any():
             pending.append((np.repeat(probes, counts), len(roots) + ranges(first, counts)))
+
+
+def connect(forests: Sequence[Forest], radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each fingerprint that matches connect with a smaller one, and the smallest of those.
+
+    One forest is matched with itself, and several with each other. A crowd of near copies would
+    have every member visit most others. So members probe from the hub of their key outwards, and
+    those already connected with the hub stay at home. That loses nothing: two of them are connected
+    anyway, and any other match is found from its other end.
+    """
+    keys = np.concatenate([forest.keys for forest in forests])
+    fingerprints = np.concatenate([forest.fingerprints for forest in forests])
+    sizes = np.array([len(forest.keys) for forest in forests])
+    side, firsts, hubs = owners(sizes), offsets_of(sizes), _hubs(keys, fingerprints)
+    values, places = np.unique(fingerprints, return_inverse=True)
+    root, size = np.arange(len(values)), _FIRST_WAVE
+    waiting = stable_order(hamming(fingerprints, fingerprints[hubs]))
+    while len(waiting := waiting[root[places[waiting]] != root[places[hubs[waiting]]]]):
+        wave, waiting, size = waiting[:size], waiting[size:], size + size // 4
+        for number, forest in enumerate(forests):
+            probes = wave if len(forests) == 1 else wave[side[wave] != number]
+            for probe, node in search(forest, keys[probes], fingerprints[probes], radius):
+                root = merge_sets(root, places[np.array([probes[probe], firsts[number] + node])])
+    moved = root != np.arange(len(values))
+    return values[moved], values[root[moved]]
+
+
+def _hubs(keys: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
+    """For each place, that of the fingerprint nearest to the bitwise majority of its key."""
+    _, group, sizes = np.unique(keys, return_inverse=True, return_counts=True)
+    majority = np.zeros(len(sizes), np.int64)
+    for bit in range(64):
+        votes = np.bincount(group, fingerprints >> bit & 1)
+        majority |= (2 * votes > sizes).astype(np.int64) << bit
+    nearest_first = stable_order(group * _EDGE_STEP + hamming(fingerprints, majority[group]))
+    return nearest_first[offsets_of(sizes)[group]]

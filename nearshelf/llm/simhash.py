@@ -13,8 +13,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearshelf.graph.components import component_labels, merge_sets
-from nearshelf.llm.bk_forest import Forest, build_forest, search
+from nearshelf.graph.components import component_labels
+from nearshelf.llm.bk_forest import Forest, build_forest, connect
 from nearshelf.llm.texts import annotate, text_of
 from nearshelf.operators.joins import broadcast_if_small, lookup, spread
 from nearshelf.operators.ranking import top_k_per_key
@@ -164,7 +164,7 @@ def _spanning_links(fingerprints: DataFrame, params: SimHashParams) -> DataFrame
     """
     forests = materialize_table(_shard_forests(fingerprints, params))
     forest = F.struct(*Forest._fields)
-    meetings = forests.select(forest.alias("trees"), forest.alias("probes"))
+    meetings = forests.select(F.array(forest).alias("forests"))
     split = forests.where(F.col("parts") > 1)
     if not split.isEmpty():
         trees = broadcast_if_small(split, len(Forest._fields) * F.size("keys"))
@@ -176,12 +176,13 @@ def _spanning_links(fingerprints: DataFrame, params: SimHashParams) -> DataFrame
         )
         trees = trees.select("shard", "part", forest.alias("trees"))
         across = spread(probes.join(trees, ["shard", "part"]), "shard", "own_part", "part")
-        meetings = meetings.unionByName(across.select("trees", "probes"))
+        meetings = meetings.unionByName(across.select(F.array("trees", "probes").alias("forests")))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for trees, probes in zip(batch["trees"], batch["probes"]):
-                yield _connect(_as_forest(trees), _as_forest(probes), params.max_distance)
+            for meeting in batch["forests"]:
+                ends = connect(list(map(_as_forest, meeting.values)), params.max_distance)
+                yield pa.record_batch(list(ends), names=["item_a", "item_b"])
 
     return meetings.mapInArrow(link, "item_a bigint, item_b bigint")
 
@@ -218,15 +219,3 @@ def _shard_forests(fingerprints: DataFrame, params: SimHashParams) -> DataFrame:
 
 def _as_forest(value: pa.StructScalar) -> Forest:
     return Forest(*(value[name].values.to_numpy() for name in Forest._fields))
-
-
-def _connect(trees: Forest, probes: Forest, radius: int) -> pa.RecordBatch:
-    """At most one link per fingerprint, to the smallest that the matches connect it with."""
-    both = np.concatenate([trees.fingerprints, probes.fingerprints])
-    values, places = np.unique(both, return_inverse=True)
-    node_places, probe_places = np.split(places, [len(trees.fingerprints)])
-    root = np.arange(len(values))
-    for probe, node in search(trees, probes.keys, probes.fingerprints, radius):
-        root = merge_sets(root, np.array([probe_places[probe], node_places[node]]))
-    moved = root != np.arange(len(values))
-    return pa.record_batch({"item_a": values[moved], "item_b": values[root[moved]]})

@@ -64,6 +64,33 @@ def test_trees_find_exactly_the_near_fingerprints_of_a_key(monkeypatch, radius):
     assert found == list(zip(*np.nonzero(near & (keys[:, None] == forest.keys))))
 
 
+def crowd(size, flips, seed):
+    """Distinct fingerprints in random order that differ from one centre in a few of 24 bits."""
+    chance = np.random.default_rng(seed)
+    flipped = (chance.random((size, 24)) < flips / 24) @ (1 << np.arange(40, 64))
+    return chance.permutation(np.unique(flipped ^ chance.integers(2**63)))
+
+
+@pytest.mark.parametrize("parts", [1, 2])
+@pytest.mark.parametrize("flips", [2, 5, 7])
+def test_sparing_the_hubs_group_connects_what_all_pairs_do(flips, parts):
+    prints = np.concatenate([crowd(400, flips, seed) for seed in range(3)])
+    keys, part = np.arange(len(prints)) % 3 // 2, np.arange(len(prints)) % parts
+    forests = [bk_forest.build_forest(keys[part == n], prints[part == n]) for n in range(parts)]
+    keys, part, prints = (column[np.argsort(prints)] for column in (keys, part, prints))
+    linked = (bk_forest.hamming(prints[:, None], prints) <= 3) & (keys[:, None] == keys)
+    smallest = prints[smallest_reached(linked & ((part[:, None] != part) | (parts == 1)))]
+    expected = [(own, reached) for own, reached in zip(prints, smallest) if own != reached]
+    assert expected and list(zip(*bk_forest.connect(forests, 3))) == expected
+
+
+def test_few_members_of_a_crowd_probe():
+    prints = crowd(20_000, 3, seed=0)
+    with mock.patch.object(bk_forest, "search", wraps=bk_forest.search) as search:
+        bk_forest.connect([bk_forest.build_forest(0 * prints, prints)], 3)
+    assert sum(len(call.args[1]) for call in search.call_args_list) < len(prints) / 5
+
+
 @pytest.mark.parametrize(("size", "tables"), [(10**6, 4), (10**10, 10), (10**12, 20)])
 def test_three_flipped_bits_always_spare_a_key(size, tables):
     masks = key_masks(size, 3)
