@@ -112,7 +112,9 @@ def _breaches(node: Column, root: Column) -> Column:
         "array": F.size(_items(value)),
     }
     for name, (sized, is_breached) in _BOUNDS.items():
-        broken[name] = (kind == sized) & is_breached(_keyword(node, name, "double"), sizes[sized])
+        # Read as text, a boolean does not pass for a bound of 0 or 1.
+        bound = _keyword(node, name, "string").try_cast("double")
+        broken[name] = (kind == sized) & is_breached(bound, sizes[sized])
     own = [F.when(test, _error(scope, path, F.lit(f": {name}"))) for name, test in broken.items()]
     required = _keyword(node, "required", "array<string>")
     missing = F.transform(

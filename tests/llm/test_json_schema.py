@@ -69,6 +69,7 @@ def test_breaches_are_named_through_references_and_choices(spark):
         (1, {"anyOf": [{"$ref": "#"}, {"$ref": "#"}]}, ["$: anyOf"]),
         ([0, 0.5, 1], between, ["$[0]: exclusiveMinimum", "$[2]: exclusiveMaximum"]),
         ([{"a": 1, "b": 2}, {"b": 2.0, "a": 1}], {"uniqueItems": True}, ["$: uniqueItems"]),
+        (0, {"minimum": 0, "exclusiveMinimum": False}, []),
         ([1, "1"], {"uniqueItems": True}, []),
     ]
     assert errors_of(spark, [case[:2] for case in cases]) == [case[2] for case in cases]
