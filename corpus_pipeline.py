@@ -3,19 +3,27 @@
 Each stage is a function of ``(spark, docs, sf_dir)`` and works on all that the one before it kept.
 ``docs`` needs ``doc_id``, ``text`` and ``lang``; ``sf_dir`` is the folder of the corpus tables. The
 three filters return the rows that stay, unchanged and with all their columns.
+
+As a command: ``python corpus_pipeline.py --input TABLES --output FOLDER``.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearshelf.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
-from nearshelf.llm.packing import place_pieces, shard_count
+from nearshelf.llm.packing import assemble_sequences, place_pieces, shard_count
 from nearshelf.llm.quality import fit_line_labeller, judge_quality
 from nearshelf.llm.queries import checksummed_pieces, read_corpus_table
 from nearshelf.llm.simhash import drop_near_duplicates
+from nearshelf.session import build_session
+from nearshelf.sources import files
 from nearshelf.sources.scratch import materialize_table
+from nearshelf.sources.snapshots import Snapshots
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -66,6 +74,46 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def build(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Like ``run``, but keep each result in ``output`` and end with the padded ``sequences``.
+
+    Returns the input and all stored tables by name. A restart skips the steps that were finished.
+    A folder that was begun for another input or other stages is refused, but a change of the
+    input's rows goes unnoticed and needs a new folder.
+    """
+    store, source = Snapshots(spark, output), files.qualified(spark, sf_dir)
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    tables = {"documents": docs}
+    for version, (name, step) in enumerate([*STAGES, ("sequences", _assemble)], start=1):
+        notes = {"step": name, "input": source}
+        if version > store.latest():
+            with store.new_version(**notes) as draft:
+                draft.write(name, step(spark, docs, sf_dir))
+        elif store.notes(version) != notes:
+            raise ValueError(f"{output} holds another run: {store.notes(version)}")
+        docs = tables[name] = store.read(name, version)
+    return tables
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Build training sequences from a corpus, and print how many rows each step left."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="folder of the tables documents and labels")
+    parser.add_argument("--output", required=True, help="folder to fill, or to go on filling")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("corpus pipeline")
+    for name, table in build(spark, args.input, args.output).items():
+        print(f"{name}\t{table.count()}")
+
+
+def _assemble(spark: SparkSession, pieces: DataFrame, sf_dir: str) -> DataFrame:
+    return assemble_sequences(pieces)
+
+
 def _beside_text(docs: DataFrame) -> DataFrame:
     """The text, and the whole row in one column, where no added column can clash with its own."""
     return docs.select("text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    main()
