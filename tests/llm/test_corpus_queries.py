@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 import corpus_pipeline
 from nearshelf.llm import queries
 from tests.llm.samples import LONG_TEXT, ODD_TEXTS, prose
-from tests.support.frames import assert_same_rows
+from tests.support.faults import stopping_at
+from tests.support.frames import assert_same_rows, file_states
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -87,3 +88,22 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     pieces = pack(spark, docs, folder).collect()
     assert {piece.doc_id for piece in pieces} == {row[0] for row in clean}
     assert_same_rows(corpus_pipeline.run(spark, folder), pieces)
+
+
+def test_a_stopped_build_goes_on_after_its_last_finished_step(spark, tmp_path, capsys):
+    rows = [(n, prose(n % 6), "aa") for n in range(9)] + [(20, None, "aa"), (21, "Short.", "aa")]
+    folder, output = write_corpus(tmp_path, documents=rows), str(tmp_path / "output")
+    command = [f"--input={folder}", f"--output={output}"]
+    with stopping_at(corpus_pipeline, "drop_near_duplicates"):
+        corpus_pipeline.main(command)
+    finished = file_states(output)
+    corpus_pipeline.main(command)
+    assert finished and finished.items() < file_states(output).items()
+    counts = [int(line.split()[1]) for line in capsys.readouterr().out.splitlines()]
+    assert counts[:5] == [11, 10, 9, 6, 6]
+    tables = corpus_pipeline.build(spark, folder, output)
+    packed = tables["packing"].agg(F.sum("length")).first()
+    assert tables["sequences"].agg(F.sum("n_tokens")).first() == packed
+    (other := tmp_path / "other").mkdir()
+    with pytest.raises(ValueError, match="another run"):
+        corpus_pipeline.build(spark, write_corpus(other), output)
