@@ -158,6 +158,22 @@ def test_the_likes_of_a_very_active_neighbour_travel_in_chunks(spark, monkeypatc
     assert_same_rows(found, [*first, (2, 1, 599, 1.0), (9, 1, 700, 1.0)])
 
 
+def test_the_likes_of_a_very_active_neighbour_are_unpacked_evenly(spark, monkeypatch):
+    shuffled = []
+
+    def recording_spread(*args):
+        shuffled.append(joins.spread(*args))
+        return shuffled[-1]
+
+    monkeypatch.setattr(variants, "LIKES_PER_CHUNK", 20)
+    monkeypatch.setattr(variants, "spread", recording_spread)
+    log = frame(spark, [(9, item, 1.0 + item) for item in range(4_000)])
+    links = frame(spark, [(1, 9, 1.0)], "user_id bigint, similar_user_id bigint, similarity double")
+    assert_same_rows(variants.user_based_recommendations(log, links, 1), [(1, 1, 3_999, 4_000.0)])
+    shares = rows_per_task(shuffled[-1].select(F.inline("likes")))
+    assert sum(shares) == 4_000 and max(shares) < sum(shares) / 4
+
+
 @pytest.mark.parametrize(("most", "shuffled"), [(100, False), (10, True)])
 def test_matching_keeps_whole_keys_and_few_others(spark, monkeypatch, capsys, most, shuffled):
     monkeypatch.setattr(joins, "MAX_MAPPED_KEYS", most)
