@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearshelf.llm.arrays import run_starts
@@ -82,7 +82,7 @@ def fit_language_model(
     """
     labelled = docs.select(
         text_of(text_col).alias("text"), F.col(label_col).cast("string").alias("label")
-    ).where(F.col("label").isNotNull() & F.col("text").rlike(_LETTER))
+    ).where(F.col("label").isNotNull() & has_letter("text"))
     idf = _inverse_document_frequencies(labelled, params)
 
     def describe(texts: pa.Array) -> Iterator[dict[str, pa.Array]]:
@@ -133,12 +133,17 @@ def identify_languages(
             logits = np.add.reduceat(terms, offsets[:-1], axis=1).T.astype(np.float64)
             chances = _softmax(logits / temperature)
             best[run], score[run] = chances.argmax(axis=1) + 1, chances.max(axis=1)
-        has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
-        yield {"lang_pred": names.take(best * has_letter), "score": score * has_letter}
+        lettered = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
+        yield {"lang_pred": names.take(best * lettered), "score": score * lettered}
 
     return annotate(docs, text_of(text_col), "lang_pred string, score double", describe)
 
 
+def has_letter(text_col: str = "text") -> Column:
+    """Whether a text has a letter, and so can be in a language at all. A null text has none."""
+    return text_of(text_col).rlike(_LETTER)
+
+
 def _count_ngrams(texts: pa.Array, params: LanguageParams) -> tuple[np.ndarray, ...]:
     """The distinct hashed n-grams of a run of texts: each text's offset, features and counts."""
     padded = [f" {text.lower()} " for text in texts.to_pylist()]
