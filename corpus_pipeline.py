@@ -15,7 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearshelf.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
+from nearshelf.llm.language_id import (
+    UNDETERMINED,
+    fit_language_model,
+    has_letter,
+    identify_languages,
+)
 from nearshelf.llm.packing import assemble_sequences, place_pieces, shard_count
 from nearshelf.llm.quality import fit_line_labeller, judge_quality
 from nearshelf.llm.queries import checksummed_pieces, read_corpus_table
@@ -32,9 +37,12 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Keep the documents that are more likely than not in one of the corpus's languages.
 
     The languages are learned from the documents' own labels, but a document needs none to stay.
-    Null texts and texts without a letter go, and so do all if no document has a label.
+    Null texts and texts without a letter go. If no document has a label, only those do.
     """
-    identified = identify_languages(_beside_text(docs), fit_language_model(docs))
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(has_letter())
+    identified = identify_languages(_beside_text(docs), model)
     is_clear = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return identified.where(is_clear).select("document.*")
 
