@@ -90,6 +90,13 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     assert_same_rows(corpus_pipeline.run(spark, folder), pieces)
 
 
+def test_a_corpus_without_language_labels_loses_only_its_letterless_texts(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=enumerate([prose(1), "Привет", None, "", "12 + 3"]))
+    docs = queries.read_corpus_table(spark, folder, "documents")
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, folder)
+    assert_same_rows(kept, docs.where("doc_id < 2"))
+
+
 def test_a_stopped_build_goes_on_after_its_last_finished_step(spark, tmp_path, capsys):
     rows = [(n, prose(n % 6), "aa") for n in range(9)] + [(20, None, "aa"), (21, "Short.", "aa")]
     folder, output = write_corpus(tmp_path, documents=rows), str(tmp_path / "output")
