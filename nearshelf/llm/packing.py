@@ -58,8 +58,8 @@ def place_pieces(pieces: DataFrame, shards: int, *, window: int = WINDOW) -> Dat
     Pieces are dealt into shards by their hash, so a hot source or a group of copies is spread.
     In each shard, from the longest down, a piece goes into the open window that it leaves the
     least room in. Equal lengths are ordered by hash, so the result does not depend on how the
-    input is partitioned. Sequence ids are unique but have gaps. Other columns stream through;
-    select only those that are needed, since they are shuffled.
+    input is partitioned. Sequence ids are unique but have gaps. Only lengths reach Python. Other
+    columns stream past it, but select only those that are needed, since they are shuffled.
     """
     pieces = pieces.drop("sequence_id", "offset")
     dealt = (
@@ -70,16 +70,19 @@ def place_pieces(pieces: DataFrame, shards: int, *, window: int = WINDOW) -> Dat
         .sortWithinPartitions(F.desc("length"), "draw")
     )
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("number bigint, offset bigint")
+    def place(shard: Iterator[pa.Array]) -> Iterator[pa.Array]:
         windows = OpenWindows(window)
-        for batch in batches:
-            placed = [windows.place(length) for length in batch["length"].to_pylist()]
-            numbers, offsets = np.array(placed, np.int64).reshape(-1, 2).T
-            ids = numbers * shards + batch["shard"].to_numpy()
-            yield pa.record_batch({"piece": batch["piece"], "sequence_id": ids, "offset": offsets})
-
-    schema = dealt.select("piece").schema.add("sequence_id", "long").add("offset", "long")
-    return dealt.mapInArrow(place, schema).select("piece.*", "sequence_id", "offset")
+        for lengths in shard:
+            placed = np.array([windows.place(length) for length in lengths.to_pylist()], np.int64)
+            yield pa.StructArray.from_arrays(list(placed.reshape(-1, 2).T), ["number", "offset"])
+
+    # A place depends on the rows before it. The marking keeps the sort, and later filters above it.
+    return dealt.withColumn("place", place.asNondeterministic()("length")).select(
+        "piece.*",
+        (F.col("place.number") * shards + F.col("shard")).alias("sequence_id"),
+        "place.offset",
+    )
 
 
 def _hashable(field: StructField) -> Column:

@@ -52,6 +52,15 @@ def test_long_pieces_are_placed_first(spark):
     assert sequence_lengths(pack(docs, 1, window=10).collect()) == [10] * 4
 
 
+def test_places_depend_neither_on_batches_nor_on_later_steps(spark, set_conf):
+    docs = tokenised(spark, [(n, [n] * (1 + n * 7 % 9)) for n in range(60)])
+    whole = pack(docs, 2, window=10).collect()
+    set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
+    placed = pack(docs, 2, window=10)
+    assert_same_rows(placed.where("length < 5"), [piece for piece in whole if piece.length < 5])
+    assert_same_rows(placed.repartition(3).orderBy("doc_id"), whole)
+
+
 def test_every_id_of_odd_documents_lies_in_exactly_one_place(spark):
     rows = [(1, range(50)), (2, range(8)), (3, []), (4, None), (None, [5]), *[(6, [1, 2])] * 2]
     docs = tokenised(spark, rows).withColumns({"start": F.lit("x"), "offset": F.lit(3)})
