@@ -36,6 +36,8 @@ _SQUEEZE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _UNSETTLED_CHARACTER = r"[^\x{0}-\x{24f}\x{2010}-\x{2027}]"
 
 REMEMBERED_BYTES = 10 * 2**20
+# The new segments of so much text are encoded together, however large Spark's batches are.
+_GROUP_BYTES = 12 * 2**20
 _RUN_BYTES = 2**20
 _SEGMENTS_AT_ONCE = 20_000
 
@@ -119,12 +121,18 @@ class SegmentEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of each text, for one run of texts after the other."""
+        for group in text_runs(texts, _GROUP_BYTES):
+            yield from self._encode_group(texts[group])
+            self._forget_rare()
+            # Arrow would keep what it has freed, and a worker lives on through later stages.
+            pa.default_memory_pool().release_unused()
+
+    def _encode_group(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         cut = [cut_segments(texts[run]) for run in text_runs(texts, _RUN_BYTES)]
         codes = self._learn([segments for segments, _ in cut])
         for segments, firsts in cut:
             yield join_lists(self._ids.take(codes[: len(segments)]), firsts)
             codes = codes[len(segments) :]
-        self._forget_rare()
 
     def _learn(self, runs: list[pa.Array]) -> np.ndarray:
         """Encode the segments that are not remembered, and return every segment's place."""
