@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearshelf.llm.arrays import run_starts
-from nearshelf.llm.texts import annotate, text_of, text_runs
+from nearshelf.llm.texts import annotate, bound_batches, text_of, text_runs
 from nearshelf.operators.joins import lookup
 from nearshelf.sources.scratch import materialize_table
 
@@ -185,6 +185,7 @@ def _inverse_document_frequencies(labelled: DataFrame, params: LanguageParams) -
                 np.add.at(seen, _count_ngrams(batch["text"][run], params)[1], 1)
         yield pa.record_batch({"feature": np.flatnonzero(seen), "texts": seen[seen > 0]})
 
+    bound_batches(labelled.sparkSession)
     partial = labelled.select("text").mapInArrow(count, "feature bigint, texts bigint")
     totals = partial.groupBy("feature").agg(F.sum("texts").alias("texts")).toArrow()
     seen = np.zeros(size + 1)

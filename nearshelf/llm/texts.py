@@ -8,13 +8,16 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from nearshelf.llm.arrays import bounded_runs, offsets_of
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 10 * 2**20
+
 # Every text counts for this many bytes more, which also bounds the rows of a slice.
 _ROW_BYTES = 64
 
@@ -24,17 +27,28 @@ def text_of(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to ``BATCH_BYTES``, unless it has a limit of its own.
+
+    Whole texts fill Spark's default of 64 MB, and every task holds a batch several times outside
+    the heap: in a buffer that grows by doubling, and in its Python worker.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def annotate(
     rows: DataFrame,
     value: Column,
     fields: str,
     describe: Callable[[pa.Array], Iterable[Mapping[str, Any]]],
 ) -> DataFrame:
-    """Add ``fields`` to ``rows``. Only ``value`` is sent to Python.
+    """Add ``fields`` to ``rows``. Only ``value`` is sent to Python, in bounded batches.
 
     ``describe`` takes a batch of values and yields the fields' arrays for one run of them after
     the other.
     """
+    bound_batches(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     struct = list(to_arrow_type(schema))
 
