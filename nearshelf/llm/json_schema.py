@@ -1,7 +1,7 @@
 """Check JSON values against JSON Schemas, both in variant columns, with SQL functions alone.
 
 A node is a part of the value with a schema that it must meet, and nodes are visited level by level.
-Each branch of an anyOf or oneOf opens a ``scope`` of its own. The errors in it are not reported,
+Each branch of an anyOf, oneOf or not opens a ``scope`` of its own. Its errors are not reported,
 but count the branch as failed when the choices are settled at the end, the innermost first.
 """
 
@@ -22,12 +22,16 @@ _BOUNDS = {
     "maxLength": ("string", operator.lt),
     "minItems": ("array", operator.gt),
     "maxItems": ("array", operator.lt),
+    "minProperties": ("object", operator.gt),
+    "maxProperties": ("object", operator.lt),
 }
-_CHOICES = ("anyOf", "oneOf")
+_CHOICES = ("anyOf", "oneOf", "not")
 # The JSON types by the first character of their canonical text. Any other is a number.
 _TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 # Spark parses no JSON that is nested deeper.
 _MAX_DEPTH = 1_000
+# The first of these types that holds two numbers divides them, so 0.3 is a multiple of 0.1.
+_DIVIDED_AS = ("decimal(38, 19)", "double")
 
 _ERRORS = "array<struct<scope string, text string>>"
 _OPEN_CHOICES = "array<struct<scope string, path string, keyword string, branches array<string>>>"
@@ -36,10 +40,15 @@ _OPEN_CHOICES = "array<struct<scope string, path string, keyword string, branche
 def schema_errors(value: Column, schema: Column) -> Column:
     """The sorted distinct breaches as 'path: keyword', such as '$.stops[1].city: required'.
 
-    It knows type, enum, const, required, properties, additionalProperties, items, uniqueItems, the
-    bounds of numbers, strings and arrays, allOf, anyOf, oneOf and $ref, at any depth. A $ref must
-    name the schema or a member of it, as '#/$defs/stop' does, and is a breach if it leads nowhere
-    or in a circle. Other keywords, such as pattern and format, are ignored.
+    It knows these keywords at any depth, and ignores others, such as format, contains and if:
+
+    - for any value: type, enum, const, allOf, anyOf, oneOf, not and $ref;
+    - for numbers and strings: their bounds, multipleOf and pattern;
+    - for arrays: their bounds, prefixItems, items and uniqueItems;
+    - for objects: their bounds, required, properties, patternProperties and additionalProperties.
+
+    A $ref must name the schema or a member of it, as '#/$defs/stop' does, and is a breach if it
+    leads nowhere or in a circle. Patterns are in Java's syntax; a malformed one matches nothing.
     """
     top, no_refs = F.lit(""), F.array().cast("array<string>")
     start = F.struct(
@@ -98,18 +107,24 @@ def _breaches(node: Column, root: Column) -> Column:
     as_integer = (kind == "number") & (number == F.rint(number))
     as_integer &= F.array_contains(wanted, "integer")
     has_repeats = F.size(F.array_distinct(_texts(_items(value)))) < F.size(_items(value))
+    string = F.when(kind == "string", F.try_variant_get(value, "$", "string"))
+    step = _keyword(node, "multipleOf", "string")
+    rest = F.coalesce(*(F.try_mod(text.try_cast(to), step.try_cast(to)) for to in _DIVIDED_AS))
     broken = {
         "not allowed": ~F.try_variant_get(node["schema"], "$", "boolean"),
         "type": ~F.array_contains(wanted, kind) & ~as_integer,
         "enum": ~F.array_contains(_texts(_keyword(node, "enum", "array<variant>")), text),
         "const": F.to_json(_keyword(node, "const", "variant")) != text,
+        "multipleOf": (kind == "number") & (rest != 0),
+        "pattern": ~_matches(string, _keyword(node, "pattern", "string")),
         "uniqueItems": F.when(_keyword(node, "uniqueItems", "boolean"), has_repeats),
         "$ref": _keyword(node, "$ref", "string").isNotNull() & _referred(node, root).isNull(),
     }
     sizes = {
         "number": number,
-        "string": F.length(F.try_variant_get(value, "$", "string")),
+        "string": F.length(string),
         "array": F.size(_items(value)),
+        "object": F.size(_members(value)),
     }
     for name, (sized, is_breached) in _BOUNDS.items():
         # Read as text, a boolean does not pass for a bound of 0 or 1.
@@ -124,24 +139,44 @@ def _breaches(node: Column, root: Column) -> Column:
     return F.concat(F.array_compact(F.array(*own)), F.coalesce(missing, F.array()))
 
 
+def _matches(text: Column, pattern: Column) -> Column:
+    """Whether a pattern is found in a text, or null if either is.
+
+    The pattern is compiled on trial first, since matching with a malformed one would fail the job.
+    """
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
+    is_found = F.coalesce(F.regexp_like(text, compiled), F.lit(False))
+    return F.when(pattern.isNotNull() & text.isNotNull(), is_found)
+
+
 def _parts(node: Column) -> Column:
-    """The members or items of a value for which its schema has a schema."""
+    """The members or items of a value, each once for every schema that it must meet."""
     declared = _keyword(node, "properties", "map<string, variant>")
-    further = _keyword(node, "additionalProperties", "variant")
+    patterned = F.map_entries(_keyword(node, "patternProperties", "map<string, variant>"))
+    further = F.array(_keyword(node, "additionalProperties", "variant"))
+    leading = _keyword(node, "prefixItems", "array<variant>")
 
     def part(step: Column, place: Column, value: Column, schema: Column) -> Column:
         path, no_refs = F.concat(node["path"], step), F.array().cast("array<string>")
         return _node(path, value, schema, _key(node, "part", place), node["scope"], no_refs)
 
     def member(entry: Column, place: Column) -> Column:
-        own = F.coalesce(F.try_element_at(declared, entry["key"]), further)
-        return part(F.concat(F.lit("."), entry["key"]), place, entry["value"], own)
+        name, value = entry["key"], entry["value"]
+        fitting = F.filter(patterned, lambda rule: _matches(name, rule["key"]))["value"]
+        own = F.array_compact(F.array(F.try_element_at(declared, name)))
+        own = F.concat(own, F.coalesce(fitting, F.array()))
+
+        def against(schema: Column, number: Column) -> Column:
+            return part(F.concat(F.lit("."), name), F.concat_ws(".", place, number), value, schema)
+
+        return F.transform(F.when(F.size(own) > 0, own).otherwise(further), against)
 
     def item(element: Column, place: Column) -> Column:
         step = F.concat(F.lit("["), place.cast("string"), F.lit("]"))
-        return part(step, place, element, _keyword(node, "items", "variant"))
+        own = F.coalesce(F.get(leading, place), _keyword(node, "items", "variant"))
+        return part(step, place, element, own)
 
-    members = F.transform(F.map_entries(_members(node["value"])), member)
+    members = F.flatten(F.transform(F.map_entries(_members(node["value"])), member))
     parts = F.coalesce(members, F.transform(_items(node["value"]), item), F.array())
     return F.filter(parts, lambda part: part["schema"].isNotNull())
 
@@ -156,7 +191,7 @@ def _also_to_meet(node: Column, root: Column) -> Column:
             scope = key if name in _CHOICES else node["scope"]
             return _node(path, value, schema, key, scope, node["refs"])
 
-        return F.transform(_keyword(node, name, "array<variant>"), branch)
+        return F.transform(_branches(node, name), branch)
 
     target, key = _referred(node, root), _key(node, "$ref", F.lit(0))
     refs = F.array_append(node["refs"], _keyword(node, "$ref", "string"))
@@ -177,11 +212,19 @@ def _referred(node: Column, root: Column) -> Column:
     return F.when(ref.rlike("^#(/|$)") & ~F.array_contains(node["refs"], ref), target)
 
 
+def _branches(node: Column, name: str) -> Column:
+    """The schemas that a keyword combines, of which not has one, or null without the keyword."""
+    if name != "not":
+        return _keyword(node, name, "array<variant>")
+    forbidden = _keyword(node, name, "variant")
+    return F.when(forbidden.isNotNull(), F.array(forbidden))
+
+
 def _choices(node: Column) -> Column:
-    """A node's anyOf and oneOf, each with the scopes of its ``branches``."""
+    """A node's anyOf, oneOf and not, each with the scopes of its ``branches``."""
 
     def choice(name: str) -> Column:
-        options = _keyword(node, name, "array<variant>")
+        options = _branches(node, name)
         branches = F.transform(options, lambda _, place: _key(node, name, place)).alias("branches")
         own = (node[field].alias(field) for field in ("scope", "path"))
         return F.when(options.isNotNull(), F.struct(*own, F.lit(name).alias("keyword"), branches))
@@ -190,10 +233,10 @@ def _choices(node: Column) -> Column:
 
 
 def _settle(errors: Column, choice: Column) -> Column:
-    """Add a choice's own error if none of its branches is met, or several of a oneOf."""
-    met = F.size(F.array_except(choice["branches"], errors["scope"]))
-    fails = (met == 0) | ((met > 1) & (choice["keyword"] == "oneOf"))
-    error = _error(choice["scope"], choice["path"], F.lit(": "), choice["keyword"])
+    """Add a choice's own error if too few or too many of its branches are met."""
+    met, keyword = F.size(F.array_except(choice["branches"], errors["scope"])), choice["keyword"]
+    fails = F.when(keyword == "not", met > 0).when(keyword == "oneOf", met != 1).otherwise(met == 0)
+    error = _error(choice["scope"], choice["path"], F.lit(": "), keyword)
     return F.when(fails, F.array_append(errors, error)).otherwise(errors)
 
 

@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -26,10 +27,16 @@ def is_valid(value, schema):
     met = [isinstance(value, TYPES[schema["type"]])] if "type" in schema else []
     for name in COMBINERS.keys() & schema.keys():
         met.append(COMBINERS[name](is_valid(value, branch) for branch in schema[name]))
+    if "not" in schema:
+        met.append(not is_valid(value, schema["not"]))
     if isinstance(value, list):
-        met += [is_valid(item, schema.get("items", True)) for item in value]
+        in_turn = schema.get("prefixItems", []) + [schema.get("items", True)] * len(value)
+        met += map(is_valid, value, in_turn)
     if isinstance(value, dict):
-        met += [is_valid(part, schema.get("additionalProperties", True)) for part in value.values()]
+        patterned, further = schema.get("patternProperties", {}), schema.get("additionalProperties")
+        for name, part in value.items():
+            own = [rule for pattern, rule in patterned.items() if re.search(pattern, name)]
+            met += [is_valid(part, rule) for rule in own or [further] if rule is not None]
     return all(met)
 
 
@@ -51,6 +58,54 @@ def test_nested_choices_agree_with_a_recursive_check(spark):
     assert [not errors for errors in errors_of(spark, cases)] == expected
 
 
+def test_negations_prefixes_and_patterned_members_agree_with_a_recursive_check(spark):
+    chance, values = random.Random(1), [1, [], ["a"], [1, "a", None], {"ab": 1}, {"a": [2], "c": 3}]
+
+    def below():
+        return random_schema(chance, chance.randrange(2))
+
+    def schema():
+        keywords = {
+            "not": chance.choice([below(), {"not": below()}]),
+            "prefixItems": [below(), below()],
+            "patternProperties": {"^a": below(), "b$": below()},
+        }
+        return random_schema(chance, 1) | dict(chance.sample(list(keywords.items()), 2))
+
+    cases = [(chance.choice(values), schema()) for _ in range(500)]
+    expected = [is_valid(*case) for case in cases]
+    assert 50 < sum(expected) < 450
+    assert [not errors for errors in errors_of(spark, cases)] == expected
+
+
+def test_patterns_multiples_and_closed_shapes(spark):
+    point = {"prefixItems": [{"type": "number"}, {"type": "string"}], "items": False}
+    headers = {
+        "properties": {"x-id": {"minLength": 2}},
+        "patternProperties": {"^x-": {"pattern": "^[a-z]+$"}},
+        "additionalProperties": False,
+    }
+    cases = [
+        ([1, "m"], point, []),
+        (["m", "m", 3], point, ["$[0]: type", "$[2]: not allowed"]),
+        ({"x-id": "ab", "x-tag": "c"}, headers, []),
+        ({"x-id": "7"}, headers, ["$.x-id: minLength", "$.x-id: pattern"]),
+        ({"tag": "c"}, headers, ["$.tag: not allowed"]),
+        ("room 12", {"pattern": "[0-9]{2}"}, []),
+        (12, {"pattern": "^a"}, []),
+        ("(", {"pattern": "("}, ["$: pattern"]),
+        ({"(": 1}, {"patternProperties": {"(": False}}, []),
+        ([0.3, 0.35, -2, "0.35", True], {"items": {"multipleOf": 0.1}}, ["$[1]: multipleOf"]),
+        ([2**70, 2**62 + 1], {"items": {"multipleOf": 2}}, ["$[1]: multipleOf"]),
+        (3, {"multipleOf": 0}, []),
+        ([{}, {"a": 1}, []], {"items": {"minProperties": 1}}, ["$[0]: minProperties"]),
+        ({"a": 1, "b": None}, {"maxProperties": 1}, ["$: maxProperties"]),
+        ({"a": 1, "b": 2}, {"not": {"required": ["a", "b"]}}, ["$: not"]),
+        ({"a": 1}, {"not": {"required": ["a", "b"]}}, []),
+    ]
+    assert errors_of(spark, [case[:2] for case in cases]) == [case[2] for case in cases]
+
+
 def test_breaches_are_named_through_references_and_choices(spark):
     optional = {"properties": {"a": {"anyOf": [{"type": "string"}, {"type": "null"}]}}}
     nested_lists = {"type": "array", "items": {"$ref": "#"}}
