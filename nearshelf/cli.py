@@ -293,7 +293,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(f"nearshelf {args.command}")
     try:
         job = args.run(spark, args)
-    except BadLineError as error:
+    except (BadLineError, FileExistsError) as error:
         print(f"nearshelf: {error}", file=sys.stderr)
         return 1
     if job is not None:

@@ -9,7 +9,7 @@ from nearshelf.operators.lookalikes import lookalike_users
 from nearshelf.params import DEFAULT_PARAMS
 from nearshelf.plans import definitions as sql
 from nearshelf.plans.shop import ESTABLISHED_ITEMS, feedback
-from nearshelf.sources.scratch import scratch_folder, write_table
+from nearshelf.sources.scratch import materialize_table
 from nearshelf.sources.tables import read_table
 
 _FLAGGED_ROWS = """
@@ -83,7 +83,7 @@ PAIR_COST_BY_USER_SQL = f"""
 def collapse_repeated_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the log as a table of one row per user and item, and return it as stored."""
     collapsed = preferences.collapse_repeats(feedback(spark, data_dir))
-    return write_table(collapsed, scratch_folder(spark, "collapsed"))
+    return materialize_table(collapsed)
 
 
 COLLAPSE_REPEATED_INTERACTIONS_SQL = f"""
@@ -106,7 +106,7 @@ def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_item_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a sketch per item and month, and estimate distinct users from the saved sketches."""
     sketches = reach.monthly_sketches(feedback(spark, data_dir))
-    return reach.reach_estimates(write_table(sketches, scratch_folder(spark, "sketches")))
+    return reach.reach_estimates(materialize_table(sketches))
 
 
 def approx_lookalike_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,21 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+def claim(spark: SparkSession, folder: str) -> None:
+    """Note beside ``folder`` that a job fills it, so that a rerun may replace what it wrote.
+
+    Raises ``FileExistsError`` if the folder holds files but has no such note: they are someone
+    else's, perhaps the job's own input.
+    """
+    parent, _, name = qualified(spark, folder).rpartition("/")
+    system, note = _locate(spark, f"{parent}/_claims/{name}")
+    if system.exists(note):
+        return
+    if list_names(spark, folder):
+        raise FileExistsError(f"{folder} holds files that no job of this library wrote")
+    system.createNewFile(note)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The value in a small JSON file."""
     system, location = _locate(spark, path)

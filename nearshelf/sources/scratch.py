@@ -54,7 +54,15 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def write_table(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``frame`` as the Parquet table in ``folder`` and return it as stored."""
+    """Write ``frame`` as the Parquet table in ``folder`` and return it as stored.
+
+    Only a table that was written this way is replaced. A folder with other files is refused.
+    """
+    files.claim(frame.sparkSession, folder)
+    return _store(frame, folder, partition_by)
+
+
+def _store(frame: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
     frame.write.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(folder)
     return stored.select(*frame.columns) if partition_by else stored
@@ -67,4 +75,4 @@ def materialize_table(frame: DataFrame, partition_by: Sequence[str] = ()) -> Dat
     that join a result with itself: a checkpoint inherits the size estimate of its plan, which
     would be squared in every pass.
     """
-    return write_table(frame, scratch_folder(frame.sparkSession, "table"), partition_by)
+    return _store(frame, scratch_folder(frame.sparkSession, "table"), partition_by)

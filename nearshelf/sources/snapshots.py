@@ -84,6 +84,7 @@ class Snapshots:
     def new_version(self, **notes: Any) -> Iterator[Draft]:
         """Write the next version; it becomes visible when the block ends normally."""
         draft = Draft(self, self.latest() + 1)
+        files.claim(self.spark, f"{self.root}/v{draft.version}")
         yield draft
         marker = {"version": draft.version, "notes": notes, "tables": draft.tables}
         files.create_json(self.spark, f"{self.root}/_versions/{draft.version}", marker)
