@@ -1,11 +1,15 @@
 """Steps whose terms far outnumber their rows shuffle little for each, and keep their results."""
 
 import random
+from functools import partial
 
 import pytest
 
-from nearshelf import ModelParams
-from nearshelf.operators import parcels, variants
+from nearshelf import Model, ModelParams, fit
+from nearshelf.operators import parcels, recommend, variants
+from nearshelf.operators.filters import active_ratings
+from nearshelf.sources.scratch import materialize_table
+from nearshelf.sources.tables import read_table
 from tests.support import brute_force
 from tests.support.frames import assert_same_rows, frame
 from tests.support.shuffles import measuring_shuffles
@@ -54,3 +58,40 @@ def test_the_likes_of_neighbours_take_few_bytes_each(spark):
         found = variants.user_based_recommendations(frame(spark, rows), neighbours, 3).collect()
     assert len(found) == 3_000
     assert shuffled.bytes < 4.5 * len(links) * 40
+
+
+def model_with_lists(spark, users, items, items_per_user):
+    """A model in which every item has 30 random neighbours."""
+    draw = random.Random(2)
+    lists = [
+        (item, [(other, draw.randint(1, 8) / 8) for other in draw.sample(range(items), 30)])
+        for item in range(items)
+    ]
+    schema = "item_id bigint, entries array<struct<item_id bigint, weight double>>"
+    ratings = active_ratings(frame(spark, random_log(users, items, items_per_user)))
+    return Model(ModelParams(), materialize_table(ratings), frame(spark, lists, schema))
+
+
+def test_lists_too_many_to_broadcast_take_few_bytes_per_entry(spark):
+    model = model_with_lists(spark, 600, 3_000, 20)
+    with measuring_shuffles(spark) as shuffled:
+        assert model.recommendations.toArrow().num_rows == 600 * 100
+    assert shuffled.bytes < 8 * 600 * 20 * 30
+
+
+@pytest.mark.parametrize(
+    "params", [ModelParams(profile_size=5), ModelParams(min_cosine=-0.5, boolean_data=True)]
+)
+def test_shuffled_lists_score_like_broadcast_ones(spark, odd_dir, set_conf, params):
+    model = fit(read_table(spark, odd_dir, "interactions"), params)
+    steps = [
+        recommend.candidate_scores,
+        recommend.recommendation_candidates,
+        recommend.recommendation_lists,
+        partial(recommend.recommend, unseen_only=True),
+    ]
+    shuffled = [step(model.ratings, model.item_lists, params).toArrow() for step in steps]
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    for step, found in zip(steps, shuffled):
+        assert found.num_rows
+        assert_same_rows(found, step(model.ratings, model.item_lists, params))
