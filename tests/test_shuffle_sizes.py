@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 
 from nearshelf import Model, ModelParams, fit
+from nearshelf.jobs.differences import dot_changes
 from nearshelf.operators import parcels, recommend, variants
 from nearshelf.operators.filters import active_ratings
 from nearshelf.sources.scratch import materialize_table
@@ -95,3 +96,12 @@ def test_shuffled_lists_score_like_broadcast_ones(spark, odd_dir, set_conf, para
     for step, found in zip(steps, shuffled):
         assert found.num_rows
         assert_same_rows(found, step(model.ratings, model.item_lists, params))
+
+
+def test_a_batch_shuffles_no_row_per_pair(spark):
+    rows = [(*row, 40, 0, 1) for row in random_log(100, 1_000, 40)]
+    columns = "user_id long, item_id long, score double, user_size long, before long, after long"
+    with measuring_shuffles(spark) as shuffled:
+        sums = dot_changes(frame(spark, rows, columns)).toArrow()
+    assert sum(sums["terms"].to_pylist()) == 100 * 40 * 39 / 2
+    assert shuffled.rows < sums.num_rows / 10
