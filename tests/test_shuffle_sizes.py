@@ -7,6 +7,7 @@ import pytest
 
 from nearshelf import Model, ModelParams, fit
 from nearshelf.jobs.differences import dot_changes
+from nearshelf.jobs.incremental import PairState
 from nearshelf.operators import parcels, recommend, variants
 from nearshelf.operators.filters import active_ratings
 from nearshelf.sources.scratch import materialize_table
@@ -105,3 +106,12 @@ def test_a_batch_shuffles_no_row_per_pair(spark):
         sums = dot_changes(frame(spark, rows, columns)).toArrow()
     assert sum(sums["terms"].to_pylist()) == 100 * 40 * 39 / 2
     assert shuffled.rows < sums.num_rows / 10
+
+
+def test_a_refresh_joins_only_the_pairs_that_may_pass(spark, tmp_path):
+    rows, state = random_log(300, 600, 40), PairState(spark, str(tmp_path))
+    state.apply(1, frame(spark, rows[:10_000]))
+    with measuring_shuffles(spark) as shuffled:
+        state.apply(2, frame(spark, rows[10_000:]))
+    assert_same_rows(state.pairs(), brute_force.cosines(rows))
+    assert shuffled.rows < state.snapshots.read("dots").count() / 2
