@@ -9,6 +9,7 @@ from nearshelf import Model, ModelParams, fit
 from nearshelf.jobs.differences import dot_changes
 from nearshelf.jobs.incremental import PairState
 from nearshelf.operators import parcels, recommend, variants
+from nearshelf.operators.diversity import diversify
 from nearshelf.operators.filters import active_ratings
 from nearshelf.sources.scratch import materialize_table
 from nearshelf.sources.tables import read_table
@@ -115,3 +116,13 @@ def test_a_refresh_joins_only_the_pairs_that_may_pass(spark, tmp_path):
         state.apply(2, frame(spark, rows[10_000:]))
     assert_same_rows(state.pairs(), brute_force.cosines(rows))
     assert shuffled.rows < state.snapshots.read("dots").count() / 2
+
+
+def test_pools_take_few_bytes_per_neighbour(spark, set_conf):
+    model = model_with_lists(spark, 150, 3_000, 20)
+    offered = materialize_table(model.recommendations)
+    with measuring_shuffles(spark) as shuffled:
+        found = diversify(offered, model.item_lists, 10).toArrow()
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    assert_same_rows(found, diversify(offered, model.item_lists, 10))
+    assert shuffled.bytes < 8 * 150 * 100 * 30
