@@ -126,3 +126,10 @@ def test_pools_take_few_bytes_per_neighbour(spark, set_conf):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "10m"})
     assert_same_rows(found, diversify(offered, model.item_lists, 10))
     assert shuffled.bytes < 8 * 150 * 100 * 30
+
+
+def test_contributions_take_few_bytes_each(spark):
+    model = model_with_lists(spark, 600, 3_000, 20)
+    with measuring_shuffles(spark) as shuffled:
+        found = recommend.recommendation_candidates(model.ratings, model.item_lists).toArrow()
+    assert shuffled.bytes < 8 * found.num_rows
