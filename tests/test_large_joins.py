@@ -44,3 +44,18 @@ def test_a_small_batch_with_many_pairs_shuffles_no_row_per_stored_one(spark, tmp
         state.apply(2, frame(spark, rows[8_000:]))
     assert_same_rows(state.pairs(), brute_force.cosines(rows))
     assert shuffled.rows < state.snapshots.read("dots").count()
+
+
+def test_training_shuffles_no_vector_per_like(spark):
+    likes = materialize_table(frame(spark, scattered_log(500, 200, 40)))
+    with measuring_shuffles(spark) as shuffled:
+        model = factors.fit_implicit(likes, iterations=2)
+    assert (model.users.count(), model.items.count()) == (500, 200)
+    assert shuffled.rows < 500 * 40
+
+
+def test_tasks_hash_ids_like_spark(spark):
+    ids = [0, 1, -1, 2**63 - 1, -(2**63), 123_456_789_012]
+    hashes = (F.xxhash64("id", F.lit(place)) for place in range(3))
+    expected = frame(spark, zip(ids), "id bigint").select(*hashes)
+    assert_same_rows(numeric.hashes_by_place(np.array(ids), 3).tolist(), expected)
