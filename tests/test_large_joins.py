@@ -59,3 +59,10 @@ def test_tasks_hash_ids_like_spark(spark):
     hashes = (F.xxhash64("id", F.lit(place)) for place in range(3))
     expected = frame(spark, zip(ids), "id bigint").select(*hashes)
     assert_same_rows(numeric.hashes_by_place(np.array(ids), 3).tolist(), expected)
+
+
+def test_all_passes_for_embeddings_take_less_than_a_vector_per_like(spark):
+    likes = frame(spark, scattered_log(500, 200, 40)).drop("score")
+    with measuring_shuffles(spark) as shuffled:
+        assert len(factors.item_embeddings(likes, size=32, min_users=5).collect()) == 200
+    assert shuffled.bytes < 500 * 40 * 32 * 4
