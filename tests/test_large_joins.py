@@ -13,7 +13,7 @@ from nearshelf.jobs import ledger
 from nearshelf.jobs.incremental import PairState
 from nearshelf.learning import factors
 from nearshelf.learning.ridge import learned_weights
-from nearshelf.operators import parcels, preferences, similarity, stripes
+from nearshelf.operators import parcels, preferences, ratings, similarity, stripes
 from nearshelf.operators.filters import active_ratings
 from nearshelf.sources.scratch import materialize_table
 from nearshelf.sources.tables import read_table
@@ -66,3 +66,19 @@ def test_all_passes_for_embeddings_take_less_than_a_vector_per_like(spark):
     with measuring_shuffles(spark) as shuffled:
         assert len(factors.item_embeddings(likes, size=32, min_users=5).collect()) == 200
     assert shuffled.bytes < 500 * 40 * 32 * 4
+
+
+@pytest.mark.parametrize("most", [3, 2_000])
+def test_stored_ratings_are_the_active_ones(spark, odd_dir, monkeypatch, most):
+    monkeypatch.setattr(ratings, "MAX_ROWS_KEPT_TOGETHER", most)
+    monkeypatch.setattr(parcels, "ENTRIES_PER_TASK", 50)
+    log = read_table(spark, odd_dir, "interactions").select("user_id", "item_id", "score")
+    zeros = frame(spark, [(-7, 1, 0.0), (-7, 1, -0.0), (-7, 2, 1.0), (-7, 2, 1.0)])
+    log, params = log.union(zeros).repartition(4), ModelParams(max_user_prefs=12)
+    assert_same_rows(ratings.stored_ratings(log, params), active_ratings(log, params))
+
+
+def test_storing_ratings_shuffles_no_row_per_rating(spark):
+    with measuring_shuffles(spark) as shuffled:
+        stored = ratings.stored_ratings(frame(spark, scattered_log(500, 200, 40)))
+    assert shuffled.rows < stored.count() / 10
