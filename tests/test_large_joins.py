@@ -13,8 +13,9 @@ from nearshelf.jobs import ledger
 from nearshelf.jobs.incremental import PairState
 from nearshelf.learning import factors
 from nearshelf.learning.ridge import learned_weights
-from nearshelf.operators import parcels, preferences, ratings, similarity, stripes
+from nearshelf.operators import parcels, preferences, ratings, shared_lists, similarity, stripes
 from nearshelf.operators.filters import active_ratings
+from nearshelf.operators.shared_lists import exploded
 from nearshelf.sources.scratch import materialize_table
 from nearshelf.sources.tables import read_table
 from tests.support import brute_force
@@ -82,3 +83,41 @@ def test_storing_ratings_shuffles_no_row_per_rating(spark):
     with measuring_shuffles(spark) as shuffled:
         stored = ratings.stored_ratings(frame(spark, scattered_log(500, 200, 40)))
     assert shuffled.rows < stored.count() / 10
+
+
+def random_neighbours(spark, log, count):
+    """For each item of a log, ``count`` others with falling similarities."""
+    draw, items = random.Random(1), sorted({item for _, item, _ in log})
+    rows = [
+        (item, rank, other, 1 / (rank + draw.random()))
+        for item in items
+        for rank, other in enumerate(draw.sample([i for i in items if i != item], count), 1)
+    ]
+    return frame(spark, rows, "item_id long, rank int, similar_item_id long, similarity double")
+
+
+def test_a_list_travels_once_for_many_users(spark):
+    log = scattered_log(2_000, 300, 20)
+    lists = materialize_table(similarity.pack_neighbours(random_neighbours(spark, log, 30)))
+    model = Model(ModelParams(), materialize_table(active_ratings(frame(spark, log))), lists)
+    with measuring_shuffles(spark) as shuffled:
+        assert model.recommendations.toArrow().num_rows == 2_000 * 100
+    assert shuffled.rows < 1.5 * len(log)
+
+
+def test_shared_lists_join_like_spark_and_keep_owners_whole(spark, monkeypatch):
+    monkeypatch.setattr(shared_lists, "ENTRIES_PER_BLOCK", 30)
+    monkeypatch.setattr(parcels, "ENTRIES_PER_TASK", 4)
+    keys = [(owner, key) for owner in (None, *range(9)) for key in (1, 1, 2, 3, 4, None)]
+    rows = frame(spark, keys, "owner int, key int")
+    lists = [(1, [1.0, None]), (2, [2.0]), (2, [4.0]), (3, None), (None, [8.0])]
+    lists = frame(spark, lists, "key bigint, value array<double>")
+
+    def total(joined):
+        entries = exploded(joined, ["value"])
+        return entries.group_by("owner").aggregate([("value", "sum")])
+
+    schema = "owner int, value_sum double"
+    found = shared_lists.reduce_with_lists(rows, "owner", lists, 90, total, schema)
+    entries = rows.join(lists, "key").select("owner", F.explode("value"))
+    assert_same_rows(found, entries.groupBy("owner").sum("col"))
