@@ -121,3 +121,10 @@ def test_shared_lists_join_like_spark_and_keep_owners_whole(spark, monkeypatch):
     found = shared_lists.reduce_with_lists(rows, "owner", lists, 90, total, schema)
     entries = rows.join(lists, "key").select("owner", F.explode("value"))
     assert_same_rows(found, entries.groupBy("owner").sum("col"))
+
+
+def test_further_passes_over_ratings_shuffle_no_row_per_rating(spark):
+    known = frame(spark, scattered_log(500, 200, 40)).withColumnRenamed("score", "rating")
+    with measuring_shuffles(spark) as shuffled:
+        assert factors.fit_explicit(materialize_table(known)).items.count() == 200
+    assert shuffled.rows < 10 * 500 * 40
