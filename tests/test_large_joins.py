@@ -128,3 +128,25 @@ def test_further_passes_over_ratings_shuffle_no_row_per_rating(spark):
     with measuring_shuffles(spark) as shuffled:
         assert factors.fit_explicit(materialize_table(known)).items.count() == 200
     assert shuffled.rows < 10 * 500 * 40
+
+
+def test_rising_numbers_survive_as_gaps(spark):
+    rows = [(1, [-(2**63), 0, 2**63 - 1]), (2, []), (3, [5]), (4, [2**63 - 2, 2**63 - 1])]
+    schema = "key int, numbers array<bigint>"
+    found = parcels.reduce_by(
+        frame(spark, rows, schema), ["key"], 6, lambda t: t, schema, None, False, ["numbers"]
+    )
+    assert_same_rows(found, rows)
+
+
+def test_partners_travel_as_small_rising_numbers(spark, monkeypatch):
+    log, sent = scattered_log(30, 100, 10), []
+
+    def recording(rows, *arguments, **options):
+        sent.extend(partners for *_, partners, _ in as_tuples(rows))
+        return parcels.reduce_by(rows, *arguments, **options)
+
+    monkeypatch.setattr(stripes, "reduce_by", recording)
+    found = similarity.item_cosines(frame(spark, log)).drop("dot")
+    assert_same_rows(found, brute_force.cosines(log))
+    assert sent and all(list(run) == sorted(run) and run[-1] < 100 for run in sent)
