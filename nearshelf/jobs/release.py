@@ -35,7 +35,7 @@ def release_model(
     """
     parsed, erased = parse_lines(lines), erased_users(accounts)
     dropped = good_lines(parsed).withColumnRenamed("arrived_at", "occurred_at")
-    events = log_as_changes(log.unionByName(dropped, allowMissingColumns=True))
+    events = log_as_changes(log.unionByName(dropped, allowMissingColumns=True), latest_only=False)
     edits = changes.where(is_valid_change()).select(*events.columns)
     scores = current_scores(events.unionByName(edits))
     model = fit(_without(scores, erased), params)

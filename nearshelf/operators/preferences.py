@@ -52,14 +52,21 @@ def is_valid_change() -> Column:
 
 
 def winning_changes(changes: DataFrame) -> DataFrame:
-    """Per user and item, the change with the latest time, then the highest id; nulls lose."""
-    order = [F.desc_nulls_last("changed_at"), F.desc_nulls_last("change_id")]
+    """Per user and item, the change with the latest time, then the highest id; nulls lose.
+
+    Rows of the log have no id, and among those of one time the highest score wins.
+    """
+    order = [F.desc_nulls_last(name) for name in ("changed_at", "change_id", "score")]
     return top_k_per_key(changes, ["user_id", "item_id"], order, 1).drop("rank")
 
 
-def log_as_changes(interactions: DataFrame) -> DataFrame:
-    """Each pair's latest log row as an upsert. It has no ``change_id``, so loses ties in time."""
-    return latest_scores(interactions).select(
+def log_as_changes(interactions: DataFrame, latest_only: bool = True) -> DataFrame:
+    """Each pair's latest log row as an upsert. It has no ``change_id``, so loses ties in time.
+
+    Without ``latest_only`` the others stay too, which saves a shuffle ahead of ``winning_changes``.
+    """
+    rows = latest_scores(interactions) if latest_only else usable_interactions(interactions)
+    return rows.select(
         F.lit(None).cast("bigint").alias("change_id"),
         "user_id",
         "item_id",

@@ -150,3 +150,12 @@ def test_partners_travel_as_small_rising_numbers(spark, monkeypatch):
     found = similarity.item_cosines(frame(spark, log)).drop("dot")
     assert_same_rows(found, brute_force.cosines(log))
     assert sent and all(list(run) == sorted(run) and run[-1] < 100 for run in sent)
+
+
+def test_a_log_is_reduced_to_current_scores_in_one_shuffle(spark, odd_dir):
+    log = materialize_table(read_table(spark, odd_dir, "interactions"))
+    events = preferences.log_as_changes(log, latest_only=False)
+    with measuring_shuffles(spark) as shuffled:
+        found = preferences.current_scores(events).drop("change_id").toArrow()
+    assert_same_rows(found, preferences.latest_scores(log).drop("occurred_at"))
+    assert shuffled.rows <= log.count()
