@@ -5,18 +5,26 @@ from __future__ import annotations
 import logging
 import math
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearshelf.functions.numeric import round9
+from nearshelf.functions.numeric import round9, round9_values
 from nearshelf.operators.joins import lookup, spread
+from nearshelf.operators.parcels import Reducer, nest
 from nearshelf.operators.ranking import top_k_per_key
+from nearshelf.operators.shared_lists import exploded, reduce_with_lists, with_neighbourhoods
+from nearshelf.operators.weighted_lists import best_in_task
 from nearshelf.sources.scratch import materialize, materialize_table
 
 logger = logging.getLogger(__name__)
 
 _STEPS_PER_CHECK = 5
 
+_VISIT = ["related_item_id", "hops", "visits"]
+
 
 def transitions(neighbours: DataFrame) -> DataFrame:
     """Per item and neighbour, the ``chance`` of that step: its share of the list's similarity."""
@@ -32,43 +40,69 @@ def related_items(neighbours: DataFrame, steps: int, count: int) -> DataFrame:
     fewest steps needed. A start reaches at most (list length)**steps items, so its visits can
     travel as one packed row and be summed in one task.
     """
-    first_steps = materialize(transitions(neighbours))
+    first_steps = with_neighbourhoods(transitions(neighbours), "item_id", "similar_item_id")
     visits = first_steps.select(
         "item_id",
         F.col("similar_item_id").alias("related_item_id"),
         F.lit(1).alias("hops"),
         F.col("chance").alias("visits"),
     )
-    for _ in range(steps - 1):
-        visits = _prepend_step(first_steps, visits)
-    scores = visits.where(F.col("item_id") != F.col("related_item_id")).withColumn(
-        "score", F.col("visits") / steps
-    )
-    best = top_k_per_key(scores, ["item_id"], [round9("score").desc(), "related_item_id"], count)
-    return best.select("item_id", "rank", "related_item_id", "hops", "score")
-
-
-def _prepend_step(first_steps: DataFrame, visits: DataFrame) -> DataFrame:
-    """The expected visits of walks one step longer: a step to a neighbour, then its walks."""
-    at_neighbour = {"related_item_id": "similar_item_id", "hops": F.lit(0), "visits": F.lit(1.0)}
-    entries = F.collect_list(F.struct(*at_neighbour))
-    onward = visits.groupBy(F.col("item_id").alias("similar_item_id")).agg(
-        *(entries[name].alias(name) for name in at_neighbour)
-    )
-    paths = spread(lookup(first_steps, onward, ["similar_item_id"], "left"), "item_id").withColumns(
-        {
-            name: F.concat(F.array(value), F.coalesce(name, F.array()))
-            for name, value in at_neighbour.items()
-        }
-    )
-    place = F.col("place")
-    return (
-        paths.select("*", F.posexplode("related_item_id").alias("place", "reached"))
-        .groupBy("item_id", F.col("reached").alias("related_item_id"))
-        .agg(
-            F.min(F.col("hops")[place] + 1).alias("hops"),
-            F.sum(F.col("chance") * F.col("visits")[place]).alias("visits"),
+    if steps < 2:
+        scores = visits.where(F.col("item_id") != F.col("related_item_id")).withColumn(
+            "score", F.col("visits") / steps
+        )
+        order = [round9("score").desc(), "related_item_id"]
+        ranked = top_k_per_key(scores, ["item_id"], order, count)
+        return ranked.select("item_id", "rank", "related_item_id", "hops", "score")
+    if count < 1:
+        raise ValueError(f"count must be at least 1, got {count}")
+
+    def packed(rows: pa.Table) -> pa.Table:
+        return nest(rows.combine_chunks().sort_by("item_id"), "item_id", "entries")
+
+    def best(rows: pa.Table) -> pa.Table:
+        rows = rows.filter(pc.not_equal(rows["item_id"], rows["related_item_id"]))
+        score = pc.divide(rows["visits"], steps)
+        rounded = pa.array(round9_values(score.to_numpy()), mask=score.is_null().to_numpy())
+        columns = [rows["item_id"], rows["related_item_id"], rows["hops"], score, rounded]
+        scored = pa.table(columns, names=["user_id", "item_id", "hops", "exact", "score"])
+        ranked = best_in_task(scored, count).drop_columns("score")
+        return ranked.rename_columns(["item_id", "rank", "related_item_id", "hops", "score"])
+
+    item, related, *_ = map(" ".join, visits.dtypes)
+    walks = materialize(visits.groupBy("item_id").agg(F.collect_list(F.struct(*_VISIT))))
+    walks = walks.toDF("item_id", "entries")
+    longest = walks.agg(F.max(F.size("entries"))).first()[0] or 0
+    for _ in range(steps - 2):
+        schema = f"{item}, entries array<struct<{related}, hops int, visits double>>"
+        walks = materialize_table(_prepend_step(first_steps, longest, walks, packed, schema))
+    schema = f"{item}, rank int, {related}, hops int, score double"
+    return _prepend_step(first_steps, longest, walks, best, schema)
+
+
+def _prepend_step(
+    first_steps: DataFrame, longest: int, walks: DataFrame, finish: Reducer, schema: str
+) -> DataFrame:
+    """``finish`` the visits of walks one step longer: a step to a neighbour, then its ``walks``."""
+
+    def summed(paths: pa.Table) -> pa.Table:
+        onward = exploded(paths.drop_columns("similar_item_id"), _VISIT)
+        further = [onward["hops"].to_numpy() + 1, pc.multiply(onward["chance"], onward["visits"])]
+        neighbour = paths["similar_item_id"].cast(onward["related_item_id"].type)
+        parts = (
+            [paths["item_id"], neighbour, np.ones(len(paths), np.int32), paths["chance"]],
+            [onward["item_id"], onward["related_item_id"], *further],
         )
+        visits = pa.concat_tables(pa.table(part, names=["item_id", *_VISIT]) for part in parts)
+        pairs = visits.group_by(["item_id", "related_item_id"], use_threads=False)
+        sums = pairs.aggregate([("hops", "min"), ("visits", "sum")])
+        return finish(sums.rename_columns({"hops_min": "hops", "visits_sum": "visits"}))
+
+    arrays = (F.col("entries")[name].alias(name) for name in _VISIT)
+    lists = walks.select(F.col("item_id").alias("similar_item_id"), *arrays)
+    entries = longest * (walks.agg(F.sum(F.size("entries"))).first()[0] or 0)
+    return reduce_with_lists(
+        first_steps, "item_id", lists, entries, summed, schema, near="neighbourhood"
     )
 
 

@@ -159,3 +159,23 @@ def test_a_log_is_reduced_to_current_scores_in_one_shuffle(spark, odd_dir):
         found = preferences.current_scores(events).drop("change_id").toArrow()
     assert_same_rows(found, preferences.latest_scores(log).drop("occurred_at"))
     assert shuffled.rows <= log.count()
+
+
+def test_walks_of_one_block_take_less_than_a_byte_per_path(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "MIN_ENTRIES_PER_TASK", 1_000_000)
+    neighbours = random_neighbours(spark, scattered_log(1, 200, 200), 20)
+    with measuring_shuffles(spark) as shuffled:
+        found = as_tuples(related_items(neighbours, steps=3, count=5))
+    links = as_tuples(neighbours)
+    place = {item: n for n, item in enumerate({link[0] for link in links})}
+    step = np.zeros((200, 200))
+    for item, _, other, weight in links:
+        step[place[item], place[other]] = weight
+    step /= step.sum(axis=1, keepdims=True)
+    mean = (step + step @ step + step @ step @ step) / 3 * (1 - np.eye(200))
+    best = -np.sort(-mean)
+    assert len(found) == 200 * 5
+    for item, rank, other, _, score in found:
+        expected = [mean[place[item], place[other]], best[place[item], rank - 1]]
+        assert [score, score] == pytest.approx(expected)
+    assert shuffled.bytes < 200 * 20**3
