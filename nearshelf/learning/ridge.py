@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearshelf.functions.numeric import round9
-from nearshelf.learning.least_squares import gram_cells, ridge_weights
+from nearshelf.learning.least_squares import solve_ridge, stacks
 from nearshelf.operators.cooccurrence import like_counts, liked_both
-from nearshelf.operators.joins import broadcast_if_small, lookup, spread
+from nearshelf.operators.joins import spread
+from nearshelf.operators.shared_lists import exploded, reduce_with_lists, with_neighbourhoods
 from nearshelf.sources.scratch import materialize
 
-_PAIR = ["item_a", "item_b"]
-
 
 def learned_weights(ratings: DataFrame, item_lists: DataFrame, penalty: float) -> DataFrame:
     """Per item and neighbour, the ``weight`` with which the neighbours best predict the item.
@@ -22,29 +23,53 @@ def learned_weights(ratings: DataFrame, item_lists: DataFrame, penalty: float) -
     so each system is as small as the item's list, however many users the item has.
     """
     lists = spread(item_lists.select("item_id", F.col("entries.item_id").alias("ids")), "item_id")
-    members = lists.select("item_id", F.array_prepend("ids", F.col("item_id")).alias("members"))
-    cells = gram_cells(members, "members").withColumns(
-        {"item_a": F.least("left", "right"), "item_b": F.greatest("left", "right")}
-    )
-    counts = broadcast_if_small(materialize(_shared_users(cells.select(*_PAIR), ratings)))
-    entry = F.struct("cell", F.zeroifnull("shared_users").alias("value"))
-    systems = (
-        lookup(cells, counts, _PAIR, "left")
-        .groupBy("item_id")
-        .agg(F.collect_list(entry).alias("gram"))
-        .join(lists, "item_id")
-        .withColumn("weights", ridge_weights(F.col("gram"), F.size("ids"), penalty))
-    )
-    # An inner explode would test the array for emptiness first, and so solve everything twice.
-    return systems.select("*", F.posexplode_outer("weights").alias("place", "weight")).select(
-        "item_id",
-        F.col("ids")[F.col("place")].alias("similar_item_id"),
-        round9("weight").alias("weight"),
-    )
+    lists = lists.select("item_id", F.array_prepend("ids", F.col("item_id")).alias("members"))
+    members = lists.select("*", F.posexplode("members").alias("place", "member"))
+    wanted = members.select("member", F.explode("members")).toDF("item_a", "item_b")
+    counts = materialize(_shared_users(wanted, ratings))
+    members = with_neighbourhoods(members.drop("members"), "item_id", "member")
+    entries = members.count() * (1 + (counts.agg(F.avg(F.size("other"))).first()[0] or 0))
+    types = dict(item_lists.select("item_id", F.col("entries.item_id")[0].alias("listed")).dtypes)
+
+    def solve(rows: pa.Table) -> pa.Table:
+        return _solved(rows, penalty)
+
+    schema = f"item_id {types['item_id']}, member bigint, weight double"
+    solved = reduce_with_lists(members, "item_id", counts, entries, solve, schema, "neighbourhood")
+    neighbour = F.col("member").cast(types["listed"]).alias("similar_item_id")
+    return solved.select("item_id", neighbour, round9("weight").alias("weight"))
 
 
 def _shared_users(wanted: DataFrame, ratings: DataFrame) -> DataFrame:
-    """How many users like both items of each ``wanted`` pair, and each item paired with itself."""
+    """Per ``member``, the ``other`` items of ``wanted`` pairs and the users ``shared`` with each.
+
+    A pair is listed at one of its ends, and each item is also paired with itself.
+    """
     pairs = materialize(wanted.where(F.col("item_a") < F.col("item_b")).distinct())
-    shared = liked_both(ratings, pairs).groupBy(*_PAIR).agg(F.count("*").alias("shared_users"))
-    return shared.union(like_counts(ratings).select("item_id", "item_id", "fans"))
+    shared = liked_both(ratings, pairs).groupBy("item_id", "other").count()
+    shared = shared.union(like_counts(ratings).select("item_id", "item_id", "fans"))
+    entries = F.collect_list(F.struct("other", "count"))
+    return shared.groupBy(F.col("item_id").alias("member")).agg(
+        entries["other"].alias("other"), entries["count"].alias("shared")
+    )
+
+
+def _solved(members: pa.Table, penalty: float) -> pa.Table:
+    """The ``weight`` of each neighbour, from all members of some items with their shared users."""
+    items, places = members["item_id"].to_numpy(), members["place"].to_numpy()
+    _, systems, sizes = np.unique(items, return_inverse=True, return_counts=True)
+    columns = pa.table({"system": systems, "other": members["member"], "column": places})
+    rows = members.select(["place", "other", "shared"]).append_column("system", [systems])
+    found = exploded(rows, ["other", "shared"])
+    found = found.join(columns, ["system", "other"], join_type="inner", use_threads=False)
+    system, row, column = (found[name].to_numpy() for name in ("system", "place", "column"))
+    first_cell, first_weight = np.cumsum(sizes**2) - sizes**2, np.cumsum(sizes) - sizes
+    cells, weights = np.zeros((sizes**2).sum()), np.zeros(len(members))
+    for one, other in ((row, column), (column, row)):
+        cells[first_cell[system] + one * sizes[system] + other] = found["shared"].to_numpy()
+    for size, own in stacks(sizes):
+        grams = cells[first_cell[own, None] + np.arange(size**2)].reshape(-1, size, size)
+        solution = solve_ridge(grams, np.full(len(own), penalty))
+        weights[first_weight[own, None] + np.arange(1, size)] = solution
+    weighted = members.append_column("weight", [weights[first_weight[systems] + places]])
+    return weighted.select(["item_id", "member", "weight"]).filter(places > 0)

@@ -179,3 +179,13 @@ def test_walks_of_one_block_take_less_than_a_byte_per_path(spark, monkeypatch):
         expected = [mean[place[item], place[other]], best[place[item], rank - 1]]
         assert [score, score] == pytest.approx(expected)
     assert shuffled.bytes < 200 * 20**3
+
+
+def test_learning_weights_shuffles_no_row_per_cell(spark):
+    log = scattered_log(100, 80, 5)
+    lists = materialize_table(similarity.pack_neighbours(random_neighbours(spark, log, 70)))
+    stored = materialize_table(active_ratings(frame(spark, log)))
+    with measuring_shuffles(spark) as shuffled:
+        found = learned_weights(stored, lists, penalty=10.0).toArrow()
+    assert found.num_rows == lists.count() * 70
+    assert shuffled.rows < found.num_rows * 70 / 2
