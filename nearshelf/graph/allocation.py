@@ -50,11 +50,24 @@ def _certain(offers: DataFrame, limits: dict[str, int]) -> DataFrame:
         top_k_per_key(offers, [key], order, limit).where(F.col("rank") <= F.col(_ROOM[key]))
         for key, limit in limits.items()
     )
-    best = offers.orderBy(*order).limit(OFFERS_IN_SEQUENCE).coalesce(1).sortWithinPartitions(*order)
+    best = _highest(offers, OFFERS_IN_SEQUENCE).orderBy(*order).limit(OFFERS_IN_SEQUENCE)
+    best = best.coalesce(1).sortWithinPartitions(*order)
     walked = best.mapInArrow(_grant_in_order, offers.schema).select(*_OFFER)
     return for_user.join(for_item, list(limits), "semi").select(*_OFFER).union(walked).distinct()
 
 
+def _highest(offers: DataFrame, count: int) -> DataFrame:
+    """All offers from some score up, about ``count`` of them and at least one.
+
+    A limit alone would have every task send that many offers to the one that keeps the best.
+    """
+    total = offers.count()
+    if total <= count:
+        return offers
+    floor = F.least(F.percentile_approx("score", 1 - count / total), F.max("score"))
+    return offers.where(F.col("score") >= offers.agg(floor).first()[0])
+
+
 def _grant_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     users, items = Counter(), Counter()
     for batch in batches:
@@ -68,9 +81,15 @@ def _grant_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _after_granting(offers: DataFrame, granted: DataFrame) -> DataFrame:
     """The other offers whose user and item still have room, with what is left of it."""
-    for key, room in _ROOM.items():
-        used = broadcast_if_small(granted.groupBy(key).count())
-        offers = lookup(offers, used, [key], "left")
-        offers = offers.withColumn(room, F.col(room) - F.zeroifnull("count")).drop("count")
-        offers = offers.where(F.col(room) > 0)
-    return lookup(offers, broadcast_if_small(granted.select(*_ROOM)), list(_ROOM), "anti")
+
+    def with_room(rows: DataFrame, key: str, used: DataFrame) -> DataFrame:
+        room, rows = _ROOM[key], lookup(rows, used, [key], "left")
+        rows = rows.withColumn(room, F.col(room) - F.zeroifnull("count")).drop("count")
+        return rows.where(F.col(room) > 0)
+
+    taken = F.collect_list("item_id").alias("taken")
+    of_users = granted.groupBy("user_id").agg(F.count("*").alias("count"), taken)
+    offers = with_room(offers, "user_id", broadcast_if_small(of_users, 2 + F.col("count")))
+    is_granted = F.coalesce(F.array_contains("taken", F.col("item_id")), F.lit(False))
+    of_items = broadcast_if_small(granted.groupBy("item_id").count())
+    return with_room(offers.where(~is_granted).drop("taken"), "item_id", of_items)
