@@ -45,9 +45,7 @@ def train_reranker(
     known, _ = split_at(interactions, now)
     _, since = split_at(known, now - horizon)
     outcomes = liked_pairs(since).withColumn("label", F.lit(1.0))
-    examples = described_recommendations(known, now - horizon, params).join(
-        outcomes, ["user_id", "item_id"], "left"
-    )
+    examples = described_recommendations(known, now - horizon, params, outcomes)
     prior = interactions.sparkSession.range(0, 2, 1, 1).select(F.lit([0.0] * len(FEATURES)), "id")
     labelled = examples.select("features", F.zeroifnull("label").alias("label"))
     rows = materialize(labelled.union(prior))
@@ -66,17 +64,24 @@ def rerank(described: DataFrame, reranker: LogisticRegressionModel) -> DataFrame
 
 
 def described_recommendations(
-    interactions: DataFrame, now: datetime, params: ModelParams = DEFAULT_PARAMS
+    interactions: DataFrame,
+    now: datetime,
+    params: ModelParams = DEFAULT_PARAMS,
+    outcomes: DataFrame | None = None,
 ) -> DataFrame:
-    """Recommendations with ``original_rank`` and ``features``, from the rows before ``now``."""
+    """Recommendations with ``original_rank`` and ``features``, from the rows before ``now``.
+
+    ``outcomes`` adds the ``label`` of its pairs. It is joined while the rows are still narrow.
+    """
     known, _ = split_at(interactions, now)
-    rows = fit(known, params).recommendations.withColumns(
-        {"original_rank": F.col("rank"), "positive_score": F.greatest("score", F.lit(0.0))}
-    )
+    rows, labels = fit(known, params).recommendations.withColumnRenamed("rank", "original_rank"), []
+    if outcomes is not None:
+        rows, labels = rows.join(outcomes, ["user_id", "item_id"], "left"), ["label"]
     age = age_in(timedelta(days=1), now)
     recency = F.pow(F.lit(0.5), age / _RECENCY_HALF_LIFE_DAYS)
-    for side in ("item", "user"):
-        activity = (
+
+    def activity(side: str) -> DataFrame:
+        return (
             positive_interactions(known)
             .groupBy(f"{side}_id")
             .agg(
@@ -85,6 +90,10 @@ def described_recommendations(
                 F.min(age).alias(f"{side}_idle_days"),
             )
         )
-        rows = lookup(rows, activity, [f"{side}_id"], "left")
+
+    rows = lookup(rows, activity("item"), ["item_id"], "left")
+    # No user has many rows, so a plain join is even. Its shuffle then serves ``rerank`` too.
+    rows = rows.join(activity("user"), "user_id", "left")
+    rows = rows.withColumn("positive_score", F.greatest("score", F.lit(0.0)))
     features = F.array(*(F.log1p(F.zeroifnull(name)) for name in FEATURES))
-    return rows.select("user_id", "item_id", "original_rank", features.alias("features"))
+    return rows.select("user_id", "item_id", "original_rank", features.alias("features"), *labels)
