@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nearshelf.functions.time import utc_date
 from nearshelf.operators.filters import positive_interactions
-from nearshelf.operators.joins import lookup
+from nearshelf.operators.joins import is_cheap_to_match, lookup, matching
 from nearshelf.operators.serving import answer_requests
 from nearshelf.streaming.job import StreamJob, first_sightings
 
@@ -87,5 +87,9 @@ class DailyHits(StreamJob):
 
 
 def _lists_for(batch: DataFrame, user_lists: DataFrame) -> DataFrame:
-    """The lists of a stored batch's users, so that a small batch never shuffles the whole model."""
-    return user_lists.join(batch.select("user_id").distinct(), "user_id", "semi")
+    """At least the lists of a stored batch's users. A small batch never shuffles the whole model.
+
+    A large one gets all lists, since picking them would shuffle as much as looking them up.
+    """
+    users = batch.select("user_id")
+    return matching(user_lists, users) if is_cheap_to_match(users) else user_lists
